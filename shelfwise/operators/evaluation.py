@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.metrics import error_metrics
-from shelfwise.operators import knn
+from shelfwise.operators import factors, knn
 
 KNN_MODELS = ("knnmeans", "knnbasic")
 
@@ -66,6 +66,21 @@ def fold_errors(scored: DataFrame, model_name: str) -> DataFrame:
     )
 
 
+def factor_fold_errors(folds: DataFrame, n_folds: int = 5) -> DataFrame:
+    """Fit the factor model on the other folds and score each fold in turn.
+
+    Factor fits are iterative, so unlike the neighbourhood models the folds
+    are fitted one after another; each fit is itself distributed.
+    """
+    out = None
+    for f in range(n_folds):
+        model = factors.fit(folds.filter(F.col("fold") != f))
+        scored = factors.predict(model, folds.filter(F.col("fold") == f))
+        m = error_metrics(scored).select(F.lit(f).alias("fold"), F.col("n").cast("long"), "rmse", "mae")
+        out = m if out is None else out.unionByName(m)
+    return out
+
+
 def cv_summary(fold_metrics: DataFrame, model_name: str) -> DataFrame:
     """Unweighted mean of the fold errors (not a pooled error)."""
     return fold_metrics.agg(

@@ -66,6 +66,54 @@ class NeighbourhoodFit:
     measure: str
 
 
+MODEL_TABLES = ["rows", "sims", "x_stats", "y_stats", "meta"]
+
+
+def single_variant(model: NeighbourhoodFit, v: int) -> NeighbourhoodFit:
+    """The fit of one training variant as a stand-alone single-variant model."""
+    excl = excluded(model.variants)[v]
+    rows = model.rows.filter(included(F.col("fold"), excl)).withColumn("fold", F.lit(None).cast("int"))
+    sims = model.sims.filter(F.col(f"n_{v}") > 0).select(
+        "x", "x2", F.col(f"n_{v}").alias("n_0"), F.col(f"sim_{v}").alias("sim_0")
+    )
+    x_stats = model.x_stats.filter(F.col(f"n_{v}") > 0).select(
+        "x", F.col(f"n_{v}").alias("n_0"), F.col(f"mean_{v}").alias("mean_0")
+    )
+    y_stats = model.y_stats.filter(F.col(f"n_{v}") > 0).select("y", F.col(f"n_{v}").alias("n_0"))
+    return NeighbourhoodFit(rows, sims, x_stats, y_stats, [model.mus[v]], [None], model.user_based, model.measure)
+
+
+def model_tables(model: NeighbourhoodFit) -> dict[str, DataFrame]:
+    """Tables that store a single-variant model (see :func:`single_variant`)."""
+    if len(model.variants) != 1:
+        raise ValueError("store one training variant at a time")
+    spark = model.rows.sparkSession
+    meta = spark.createDataFrame(
+        [(float(model.mus[0]), model.measure, bool(model.user_based))], "mu double, measure string, user_based boolean"
+    )
+    return {
+        "rows": model.rows,
+        "sims": model.sims.filter(F.col("sim_0") > 0),
+        "x_stats": model.x_stats,
+        "y_stats": model.y_stats,
+        "meta": meta,
+    }
+
+
+def from_tables(tables: dict[str, DataFrame]) -> NeighbourhoodFit:
+    meta = tables["meta"].first()
+    return NeighbourhoodFit(
+        tables["rows"],
+        tables["sims"],
+        tables["x_stats"],
+        tables["y_stats"],
+        [meta["mu"]],
+        [None],
+        bool(meta["user_based"]),
+        meta["measure"],
+    )
+
+
 def _pick(prefix: str, count: int) -> Column:
     """The per-variant column ``<prefix>_<vid>`` for each row's ``vid``."""
     return F.element_at(F.array(*[F.col(f"{prefix}_{v}") for v in range(count)]), F.col("vid") + 1)

@@ -14,10 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import audits, cleaning, evaluation, knn, similarity, sketches
+from shelfwise.operators import audits, cleaning, evaluation, factors, knn, similarity, sketches
+from shelfwise.functions.params import validate_settings
+from shelfwise.operators import scoring
+from shelfwise.plans import workflow
 from shelfwise.plans.prepare import prepare
-from shelfwise.session import cut_lineage
-from shelfwise.sources import tables
+from shelfwise.session import cut_lineage, fresh_path, work_path
+from shelfwise.sources import curated as curated_io
+from shelfwise.sources import dumps, runs, tables
 
 
 def _unambiguous(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,3 +326,136 @@ def similarity_measure_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
             )
             out = row if out is None else out.unionByName(row)
     return out
+
+
+# ------------------------------------------------------------ factor model
+
+_FACTOR_FITS: dict[tuple, factors.FactorModel] = {}
+
+
+def factor_fit(spark: SparkSession, data_dir: str) -> factors.FactorModel:
+    key = (id(spark), os.path.abspath(data_dir))
+    if key not in _FACTOR_FITS:
+        _FACTOR_FITS[key] = factors.fit(prepare(spark, data_dir).train)
+    return _FACTOR_FITS[key]
+
+
+def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return factor_fit(spark, data_dir).table()
+
+
+def factor_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = factors.predict(factor_fit(spark, data_dir), prepare(spark, data_dir).test)
+    return scored.select("user_id", "isbn", "rating", "estimate", F.lit(False).alias("was_impossible"))
+
+
+def factor_cv_fold_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    folds = prepare(spark, data_dir).folds
+    return evaluation.factor_fold_errors(folds)
+
+
+def score_requests_with_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = tables.requests(spark, data_dir).select("request_id", "user_id", "isbn")
+    scored = factors.predict(factor_fit(spark, data_dir), requests)
+    return scored.select("request_id", "user_id", "isbn", "estimate", "user_known", "item_known")
+
+
+# ------------------------------------------------------------- jobs and I/O
+
+
+def curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job: write the curated table (overwrite), log its shape, return it."""
+    path = work_path(spark, "processed", "curated")
+    workflow.curate_job(spark, data_dir, path)
+    return curated_io.read_curated(spark, path, "parquet")
+
+
+def write_curated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the curated rows as CSV with a header, then read the folder back."""
+    path = work_path(spark, "processed", "curated_csv")
+    curated_io.write_curated(curated_ratings(spark, data_dir), path, "csv")
+    return curated_io.read_curated(spark, path, "csv")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_path(spark, "training")
+    return workflow.compare_models(
+        spark, data_dir, metrics_path=os.path.join(root, "metrics"), registry_root=os.path.join(root, "models")
+    )
+
+
+def write_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job twice, appending to one metrics table, and read the table."""
+    path = os.path.join(fresh_path(spark, "training"), "metrics")
+    for _ in range(2):
+        workflow.compare_models(spark, data_dir, metrics_path=path)
+    return runs.read_metrics(spark, path)
+
+
+def save_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the training job twice into one registry and list the registered versions."""
+    root = os.path.join(fresh_path(spark, "training"), "models")
+    for _ in range(2):
+        workflow.compare_models(spark, data_dir, registry_root=root)
+    return runs.read_registry(spark, root)
+
+
+def _default_registry(spark: SparkSession, data_dir: str) -> str:
+    """A registry holding the models of one default training run on ``data_dir``."""
+    key = (id(spark), os.path.abspath(data_dir))
+    if key not in _REGISTRIES:
+        root = os.path.join(fresh_path(spark, "training"), "models")
+        workflow.compare_models(spark, data_dir, registry_root=root)
+        _REGISTRIES[key] = root
+    return _REGISTRIES[key]
+
+
+_REGISTRIES: dict[tuple, str] = {}
+
+
+def saved_knnmeans(spark: SparkSession, data_dir: str) -> knn.NeighbourhoodFit:
+    """The latest registered knnmeans model of the default training run."""
+    root = _default_registry(spark, data_dir)
+    return knn.from_tables(runs.load_model_tables(spark, root, "knnmeans", knn.MODEL_TABLES))
+
+
+def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = saved_knnmeans(spark, data_dir)
+    requests = tables.requests(spark, data_dir).select("request_id", "user_id", "isbn")
+    return scoring.score_requests(model, requests)
+
+
+def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validate_settings(tables.settings(spark, data_dir))
+
+
+def run_workflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workflow.run_workflow(spark, data_dir, fresh_path(spark, "workflow"))
+
+
+def unpack_dump_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.unpack_archives(tables.archives(spark, data_dir))
+
+
+def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.unpack_archives(tables.archives(spark, data_dir))
+
+
+def load_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.parse_ratings(_dump_lines(spark, data_dir))
+
+
+def load_book_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.parse_catalog(_dump_lines(spark, data_dir))
+
+
+def load_reader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.parse_profiles(_dump_lines(spark, data_dir))
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dumps.quarantine(_dump_lines(spark, data_dir))
+
+
+def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workflow.ingest_job(spark, data_dir, work_path(spark, "external", "dumps"))
