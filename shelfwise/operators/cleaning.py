@@ -105,7 +105,14 @@ def curate(
     item_threshold: int = ITEM_THRESHOLD,
 ) -> DataFrame:
     """The whole cleaning plan as one lazy DataFrame."""
-    unambiguous = drop_ambiguous_titles(attach_titles(explicit_ratings(ratings), catalog))
+    return curate_titled(attach_titles(explicit_ratings(ratings), catalog), user_threshold, item_threshold)
+
+
+def curate_titled(
+    titled: DataFrame, user_threshold: int = USER_THRESHOLD, item_threshold: int = ITEM_THRESHOLD
+) -> DataFrame:
+    """Cleaning steps after the title join: drop ambiguous titles, then both thresholds."""
+    unambiguous = drop_ambiguous_titles(titled)
     active = active_users(user_activity(unambiguous), user_threshold)
     popular = popular_items(item_popularity(unambiguous), item_threshold)
     return keep_popular_items(keep_active_users(unambiguous, active), popular)

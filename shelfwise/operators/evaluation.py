@@ -67,18 +67,12 @@ def fold_errors(scored: DataFrame, model_name: str) -> DataFrame:
 
 
 def factor_fold_errors(folds: DataFrame, n_folds: int = 5) -> DataFrame:
-    """Fit the factor model on the other folds and score each fold in turn.
-
-    Factor fits are iterative, so unlike the neighbourhood models the folds
-    are fitted one after another; each fit is itself distributed.
-    """
-    out = None
-    for f in range(n_folds):
-        model = factors.fit(folds.filter(F.col("fold") != f))
-        scored = factors.predict(model, folds.filter(F.col("fold") == f))
-        m = error_metrics(scored).select(F.lit(f).alias("fold"), F.col("n").cast("long"), "rmse", "mae")
-        out = m if out is None else out.unionByName(m)
-    return out
+    """Fit the factor model of every fold at once and score each fold with its model."""
+    fit = factors.fit_variants(folds, list(range(n_folds)))
+    scored = factors.predict_variants(fit, folds.withColumn("vid", F.col("fold")))
+    return error_metrics(scored, ["fold"]).select(
+        F.col("fold").cast("int").alias("fold"), F.col("n").cast("long"), "rmse", "mae"
+    )
 
 
 def cv_summary(fold_metrics: DataFrame, model_name: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.metrics import clip
-from shelfwise.operators.similarity import baselines
+from shelfwise.operators.similarity import Variants, baselines, excluded, included
 from shelfwise.operators.splitting import ranked_positions
 from shelfwise.session import cut_lineage
 
@@ -71,35 +71,60 @@ def from_tables(tables: dict[str, DataFrame]) -> FactorModel:
     return FactorModel(tables["users"], tables["items"], tables["meta"].first()["mu"])
 
 
-def dense_ids(keys: DataFrame, key: str, id_col: str) -> DataFrame:
-    """Map each distinct key to an integer 0..n-1 by an exact, partition-independent ranking."""
-    distinct = keys.select(key).distinct()
-    order = F.md5(F.col(key).cast("string"))
-    ranked = ranked_positions(distinct, order, [key])
-    return ranked.select(key, (F.col("position") - 1).cast("int").alias(id_col))
+def dense_ids(keys: DataFrame, key_cols: list[str], id_col: str) -> DataFrame:
+    """Map each distinct key tuple to an integer 0..n-1 by an exact, partition-independent ranking."""
+    distinct = keys.select(*key_cols).distinct()
+    order = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]))
+    ranked = ranked_positions(distinct, order, key_cols)
+    return ranked.select(*key_cols, (F.col("position") - 1).cast("int").alias(id_col))
 
 
-def fit(
+@dataclass
+class FactorFit:
+    """Factor models of several training variants: users/items carry ``vid``."""
+
+    users: DataFrame  # vid, user_id, bias, features
+    items: DataFrame  # vid, isbn, bias, features
+    mus: list[float]
+
+    def single(self, v: int) -> FactorModel:
+        users = self.users.filter(F.col("vid") == v).drop("vid")
+        items = self.items.filter(F.col("vid") == v).drop("vid")
+        return FactorModel(users, items, self.mus[v])
+
+
+def fit_variants(
     train: DataFrame,
+    variants: Variants = (None,),
     rank: int = RANK,
     iterations: int = ALS_ITERATIONS,
     reg: float = ALS_REG,
     seed: int = SEED,
-) -> FactorModel:
-    """Fit biases, then ALS factors on the residuals, from (user_id, isbn, rating) rows."""
-    rows = train.select("user_id", "isbn", F.col("rating").cast("double").alias("rating"))
-    bu, bi, mus = baselines(rows)
-    mu = mus[0]
-    bu = bu.select("user_id", "bu")
-    bi = bi.select("isbn", "bi")
-    uid = cut_lineage(dense_ids(rows, "user_id", "uid"))
-    iid = cut_lineage(dense_ids(rows, "isbn", "iid"))
+) -> FactorFit:
+    """Fit the factor model of every training variant in one bias loop and one ALS run.
+
+    Ratings are copied once per variant they belong to, and ALS sees the ids
+    (variant, reader) and (variant, book).  The variants' rating blocks do
+    not share any id, and ALS regularises each id by its own rating count,
+    so one run solves every variant exactly as separate runs would.
+    """
+    fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(None).cast("int")
+    rows = train.select("user_id", "isbn", F.col("rating").cast("double").alias("rating"), fold.alias("fold"))
+    bu, bi, mus = baselines(rows, variants)
+    member = F.filter(
+        F.array(*[F.when(included(F.col("fold"), e), F.lit(v)) for v, e in enumerate(excluded(variants))]),
+        lambda c: c.isNotNull(),
+    )
+    vrows = rows.select("user_id", "isbn", "rating", F.explode(member).alias("vid"))
+    uid = cut_lineage(dense_ids(vrows, ["vid", "user_id"], "uid"))
+    iid = cut_lineage(dense_ids(vrows, ["vid", "isbn"], "iid"))
+    mu_col = F.element_at(F.array(*[F.lit(m) for m in mus]), F.col("vid") + 1)
     resid = (
-        rows.join(bu, "user_id")
-        .join(bi, "isbn")
-        .join(uid, "user_id")
-        .join(iid, "isbn")
-        .select("uid", "iid", (F.col("rating") - F.lit(mu) - F.col("bu") - F.col("bi")).alias("res"))
+        vrows.join(bu, ["vid", "user_id"])
+        .join(bi, ["vid", "isbn"])
+        .join(uid, ["vid", "user_id"])
+        .join(iid, ["vid", "isbn"])
+        .select("uid", "iid", (F.col("rating") - mu_col - F.col("bu") - F.col("bi")).alias("res"))
     )
     als = ALS(
         rank=rank,
@@ -116,30 +141,50 @@ def fit(
     model = als.fit(resid)
     users = (
         uid.join(model.userFactors.withColumnRenamed("id", "uid"), "uid")
-        .join(bu, "user_id")
-        .select("user_id", F.col("bu").alias("bias"), "features")
+        .join(bu, ["vid", "user_id"])
+        .select("vid", "user_id", F.col("bu").alias("bias"), "features")
     )
     items = (
         iid.join(model.itemFactors.withColumnRenamed("id", "iid"), "iid")
-        .join(bi, "isbn")
-        .select("isbn", F.col("bi").alias("bias"), "features")
+        .join(bi, ["vid", "isbn"])
+        .select("vid", "isbn", F.col("bi").alias("bias"), "features")
     )
-    return FactorModel(cut_lineage(users), cut_lineage(items), mu)
+    return FactorFit(cut_lineage(users), cut_lineage(items), mus)
+
+
+def fit(
+    train: DataFrame,
+    rank: int = RANK,
+    iterations: int = ALS_ITERATIONS,
+    reg: float = ALS_REG,
+    seed: int = SEED,
+) -> FactorModel:
+    """Fit biases, then ALS factors on the residuals, from (user_id, isbn, rating) rows."""
+    rows = train.select("user_id", "isbn", "rating")
+    return fit_variants(rows, (None,), rank, iterations, reg, seed).single(0)
 
 
 def dot(p: Column, q: Column) -> Column:
     return F.aggregate(F.zip_with(p, q, lambda a, b: a * b), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def score(users: DataFrame, items: DataFrame, mu: float, pairs: DataFrame) -> DataFrame:
-    """Add estimate, user_known and item_known to ``pairs`` (user_id, isbn, ...)."""
-    u = users.select("user_id", F.col("bias").alias("_bu"), F.col("features").alias("_p"))
-    i = items.select("isbn", F.col("bias").alias("_bi"), F.col("features").alias("_q"))
-    scored = pairs.join(u, "user_id", "left").join(i, "isbn", "left")
+def score(users: DataFrame, items: DataFrame, mu: float | Column, pairs: DataFrame) -> DataFrame:
+    """Add estimate, user_known and item_known to ``pairs`` (user_id, isbn, ...).
+
+    When users, items and pairs all carry ``vid``, each pair is scored by its
+    variant's model and ``mu`` is a column picking the variant's mean.
+    """
+    by_variant = "vid" in users.columns
+    u_keys = ["vid", "user_id"] if by_variant else ["user_id"]
+    i_keys = ["vid", "isbn"] if by_variant else ["isbn"]
+    u = users.select(*u_keys, F.col("bias").alias("_bu"), F.col("features").alias("_p"))
+    i = items.select(*i_keys, F.col("bias").alias("_bi"), F.col("features").alias("_q"))
+    scored = pairs.join(u, u_keys, "left").join(i, i_keys, "left")
+    mu_col = mu if isinstance(mu, Column) else F.lit(float(mu))
     user_known = F.col("_bu").isNotNull()
     item_known = F.col("_bi").isNotNull()
     est = (
-        F.lit(float(mu))
+        mu_col
         + F.coalesce(F.col("_bu"), F.lit(0.0))
         + F.coalesce(F.col("_bi"), F.lit(0.0))
         + F.when(user_known & item_known, F.coalesce(dot(F.col("_p"), F.col("_q")), F.lit(0.0))).otherwise(0.0)
@@ -154,3 +199,9 @@ def score(users: DataFrame, items: DataFrame, mu: float, pairs: DataFrame) -> Da
 
 def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     return score(model.users, model.items, model.mu, pairs)
+
+
+def predict_variants(fit: FactorFit, pairs: DataFrame) -> DataFrame:
+    """Score pairs carrying ``vid`` with their variant's model."""
+    mu = F.element_at(F.array(*[F.lit(m) for m in fit.mus]), F.col("vid") + 1)
+    return score(fit.users, fit.items, mu, pairs)

@@ -46,6 +46,7 @@ SHRINKAGE = 100
 BASELINE_EPOCHS = 10
 REG_USER = 15
 REG_ITEM = 10
+CUT_EVERY = 1
 
 HOT_DEGREE = 20_000
 SALT_CHUNK = 5_000
@@ -226,7 +227,7 @@ def baselines(
         bu = rows.groupBy("vid", "user_id").agg(
             (F.sum(F.col("r") - F.col("_mu") - F.col("bi")) / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu")
         )
-        if epoch % 3 == 2 or epoch == epochs - 1:
+        if epoch % CUT_EVERY == CUT_EVERY - 1 or epoch == epochs - 1:
             bi = cut_lineage(bi)
             bu = cut_lineage(bu)
     return bu, bi, mu_list

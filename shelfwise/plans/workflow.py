@@ -87,22 +87,14 @@ def evaluate_models(prep: Prepared, similarity: str = "cosine", user_based: bool
         test = knn.predictions(scored.filter(F.col("target") == "test"), name)
         parts.append(_model_metrics(name, folds, test))
 
-    fold_parts = []
-    last = None
-    for f in range(n_folds):
-        model = factors.fit(prep.folds.filter(F.col("fold") != f).select("user_id", "isbn", "rating"))
-        scored_f = factors.predict(model, prep.folds.filter(F.col("fold") == f))
-        fold_parts.append(
-            scored_f.agg(
-                F.sqrt(F.avg(F.pow(F.col("rating") - F.col("estimate"), 2))).alias("rmse"),
-                F.avg(F.abs(F.col("rating") - F.col("estimate"))).alias("mae"),
-            )
-        )
-        last = model
-    factor_model = factors.fit(prep.train) if refit else last
-    fold_metrics = fold_parts[0]
-    for part in fold_parts[1:]:
-        fold_metrics = fold_metrics.unionByName(part)
+    factor_variants: list[int | None] = list(range(n_folds)) + ([None] if refit else [])
+    factor_fit = factors.fit_variants(prep.folds, factor_variants)
+    cv_scored = factors.predict_variants(factor_fit, prep.folds.withColumn("vid", F.col("fold")))
+    error = F.col("rating") - F.col("estimate")
+    fold_metrics = cv_scored.groupBy("fold").agg(
+        F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"), F.avg(F.abs(error)).alias("mae")
+    )
+    factor_model = factor_fit.single(test_vid)
     parts.append(_model_metrics("svd", fold_metrics, factors.predict(factor_model, prep.test)))
 
     metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -43,14 +43,17 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to reliable storage and return a short-lineage copy.
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Iterative jobs (bias fitting, the shuffle ranking reused by several
-    stages) call this so that a lost executor only re-reads the checkpoint
-    instead of replaying the whole plan.
+    Iterative jobs (bias fitting, the split reused by many stages) call this
+    so that a lost executor only re-reads the table instead of replaying the
+    whole plan.  Unlike ``checkpoint()``, the write is a single pass, and the
+    table read back carries file sizes the planner uses for join choices.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def keep(df: DataFrame) -> DataFrame:
