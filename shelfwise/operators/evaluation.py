@@ -155,3 +155,23 @@ EVALUATE_HOLDOUT_SQL = _holdout_sql(
     "avg(abs(rating - means_estimate)) AS test_mae FROM h_pred UNION ALL "
     "SELECT 'knnbasic', count(*), sqrt(avg((rating - basic_estimate) ^ 2)), avg(abs(rating - basic_estimate)) FROM h_pred"
 )
+
+
+def _sweep_sql() -> str:
+    from shelfwise.operators.similarity import MEASURES
+    from shelfwise.operators.splitting import training_sql
+
+    ctes, selects = [], []
+    for m_i, measure in enumerate(MEASURES):
+        for user_based in (False, True):
+            p = f"sw{m_i}{'u' if user_based else 'i'}"
+            ctes.append(knn.knn_sql_ctes("train", "test", p, measure, user_based))
+            selects.append(
+                f"SELECT '{measure}' AS similarity, {str(user_based).lower()} AS user_based, count(*) AS n, "
+                f"sqrt(avg((rating - means_estimate) ^ 2)) AS test_rmse, avg(abs(rating - means_estimate)) AS test_mae, "
+                f"count(*) FILTER (WHERE means_impossible) AS impossible FROM {p}_pred"
+            )
+    return training_sql(",\n".join(ctes), "\nUNION ALL ".join(selects))
+
+
+SIMILARITY_MEASURE_SWEEP_SQL = _sweep_sql()

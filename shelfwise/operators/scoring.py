@@ -25,3 +25,26 @@ def score_requests(model: knn.NeighbourhoodFit, requests: DataFrame, k: int = kn
         "actual_k",
         F.col("means_impossible").alias("was_impossible"),
     )
+
+
+def _saved_model_sql() -> str:
+    from shelfwise.operators.splitting import training_sql
+
+    ctes = ",\n".join(
+        [
+            "lf_train AS (SELECT user_id, isbn, rating FROM folds WHERE fold <> 4)",
+            "req_pairs AS (SELECT DISTINCT user_id, isbn, CAST(NULL AS DOUBLE) AS rating FROM score_requests)",
+            knn.knn_sql_ctes("lf_train", "req_pairs", "sm", "cosine", False),
+        ]
+    )
+    return training_sql(
+        ctes,
+        "SELECT r.request_id, r.user_id, r.isbn, p.means_estimate AS estimate, p.actual_k, "
+        "p.means_impossible AS was_impossible "
+        "FROM score_requests r JOIN sm_pred p ON p.user_id = r.user_id AND p.isbn = r.isbn",
+    )
+
+
+# Requests scored by the model the default training run saves (fitted on the
+# training rows outside the last fold).
+SCORE_REQUESTS_WITH_SAVED_MODEL_SQL = _saved_model_sql()

@@ -327,8 +327,8 @@ def similarity_sql_ctes(source: str, prefix: str, measure: str, user_based: bool
     x, y = axis_columns(user_based)
     ctes = []
     if measure == "pearson_baseline":
-        ctes.append(baseline_sql_ctes(source, prefix))
-        source = f"{prefix}_res"
+        ctes.append(baseline_sql_ctes(source, f"{prefix}_bl"))
+        source = f"{prefix}_bl_res"
         res = ", sum(a.res * b.res) AS rab, sum(a.res * a.res) AS raa, sum(b.res * b.res) AS rbb"
     else:
         res = ""

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import CLEANING_CTES, ITEM_THRESHOLD, USER_THRESHOLD
@@ -69,6 +69,32 @@ def ranked_positions(df: DataFrame, key, tie_breakers: list[str], n: int | None
     )
 
 
+def ordered_positions(df: DataFrame, buckets: list[tuple[Column, bool]], order_cols: list[Column]) -> DataFrame:
+    """Add ``position``: the exact rank under ``order_cols`` without a global sort task.
+
+    ``buckets`` are (column, descending) pairs that coarsen the ordering:
+    every row of an earlier bucket (compared in those directions) comes
+    before every row of a later one.  There must be few distinct buckets;
+    rows are numbered inside each bucket and shifted by the bucket's offset.
+    """
+    names = [f"_b{i}" for i in range(len(buckets))]
+    keyed = df.select("*", *[c.alias(n) for (c, _), n in zip(buckets, names)])
+    bucket_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(buckets, names)]
+    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        *names,
+        F.coalesce(
+            F.sum("_n").over(Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_offset"),
+    )
+    within = Window.partitionBy(*names).orderBy(*order_cols)
+    return (
+        keyed.join(F.broadcast(offsets), names)
+        .withColumn("position", (F.row_number().over(within) + F.col("_offset")).cast("long"))
+        .drop(*names, "_offset")
+    )
+
+
 def shuffle_positions(triples: DataFrame, seed: int = SEED, salt: str = "split", n: int | None = None) -> DataFrame:
     """Each triple with its reproducible shuffle position."""
     return ranked_positions(triples, shuffle_key(seed, salt), ["user_id", "isbn"], n)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import audits, cleaning, evaluation, factors, knn, similarity, sketches
 from shelfwise.functions.params import validate_settings
-from shelfwise.operators import scoring
+from shelfwise.operators import recommend, scoring
 from shelfwise.plans import workflow
 from shelfwise.plans.prepare import prepare
 from shelfwise.session import cut_lineage, fresh_path, work_path
@@ -459,3 +459,14 @@ def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.ingest_job(spark, data_dir, work_path(spark, "external", "dumps"))
+
+
+def recommend_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated catalog books with the highest predicted rating per requesting reader."""
+    model = holdout_fit(spark, data_dir, "cosine", False)
+    return recommend.recommend(
+        model,
+        tables.requests(spark, data_dir),
+        tables.ratings(spark, data_dir),
+        tables.catalog(spark, data_dir),
+    )
