@@ -401,11 +401,11 @@ def save_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _default_registry(spark: SparkSession, data_dir: str) -> str:
-    """A registry holding the models of one default training run on ``data_dir``."""
+    """A registry holding the knnmeans model of a default training run on ``data_dir``."""
     key = (id(spark), os.path.abspath(data_dir))
     if key not in _REGISTRIES:
         root = os.path.join(fresh_path(spark, "training"), "models")
-        workflow.compare_models(spark, data_dir, registry_root=root)
+        workflow.compare_models(spark, data_dir, registry_root=root, models=("knnmeans",))
         _REGISTRIES[key] = root
     return _REGISTRIES[key]
 
@@ -470,3 +470,11 @@ def recommend_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.ratings(spark, data_dir),
         tables.catalog(spark, data_dir),
     )
+
+
+def clear_caches() -> None:
+    """Forget fitted models and prepared splits kept for reuse within the session."""
+    from shelfwise.plans import prepare as prepare_module
+
+    for cache in (_FITS, _SCORED, _CV, _FACTOR_FITS, _REGISTRIES, workflow._COMPARISONS, prepare_module._CACHE):
+        cache.clear()

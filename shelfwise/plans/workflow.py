@@ -38,9 +38,9 @@ MODELS = ("knnmeans", "knnbasic", "svd")
 
 @dataclass
 class Comparison:
-    metrics: DataFrame  # model, metric, value (12 rows)
-    knn_model: knn.NeighbourhoodFit  # single-variant fit that scored the test rows
-    factor_model: factors.FactorModel
+    metrics: DataFrame  # model, metric, value (4 rows per model)
+    knn_model: knn.NeighbourhoodFit | None  # single-variant fit that scored the test rows
+    factor_model: factors.FactorModel | None
 
 
 _COMPARISONS: dict[tuple, Comparison] = {}
@@ -62,12 +62,34 @@ def _model_metrics(model: str, fold_metrics: DataFrame, test_predictions: DataFr
     return out
 
 
-def evaluate_models(prep: Prepared, similarity: str = "cosine", user_based: bool = False, refit: bool = False) -> Comparison:
-    """Compute the twelve metrics and the models that scored the test rows."""
+def evaluate_models(
+    prep: Prepared,
+    similarity: str = "cosine",
+    user_based: bool = False,
+    refit: bool = False,
+    models: tuple[str, ...] = MODELS,
+) -> Comparison:
+    """Compute the metrics of ``models`` and the fitted models that scored the test rows."""
     n_folds = 5
+    test_vid = n_folds if refit else n_folds - 1
+    parts = []
+    knn_model = factor_model = None
+    if "knnmeans" in models or "knnbasic" in models:
+        knn_parts, knn_model = _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, models)
+        parts += knn_parts
+    if "svd" in models:
+        svd_part, factor_model = _evaluate_factors(prep, refit, n_folds, test_vid)
+        parts.append(svd_part)
+    metrics = parts[0]
+    for part in parts[1:]:
+        metrics = metrics.unionByName(part)
+    return Comparison(cut_lineage(metrics), knn_model, factor_model)
+
+
+def _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, models):
+    """Both neighbourhood models, all folds and the holdout in one fit and one scoring pass."""
     variants: list[int | None] = list(range(n_folds)) + ([None] if refit else [])
     fit = knn.fit(prep.folds, similarity, user_based, variants)
-    test_vid = n_folds if refit else n_folds - 1
     targets = prep.folds.select(
         "user_id", "isbn", "rating", F.col("fold").alias("vid"), F.lit("cv").alias("target"), "fold"
     ).unionByName(
@@ -83,10 +105,15 @@ def evaluate_models(prep: Prepared, similarity: str = "cosine", user_based: bool
     scored = cut_lineage(knn.score(fit, targets))
     parts = []
     for name in ("knnmeans", "knnbasic"):
-        folds = evaluation.fold_errors(scored, name)
-        test = knn.predictions(scored.filter(F.col("target") == "test"), name)
-        parts.append(_model_metrics(name, folds, test))
+        if name in models:
+            folds = evaluation.fold_errors(scored, name)
+            test = knn.predictions(scored.filter(F.col("target") == "test"), name)
+            parts.append(_model_metrics(name, folds, test))
+    return parts, knn.single_variant(fit, test_vid)
+
 
+def _evaluate_factors(prep, refit, n_folds, test_vid):
+    """The factor model of every fold (and the refit) in one bias loop and one ALS run."""
     factor_variants: list[int | None] = list(range(n_folds)) + ([None] if refit else [])
     factor_fit = factors.fit_variants(prep.folds, factor_variants)
     cv_scored = factors.predict_variants(factor_fit, prep.folds.withColumn("vid", F.col("fold")))
@@ -95,10 +122,7 @@ def evaluate_models(prep: Prepared, similarity: str = "cosine", user_based: bool
         F.sqrt(F.avg(F.pow(error, 2))).alias("rmse"), F.avg(F.abs(error)).alias("mae")
     )
     factor_model = factor_fit.single(test_vid)
-    parts.append(_model_metrics("svd", fold_metrics, factors.predict(factor_model, prep.test)))
-
-    metrics = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return Comparison(cut_lineage(metrics), knn.single_variant(fit, test_vid), factor_model)
+    return _model_metrics("svd", fold_metrics, factors.predict(factor_model, prep.test)), factor_model
 
 
 def compare_models(
@@ -111,16 +135,20 @@ def compare_models(
     refit: bool = False,
     metrics_path: str | None = None,
     registry_root: str | None = None,
+    models: tuple[str, ...] = MODELS,
 ) -> DataFrame:
     """Run the training job; log metrics and register models when paths are given.
 
-    Returns (model, metric, value), twelve rows.  Results are deterministic
-    for a parameter set, so a repeated set in one session reuses the fit.
+    Returns (model, metric, value), four rows per model (twelve by
+    default).  Results are deterministic for a parameter set, so a repeated
+    set in one session reuses the fit.
     """
-    key = (id(spark), os.path.abspath(data_dir), int(seed), float(split), similarity, bool(user_based), bool(refit))
+    key = (
+        id(spark), os.path.abspath(data_dir), int(seed), float(split), similarity, bool(user_based), bool(refit), models
+    )
     if key not in _COMPARISONS:
         prep = prepare(spark, data_dir, seed=seed, train_fraction=split)
-        _COMPARISONS[key] = evaluate_models(prep, similarity, user_based, refit)
+        _COMPARISONS[key] = evaluate_models(prep, similarity, user_based, refit, models)
     result = _COMPARISONS[key]
 
     run_ids = {m: runs.new_run_id() for m in MODELS}
@@ -138,10 +166,15 @@ def compare_models(
             "similarity": similarity,
             "user_based": str(bool(user_based)).lower(),
         }
-        knn_tables = knn.model_tables(result.knn_model)
-        for name in ("knnmeans", "knnbasic"):
-            runs.save_model(spark, registry_root, name, knn_tables, run_ids[name], params)
-        runs.save_model(spark, registry_root, "svd", factors.model_tables(result.factor_model), run_ids["svd"], params)
+        if result.knn_model is not None:
+            knn_tables = knn.model_tables(result.knn_model)
+            for name in ("knnmeans", "knnbasic"):
+                if name in models:
+                    runs.save_model(spark, registry_root, name, knn_tables, run_ids[name], params)
+        if result.factor_model is not None:
+            runs.save_model(
+                spark, registry_root, "svd", factors.model_tables(result.factor_model), run_ids["svd"], params
+            )
     return result.metrics
 
 
