@@ -80,10 +80,7 @@ def evaluate_models(
     if "svd" in models:
         svd_part, factor_model = _evaluate_factors(prep, refit, n_folds, test_vid)
         parts.append(svd_part)
-    metrics = parts[0]
-    for part in parts[1:]:
-        metrics = metrics.unionByName(part)
-    return Comparison(cut_lineage(metrics), knn_model, factor_model)
+    return Comparison(cut_lineage(_union(parts)), knn_model, factor_model)
 
 
 def _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, models):
@@ -125,6 +122,39 @@ def _evaluate_factors(prep, refit, n_folds, test_vid):
     return _model_metrics("svd", fold_metrics, factors.predict(factor_model, prep.test)), factor_model
 
 
+def _evaluate_cached(spark, data_dir, seed, split, similarity, user_based, refit, models) -> Comparison:
+    """Evaluate with per-session reuse: the factor half depends only on the split, not the similarity."""
+    base = (id(spark), os.path.abspath(data_dir), seed, split, refit)
+    prep = prepare(spark, data_dir, seed=seed, train_fraction=split)
+    n_folds = 5
+    test_vid = n_folds if refit else n_folds - 1
+    parts = []
+    knn_model = factor_model = None
+    knn_names = tuple(m for m in ("knnmeans", "knnbasic") if m in models)
+    if knn_names:
+        key = base + ("knn", similarity, user_based, knn_names)
+        if key not in _COMPARISONS:
+            knn_parts, fit = _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, knn_names)
+            _COMPARISONS[key] = Comparison(cut_lineage(_union(knn_parts)), fit, None)
+        parts.append(_COMPARISONS[key].metrics)
+        knn_model = _COMPARISONS[key].knn_model
+    if "svd" in models:
+        key = base + ("svd",)
+        if key not in _COMPARISONS:
+            svd_part, fitted = _evaluate_factors(prep, refit, n_folds, test_vid)
+            _COMPARISONS[key] = Comparison(cut_lineage(svd_part), None, fitted)
+        parts.append(_COMPARISONS[key].metrics)
+        factor_model = _COMPARISONS[key].factor_model
+    return Comparison(_union(parts), knn_model, factor_model)
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def compare_models(
     spark: SparkSession,
     data_dir: str,
@@ -143,13 +173,7 @@ def compare_models(
     default).  Results are deterministic for a parameter set, so a repeated
     set in one session reuses the fit.
     """
-    key = (
-        id(spark), os.path.abspath(data_dir), int(seed), float(split), similarity, bool(user_based), bool(refit), models
-    )
-    if key not in _COMPARISONS:
-        prep = prepare(spark, data_dir, seed=seed, train_fraction=split)
-        _COMPARISONS[key] = evaluate_models(prep, similarity, user_based, refit, models)
-    result = _COMPARISONS[key]
+    result = _evaluate_cached(spark, data_dir, int(seed), float(split), similarity, bool(user_based), bool(refit), models)
 
     run_ids = {m: runs.new_run_id() for m in MODELS}
     if metrics_path:
