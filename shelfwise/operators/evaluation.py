@@ -57,22 +57,28 @@ def knn_evaluation(
     return knn.score(model, targets, k)
 
 
-def fold_errors(scored: DataFrame, model_name: str) -> DataFrame:
+def every_fold(metrics: DataFrame, n_folds: int = 5) -> DataFrame:
+    """One row per fold 0..n_folds-1; an empty fold gets n = 0 and null errors."""
+    folds = metrics.sparkSession.range(n_folds).select(F.col("id").cast("int").alias("fold"))
+    return folds.join(metrics, "fold", "left").select(
+        "fold", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "rmse", "mae"
+    )
+
+
+def fold_errors(scored: DataFrame, model_name: str, n_folds: int = 5) -> DataFrame:
     """fold, n, rmse, mae of one model over the cross-validation rows."""
     cv = scored.filter(F.col("target") == "cv")
     preds = knn.predictions(cv, model_name, keep=["fold"])
-    return error_metrics(preds, ["fold"]).select(
-        F.col("fold").cast("int").alias("fold"), F.col("n").cast("long"), "rmse", "mae"
-    )
+    metrics = error_metrics(preds, ["fold"]).select(F.col("fold").cast("int").alias("fold"), "n", "rmse", "mae")
+    return every_fold(metrics, n_folds)
 
 
 def factor_fold_errors(folds: DataFrame, n_folds: int = 5) -> DataFrame:
     """Fit the factor model of every fold at once and score each fold with its model."""
     fit = factors.fit_variants(folds, list(range(n_folds)))
     scored = factors.predict_variants(fit, folds.withColumn("vid", F.col("fold")))
-    return error_metrics(scored, ["fold"]).select(
-        F.col("fold").cast("int").alias("fold"), F.col("n").cast("long"), "rmse", "mae"
-    )
+    metrics = error_metrics(scored, ["fold"]).select(F.col("fold").cast("int").alias("fold"), "n", "rmse", "mae")
+    return every_fold(metrics, n_folds)
 
 
 def cv_summary(fold_metrics: DataFrame, model_name: str) -> DataFrame:
