@@ -21,6 +21,8 @@ Scale notes
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,16 +105,29 @@ def curate(
     catalog: DataFrame,
     user_threshold: int = USER_THRESHOLD,
     item_threshold: int = ITEM_THRESHOLD,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """The whole cleaning plan as one lazy DataFrame."""
-    return curate_titled(attach_titles(explicit_ratings(ratings), catalog), user_threshold, item_threshold)
+    """The whole cleaning plan as one lazy DataFrame (see ``curate_titled`` for ``stage``)."""
+    return curate_titled(attach_titles(explicit_ratings(ratings), catalog), user_threshold, item_threshold, stage)
 
 
 def curate_titled(
-    titled: DataFrame, user_threshold: int = USER_THRESHOLD, item_threshold: int = ITEM_THRESHOLD
+    titled: DataFrame,
+    user_threshold: int = USER_THRESHOLD,
+    item_threshold: int = ITEM_THRESHOLD,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Cleaning steps after the title join: drop ambiguous titles, then both thresholds."""
+    """Cleaning steps after the title join: drop ambiguous titles, then both thresholds.
+
+    The title-cleaned rows feed three branches (reader counts, book counts
+    and the rows themselves).  Left lazy, each branch re-scans the ratings
+    and re-joins the titles; jobs that run the plan once pass
+    ``stage=cut_lineage`` to store those rows once and read them three
+    times.
+    """
     unambiguous = drop_ambiguous_titles(titled)
+    if stage is not None:
+        unambiguous = stage(unambiguous)
     active = active_users(user_activity(unambiguous), user_threshold)
     popular = popular_items(item_popularity(unambiguous), item_threshold)
     return keep_popular_items(keep_active_users(unambiguous, active), popular)

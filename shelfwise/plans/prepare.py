@@ -47,7 +47,7 @@ def prepare(
     if key in _CACHE:
         return _CACHE[key]
     curated = cleaning.curate(
-        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold
+        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
     )
     triples = cut_lineage(cleaning.rating_triples(curated))
     split = cut_lineage(splitting.holdout_split(triples, seed, train_fraction))

@@ -206,7 +206,9 @@ def curate_job(
     spark: SparkSession, data_dir: str, out_path: str, user_threshold: int = 100, item_threshold: int = 50
 ) -> dict[str, int]:
     """The cleaning job: write the curated table (overwrite) and return its logged shape."""
-    curated = curate(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold)
+    curated = curate(
+        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
+    )
     return curated_io.write_curated(curated, out_path, fmt="parquet")
 
 

@@ -32,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import cleaning, knn
 from shelfwise.operators.scoring import score_requests as score_request_rows
+from shelfwise.session import cut_lineage
 from shelfwise.sources import dumps
 from shelfwise.streaming.sinks import read_appended, read_latest, write_batch
 
@@ -161,7 +162,7 @@ def curate(
         write_batch(titled, store_dir, batch_id)
         spark = batch.sparkSession
         everything = spark.read.parquet(store_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        curated = cleaning.curate_titled(everything, user_threshold, item_threshold)
+        curated = cleaning.curate_titled(everything, user_threshold, item_threshold, cut_lineage)
         write_batch(curated, curated_dir, batch_id)
 
     return _start(stream, checkpoint, "append", per_batch)
