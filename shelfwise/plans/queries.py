@@ -478,3 +478,20 @@ def clear_caches() -> None:
 
     for cache in (_FITS, _SCORED, _CV, _FACTOR_FITS, _REGISTRIES, workflow._COMPARISONS, prepare_module._CACHE):
         cache.clear()
+
+
+def compare_models_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training job with every model refitted on the whole training part before the holdout.
+
+    Cross-validated errors equal those of ``compare_models``; holdout errors
+    come from models trained on all training rows rather than the fit the
+    last fold leaves behind.
+    """
+    root = fresh_path(spark, "training")
+    return workflow.compare_models(
+        spark,
+        data_dir,
+        refit=True,
+        metrics_path=os.path.join(root, "metrics"),
+        registry_root=os.path.join(root, "models"),
+    )

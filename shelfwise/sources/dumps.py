@@ -72,6 +72,50 @@ def _member_lines(path: str, content: bytes, member_glob: str) -> Iterator[pd.Da
                 )
 
 
+def _file_lines(path: str, content: bytes) -> Iterator[pd.DataFrame]:
+    lines = content.decode("iso-8859-1").split("\n")
+    if lines and lines[-1] == "":
+        lines.pop()
+    lines = [line[:-1] if line.endswith("\r") else line for line in lines]
+    member = path.rsplit("/", 1)[-1]
+    for start in range(0, len(lines), CHUNK_LINES):
+        chunk = lines[start : start + CHUNK_LINES]
+        yield pd.DataFrame(
+            {"path": path, "member": member, "line_no": range(start + 1, start + 1 + len(chunk)), "line": chunk}
+        )
+
+
+def read_csv_lines(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Plain dump CSV files (not zipped) as (path, member, line_no, line), one file per task.
+
+    ``member`` is the file name, so the member parsers below apply as they
+    do to unpacked archives.
+    """
+
+    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                yield from _file_lines(path, bytes(content))
+
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(expand, LINES_SCHEMA)
+
+
+def read_ratings(spark: SparkSession, path_glob: str, member: str = RATINGS_MEMBER) -> DataFrame:
+    """Typed ratings from plain CSV files named ``member``."""
+    return parse_ratings(read_csv_lines(spark, path_glob), member)
+
+
+def read_items(spark: SparkSession, path_glob: str, member: str = BOOKS_MEMBER) -> DataFrame:
+    """(isbn, book_title) from plain catalog CSV files named ``member``."""
+    return parse_catalog(read_csv_lines(spark, path_glob), member)
+
+
+def read_users(spark: SparkSession, path_glob: str, member: str = USERS_MEMBER) -> DataFrame:
+    """Typed reader profiles from plain CSV files named ``member``."""
+    return parse_profiles(read_csv_lines(spark, path_glob), member)
+
+
 def unpack_archives(archives: DataFrame, member_glob: str = "*.csv") -> DataFrame:
     """One row per physical line of every matching member: path, member, line_no, line."""
 
@@ -93,8 +137,8 @@ def data_lines(lines: DataFrame, member: str) -> DataFrame:
     )
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    rows = data_lines(lines, RATINGS_MEMBER).filter(F.col("n_fields") <= HEADER_FIELDS)
+def parse_ratings(lines: DataFrame, member: str = RATINGS_MEMBER) -> DataFrame:
+    rows = data_lines(lines, member).filter(F.col("n_fields") <= HEADER_FIELDS)
     f = F.col("fields")
     return rows.select(
         "path",
@@ -105,10 +149,10 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_catalog(lines: DataFrame) -> DataFrame:
+def parse_catalog(lines: DataFrame, member: str = BOOKS_MEMBER) -> DataFrame:
     """Only isbn and title are read; lines with extra fields are kept."""
     f = F.col("fields")
-    return data_lines(lines, BOOKS_MEMBER).select(
+    return data_lines(lines, member).select(
         "path",
         "line_no",
         text_or_null(field(f, 0)).alias("isbn"),
@@ -116,8 +160,8 @@ def parse_catalog(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_profiles(lines: DataFrame) -> DataFrame:
-    rows = data_lines(lines, USERS_MEMBER).filter(F.col("n_fields") <= HEADER_FIELDS)
+def parse_profiles(lines: DataFrame, member: str = USERS_MEMBER) -> DataFrame:
+    rows = data_lines(lines, member).filter(F.col("n_fields") <= HEADER_FIELDS)
     f = F.col("fields")
     age_raw = field(f, 2)
     return rows.select(

@@ -187,3 +187,30 @@ def test_damaged_archive_fails(spark):
     archives = spark.createDataFrame([("bad.zip", b"PK\x03\x04 not really a zip")], "path string, content binary")
     with pytest.raises(Exception):
         dumps.unpack_archives(archives).collect()
+
+
+def test_estimators_match_the_operators(spark, matrix):
+    from shelfwise.operators.estimators import BiasedFactors, KnnBasic, KnnMeans
+
+    target = spark.createDataFrame([(4, "A", None), (9, "A", None)], "user_id bigint, isbn string, rating double")
+    means = {r.user_id: (r.estimate, r.was_impossible) for r in KnnMeans().fit(matrix).transform(target).collect()}
+    basic = {r.user_id: (r.estimate, r.was_impossible) for r in KnnBasic().fit(matrix).transform(target).collect()}
+    assert means[4][0] == pytest.approx(9.674110, abs=1e-6) and not means[4][1]
+    assert basic[4][0] == pytest.approx(8.778600, abs=1e-6)
+    assert means[9] == (pytest.approx(6.133333, abs=1e-6), True)
+    user_means = KnnMeans(similarity="pearson", user_based=True).fit(matrix)
+    one = spark.createDataFrame([(1, "D", None)], "user_id bigint, isbn string, rating double")
+    assert user_means.transform(one).first().estimate == pytest.approx(6.297262, abs=1e-6)
+    factored = BiasedFactors(rank=2, max_iter=3).fit(matrix).transform(target).collect()
+    assert len(factored) == 2 and all(1 <= r.estimate <= 10 and not r.was_impossible for r in factored)
+
+
+def test_plain_csv_readers(spark, tmp_path):
+    # Made-up plain dump files, Latin-1 encoded, as they would land unzipped.
+    (tmp_path / "book-ratings.csv").write_bytes('"User-ID";"ISBN";"Book-Rating"\n"1";"001";"5"\n"2";"00X"\n'.encode("iso-8859-1"))
+    (tmp_path / "books.csv").write_bytes('"ISBN";"Book-Title"\n"001";"Café"\n'.encode("iso-8859-1"))
+    (tmp_path / "users.csv").write_bytes('"User-ID";"Location";"Age"\n"1";"x";NULL\n'.encode("iso-8859-1"))
+    ratings = {(r.user_id, r.isbn, r.book_rating) for r in dumps.read_ratings(spark, str(tmp_path / "book-ratings.csv")).collect()}
+    assert ratings == {(1, "001", 5), (2, "00X", None)}
+    assert dumps.read_items(spark, str(tmp_path / "books.csv")).first().book_title == "Café"
+    assert dumps.read_users(spark, str(tmp_path / "users.csv")).first().age is None

@@ -107,3 +107,14 @@ def test_factor_model_beats_biases_on_planted_low_rank_data(spark):
     )
     biases_only = error_metrics(factors.predict(no_factors, test)).first().rmse
     assert full < 0.8 * biases_only
+
+
+def test_refit_holdout_equals_full_training_fit(spark, sf001):
+    from shelfwise.plans import queries as q
+
+    refit = {(r.model, r.metric): r.value for r in q.compare_models_refit(spark, sf001).collect()}
+    holdout = {r.model: r for r in q.evaluate_holdout(spark, sf001).collect()}
+    for model in ("knnmeans", "knnbasic"):
+        assert refit[(model, "test_rmse")] == pytest.approx(holdout[model].test_rmse, rel=1e-12)
+        assert refit[(model, "test_mae")] == pytest.approx(holdout[model].test_mae, rel=1e-12)
+    assert refit[("svd", "test_rmse")] >= refit[("svd", "test_mae")] > 0
