@@ -40,6 +40,7 @@ RATING_COLUMNS = ["user_id", "isbn", "book_rating", "rated_at", "received_at"]
 RATINGS_SCHEMA = "user_id bigint, isbn string, book_rating int, rated_at timestamp, received_at timestamp"
 REQUESTS_SCHEMA = "request_id bigint, user_id bigint, isbn string, requested_at timestamp"
 ARCHIVES_SCHEMA = "path string, received_at timestamp, content binary"
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DEDUP_DELAY = "1 hour"
 
 
@@ -52,6 +53,7 @@ def read_archive_stream(spark: SparkSession, landing_glob: str, files_per_batch:
     """Landed ``.zip`` files as a stream of (path, received_at, content)."""
     raw = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .load(landing_glob)
     )

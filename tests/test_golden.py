@@ -214,3 +214,30 @@ def test_plain_csv_readers(spark, tmp_path):
     assert ratings == {(1, "001", 5), (2, "00X", None)}
     assert dumps.read_items(spark, str(tmp_path / "books.csv")).first().book_title == "Café"
     assert dumps.read_users(spark, str(tmp_path / "users.csv")).first().age is None
+
+
+def test_recommendations_match_brute_force(spark, matrix):
+    from shelfwise.operators import recommend
+
+    # Made-up catalog and requests around the small matrix: book G was never rated,
+    # reader 9 is unknown, reader 5 has no book similar to its one rating.
+    catalog = spark.createDataFrame([(b, f"Title {b}") for b in "ABCDEFG"], "isbn string, book_title string")
+    readers = spark.createDataFrame([(1,), (4,), (5,), (9,)], "user_id bigint")
+    ratings = matrix.select("user_id", "isbn", F.col("rating").cast("int").alias("book_rating"))
+    model = knn.fit(matrix)
+    n = 3
+    got = recommend.recommend(model, readers, ratings, catalog, n=n).collect()
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r.user_id, []).append(r)
+    # Brute force: score every unrated catalog book for every reader, keep the best n estimates.
+    pairs = spark.createDataFrame(
+        [(u, b, None) for u in (1, 4, 5, 9) for b in "ABCDEFG" if b not in MATRIX.get(u, {})],
+        "user_id bigint, isbn string, rating double",
+    )
+    scored = knn.score(model, pairs).collect()
+    for u in (1, 4, 5, 9):
+        best = sorted((r.means_estimate for r in scored if r.user_id == u), reverse=True)[:n]
+        mine = [r.estimate for r in sorted(by_user[u], key=lambda r: r.rank)]
+        assert mine == pytest.approx(best, abs=1e-9), u
+        assert not {r.isbn for r in by_user[u]} & set(MATRIX.get(u, {}))

@@ -73,3 +73,32 @@ def test_streamed_curation_equals_batch_curation(spark, tmp_path):
     batch = cleaning.curate(spark.createDataFrame(_rows(), jobs.RATINGS_SCHEMA), catalog, 0, 0)
     assert streamed == sorted(tuple(r) for r in batch.collect())
     assert F is not None
+
+
+def test_archive_stream_loads_each_zip_once(spark, tmp_path):
+    import io
+    import zipfile
+
+    def archive(user):
+        # Made-up dump archive with one rating line.
+        buf = io.BytesIO()
+        with zipfile.ZipFile(buf, "w") as z:
+            z.writestr("book-ratings.csv", f'"User-ID";"ISBN";"Book-Rating"\n"{user}";"001";"5"\n')
+            z.writestr("books.csv", '"ISBN";"Book-Title"\n"001";"T"\n')
+            z.writestr("users.csv", '"User-ID";"Location";"Age"\n')
+        return buf.getvalue()
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    out, checkpoint = str(tmp_path / "tables"), str(tmp_path / "checkpoint")
+    for name, user in (("a.zip", 1), ("b.zip", 2)):
+        (landing / name).write_bytes(archive(user))
+        stream = jobs.read_archive_stream(spark, str(landing) + "/*.zip")
+        jobs.run_to_end(jobs.ingest_dumps(stream, out, checkpoint))
+    summary = sorted((os.path.basename(r.path), r.member, r.lines, r.loaded) for r in jobs.read_dump_summary(spark, out).collect())
+    assert summary == [
+        ("a.zip", "book-ratings.csv", 1, 1), ("a.zip", "books.csv", 1, 1),
+        ("b.zip", "book-ratings.csv", 1, 1), ("b.zip", "books.csv", 1, 1),
+    ]
+    users = sorted(r.user_id for r in spark.read.parquet(out + "/ratings").collect())
+    assert users == [1, 2]
