@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import audits, cleaning, evaluation, factors, knn, similarity, sketches
+from shelfwise.functions.metrics import error_metrics
 from shelfwise.functions.params import validate_settings
 from shelfwise.operators import recommend, scoring
 from shelfwise.plans import workflow
@@ -263,12 +264,12 @@ def knn_means_user_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = knn_means_item_predictions(spark, data_dir)
-    return evaluation.error_metrics(preds).select("n", "rmse")
+    return error_metrics(preds).select("n", "rmse")
 
 
 def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = knn_means_item_predictions(spark, data_dir)
-    return evaluation.error_metrics(preds).select("n", "mae")
+    return error_metrics(preds).select("n", "mae")
 
 
 def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:

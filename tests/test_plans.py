@@ -16,10 +16,10 @@ def test_no_cartesian_products_in_training_queries(spark, sf001):
 
 
 def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
-    text = q.curated_ratings(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     physical = plan_text(q.curated_ratings(spark, sf001))
-    assert "rated_at" not in physical.split("ReadSchema")[1].split("\n")[0]
-    assert "book_rating" in text and "GreaterThan" in physical or "book_rating > 0" in physical
+    ratings_scans = [line for line in physical.split("\n") if "book_ratings.parquet" in line or "ReadSchema" in line]
+    assert "GreaterThan(book_rating,0)" in physical
+    assert all("rated_at" not in line and "received_at" not in line for line in ratings_scans)
 
 
 def test_pair_aggregation_is_partial(spark, sf001):

@@ -137,3 +137,27 @@ def test_salted_hot_keys_give_the_same_results(spark, sf001, monkeypatch):
         assert salted_sims[pair][0] == n and salted_sims[pair][1] == pytest.approx(sim, rel=1e-12)
     salted_pred = {(r.user_id, r.isbn): r.means_estimate for r in knn.score(knn.fit(train), test).collect()}
     assert salted_pred == pytest.approx(plain_pred, rel=1e-12)
+
+
+def test_workflow_runs_selected_steps_in_order(spark, sf001, tmp_path):
+    import os
+
+    from shelfwise.plans import workflow
+
+    data = tmp_path / "data"
+    data.mkdir()
+    for name in ("book_ratings", "book_catalog", "dump_archives"):
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), data / f"{name}.parquet")
+    # Made-up parameter sets: one ingests and curates without training, one is invalid.
+    settings = spark.createDataFrame(
+        [(1, 42.0, 0.8, "cosine", "no", "yes", "true", "off"), (2, 42.0, 2.0, "cosine", "no", "yes", "yes", "yes")],
+        "setting_id bigint, seed double, split double, similarity string, user_based string, "
+        "get_data string, process_data string, train_model string",
+    )
+    settings.write.parquet(str(data / "run_settings.parquet"))
+    work = str(tmp_path / "work")
+    out = workflow.run_workflow(spark, str(data), work)
+    assert out.count() == 0
+    assert spark.read.parquet(os.path.join(work, "external", "ratings")).count() > 0
+    assert spark.read.parquet(os.path.join(work, "processed", "curated")).count() == prepare(spark, sf001).curated.count()
+    assert not os.path.exists(os.path.join(work, "metrics"))

@@ -3,8 +3,6 @@
 import datetime
 import os
 
-from pyspark.sql import functions as F
-
 from shelfwise.operators import cleaning
 from shelfwise.streaming import jobs
 
@@ -72,7 +70,6 @@ def test_streamed_curation_equals_batch_curation(spark, tmp_path):
     streamed = sorted(tuple(r) for r in jobs.read_curated_snapshot(spark, curated).collect())
     batch = cleaning.curate(spark.createDataFrame(_rows(), jobs.RATINGS_SCHEMA), catalog, 0, 0)
     assert streamed == sorted(tuple(r) for r in batch.collect())
-    assert F is not None
 
 
 def test_archive_stream_loads_each_zip_once(spark, tmp_path):
