@@ -177,11 +177,17 @@ def curation_stage_counts(
     catalog: DataFrame,
     user_threshold: int = USER_THRESHOLD,
     item_threshold: int = ITEM_THRESHOLD,
+    stage: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """Row count after each cleaning stage, computed as one union of counts."""
+    """Row count after each cleaning stage, computed as one union of counts.
+
+    ``stage`` (for example ``cut_lineage``) stores the titled and the
+    title-cleaned rows once; six of the eight counts read them.
+    """
+    keep = stage or (lambda df: df)
     explicit = explicit_ratings(ratings)
-    titled = attach_titles(explicit, catalog)
-    unambiguous = drop_ambiguous_titles(titled)
+    titled = keep(attach_titles(explicit, catalog))
+    unambiguous = keep(drop_ambiguous_titles(titled))
     active = keep_active_users(unambiguous, active_users(user_activity(unambiguous), user_threshold))
     curated = keep_popular_items(active, popular_items(item_popularity(unambiguous), item_threshold))
     triples = rating_triples(curated)

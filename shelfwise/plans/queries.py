@@ -107,7 +107,9 @@ def rating_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def curation_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.curation_stage_counts(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir))
+    return cleaning.curation_stage_counts(
+        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), stage=cut_lineage
+    )
 
 
 # ----------------------------------------------------------------- audits
