@@ -38,6 +38,7 @@ from shelfwise.operators.similarity import (
     excluded,
     hot_keys,
     included,
+    per_variant,
     salted_join,
     similarities,
     to_axis,
@@ -63,7 +64,7 @@ class NeighbourhoodFit:
     mus: list[float]
     variants: list[int | None]
     user_based: bool
-    measure: str
+    measure: str | list[str]
 
 
 MODEL_TABLES = ["rows", "sims", "x_stats", "y_stats", "meta"]
@@ -80,7 +81,8 @@ def single_variant(model: NeighbourhoodFit, v: int) -> NeighbourhoodFit:
         "x", F.col(f"n_{v}").alias("n_0"), F.col(f"mean_{v}").alias("mean_0")
     )
     y_stats = model.y_stats.filter(F.col(f"n_{v}") > 0).select("y", F.col(f"n_{v}").alias("n_0"))
-    return NeighbourhoodFit(rows, sims, x_stats, y_stats, [model.mus[v]], [None], model.user_based, model.measure)
+    measure = model.measure if isinstance(model.measure, str) else model.measure[v]
+    return NeighbourhoodFit(rows, sims, x_stats, y_stats, [model.mus[v]], [None], model.user_based, measure)
 
 
 def model_tables(model: NeighbourhoodFit) -> dict[str, DataFrame]:
@@ -131,17 +133,27 @@ def side_stats(rows: DataFrame, key: str, variants: Variants, with_mean: bool) -
 
 def fit(
     train: DataFrame,
-    measure: str = "cosine",
+    measure: str | list[str] = "cosine",
     user_based: bool = False,
     variants: Variants = (None,),
 ) -> NeighbourhoodFit:
     """Fit similarities, means and known-sets for each variant.
 
     ``train`` has user_id, isbn, rating and (when variants leave folds out)
-    fold.
+    fold.  ``measure`` is one name, or one per variant (several measures
+    then share one self-join).
     """
     variants = list(variants)
-    data = with_residuals(train, variants) if measure == "pearson_baseline" else train
+    measures = per_variant(measure, variants)
+    data = train
+    if "pearson_baseline" in measures:
+        if all(v is None for v in variants):
+            # Every variant uses all rows: fit the biases once and share the residuals.
+            data = with_residuals(train, [None]).withColumn(
+                "res", F.array_repeat(F.element_at("res", 1), len(variants))
+            )
+        else:
+            data = with_residuals(train, variants)
     rows = to_axis(data, user_based)
     sims = similarities(rows, measure, variants)
     x_stats = side_stats(rows, "x", variants, with_mean=True)

@@ -122,23 +122,33 @@ def _sums_needed(measure: str) -> tuple[str, ...]:
     }[measure]
 
 
-def pair_stats(rows: DataFrame, measure: str, variants: Variants = (None,)) -> DataFrame:
-    """Per pair (x < x2) and variant v: the sums the measure needs, as ``<sum>_<v>``.
+def per_variant(measure: str | Sequence[str], variants: Variants) -> list[str]:
+    """The measure of each variant: one name for all, or one name per variant."""
+    measures = [measure] * len(variants) if isinstance(measure, str) else list(measure)
+    if len(measures) != len(variants):
+        raise ValueError("give one measure, or one per variant")
+    return [check_measure(m) for m in measures]
+
+
+def pair_stats(rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,)) -> DataFrame:
+    """Per pair (x < x2) and variant v: the sums v's measure needs, as ``<sum>_<v>``.
 
     ``rows`` is an axis frame (x, y, r, fold[, res]); ``res`` is an array of
-    per-variant baseline residuals, required for pearson_baseline.
+    per-variant baseline residuals, required for pearson_baseline.  Variants
+    may use different measures, so several measures share one self-join.
     """
-    check_measure(measure)
-    keep = ["y", "x", "r", "fold"] + (["res"] if measure == "pearson_baseline" else [])
-    a = rows.select(*keep).toDF(*["y", "x", "a", "fa"] + (["ra"] if measure == "pearson_baseline" else []))
-    b = rows.select(*keep).toDF(*["y", "x2", "b", "fb"] + (["rb"] if measure == "pearson_baseline" else []))
+    measures = per_variant(measure, variants)
+    residuals = "pearson_baseline" in measures
+    keep = ["y", "x", "r", "fold"] + (["res"] if residuals else [])
+    a = rows.select(*keep).toDF(*["y", "x", "a", "fa"] + (["ra"] if residuals else []))
+    b = rows.select(*keep).toDF(*["y", "x2", "b", "fb"] + (["rb"] if residuals else []))
     joined = salted_join(a, b, "y", hot_keys(rows, "y"), "x").filter(F.col("x") < F.col("x2"))
     aa, bb = F.col("a"), F.col("b")
     aggs = []
     for v, excl in enumerate(excluded(variants)):
         inc = included(F.col("fa"), excl) & included(F.col("fb"), excl)
-        ra = F.element_at("ra", v + 1) if measure == "pearson_baseline" else None
-        rb = F.element_at("rb", v + 1) if measure == "pearson_baseline" else None
+        ra = F.element_at("ra", v + 1) if measures[v] == "pearson_baseline" else None
+        rb = F.element_at("rb", v + 1) if measures[v] == "pearson_baseline" else None
         exprs = {
             "n": F.count(F.when(inc, F.lit(1))),
             "sab": F.sum(F.when(inc, aa * bb)),
@@ -151,7 +161,7 @@ def pair_stats(rows: DataFrame, measure: str, variants: Variants = (None,)) -> D
             "raa": F.sum(F.when(inc, ra * ra)) if ra is not None else None,
             "rbb": F.sum(F.when(inc, rb * rb)) if rb is not None else None,
         }
-        aggs += [exprs[s].alias(f"{s}_{v}") for s in _sums_needed(measure)]
+        aggs += [exprs[s].alias(f"{s}_{v}") for s in _sums_needed(measures[v])]
     return joined.groupBy("x", "x2").agg(*aggs)
 
 
@@ -180,12 +190,13 @@ def similarity_expr(measure: str, v: int, shrinkage: int = SHRINKAGE) -> Column:
     return F.when(c("n") > 0, sim)
 
 
-def similarities(rows: DataFrame, measure: str, variants: Variants = (None,)) -> DataFrame:
+def similarities(rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,)) -> DataFrame:
     """Pairs (x, x2) with ``n_<v>`` support and ``sim_<v>`` per variant."""
-    stats = pair_stats(rows, measure, variants)
+    measures = per_variant(measure, variants)
+    stats = pair_stats(rows, measures, variants)
     cols = ["x", "x2"]
     for v in range(len(variants)):
-        cols += [F.col(f"n_{v}"), similarity_expr(measure, v).alias(f"sim_{v}")]
+        cols += [F.col(f"n_{v}"), similarity_expr(measures[v], v).alias(f"sim_{v}")]
     return stats.select(*cols)
 
 

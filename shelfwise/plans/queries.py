@@ -314,20 +314,35 @@ def holdout_with_last_fold_model(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def similarity_measure_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Holdout errors of the mean-centred model for every measure on both axes."""
+    """Holdout errors of the mean-centred model for every measure on both axes.
+
+    The measures are variants of one fit per axis: one self-join computes
+    the sums of all four measures and one neighbour pass scores the test
+    rows once per measure.
+    """
+    prep = prepare(spark, data_dir)
+    names = list(similarity.MEASURES)
     out = None
-    for measure in similarity.MEASURES:
-        for user_based in (False, True):
-            preds = knn.predictions(holdout_scores(spark, data_dir, measure, user_based), "knnmeans")
-            row = preds.agg(
-                F.lit(measure).alias("similarity"),
-                F.lit(user_based).alias("user_based"),
-                F.count(F.lit(1)).alias("n"),
-                F.sqrt(F.avg(F.pow(F.col("rating") - F.col("estimate"), 2))).alias("test_rmse"),
-                F.avg(F.abs(F.col("rating") - F.col("estimate"))).alias("test_mae"),
-                F.count(F.when(F.col("was_impossible"), F.lit(1))).alias("impossible"),
-            )
-            out = row if out is None else out.unionByName(row)
+    for user_based in (False, True):
+        model = knn.fit(prep.train, names, user_based, [None] * len(names))
+        targets = prep.test.withColumn("vid", F.explode(F.array(*[F.lit(v) for v in range(len(names))])))
+        preds = knn.predictions(cut_lineage(knn.score(model, targets)), "knnmeans", keep=["vid"])
+        error = F.col("rating") - F.col("estimate")
+        row = preds.groupBy("vid").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sqrt(F.avg(F.pow(error, 2))).alias("test_rmse"),
+            F.avg(F.abs(error)).alias("test_mae"),
+            F.count(F.when(F.col("was_impossible"), F.lit(1))).alias("impossible"),
+        )
+        row = row.select(
+            F.element_at(F.array(*[F.lit(m) for m in names]), F.col("vid") + 1).alias("similarity"),
+            F.lit(user_based).alias("user_based"),
+            "n",
+            "test_rmse",
+            "test_mae",
+            "impossible",
+        )
+        out = row if out is None else out.unionByName(row)
     return out
 
 
