@@ -147,13 +147,14 @@ def fit(
     measures = per_variant(measure, variants)
     data = train
     if "pearson_baseline" in measures:
-        if all(v is None for v in variants):
-            # Every variant uses all rows: fit the biases once and share the residuals.
-            data = with_residuals(train, [None]).withColumn(
-                "res", F.array_repeat(F.element_at("res", 1), len(variants))
+        # Biases depend on the training rows only, so variants that differ only in
+        # measure share one bias fit; residuals are fitted per distinct fold left out.
+        distinct = list(dict.fromkeys(variants))
+        data = with_residuals(train, distinct)
+        if len(distinct) != len(variants):
+            data = data.withColumn(
+                "res", F.array(*[F.element_at("res", distinct.index(v) + 1) for v in variants])
             )
-        else:
-            data = with_residuals(train, variants)
     rows = to_axis(data, user_based)
     sims = similarities(rows, measure, variants)
     x_stats = side_stats(rows, "x", variants, with_mean=True)

@@ -122,6 +122,53 @@ def _evaluate_factors(prep, refit, n_folds, test_vid):
     return _model_metrics("svd", fold_metrics, factors.predict(factor_model, prep.test)), factor_model
 
 
+def _evaluate_knn_measures(prep, measures, user_based, refit, n_folds):
+    """Several measures on one axis: one fit whose variants are (measure, fold left out).
+
+    Returns {measure: (metric parts for both kNN models, single-variant test model)}.
+    """
+    per = n_folds + (1 if refit else 0)
+    folds_left_out: list[int | None] = list(range(n_folds)) + ([None] if refit else [])
+    variants = [f for _ in measures for f in folds_left_out]
+    fit = knn.fit(prep.folds, [m for m in measures for _ in folds_left_out], user_based, variants)
+    test_offset = n_folds if refit else n_folds - 1
+    index = F.explode(F.array(*[F.lit(i) for i in range(len(measures))])).alias("mi")
+    cv = prep.folds.select("user_id", "isbn", "rating", "fold", index)
+    cv = cv.select(
+        "user_id", "isbn", "rating", (F.col("mi") * per + F.col("fold")).alias("vid"),
+        F.lit("cv").alias("target"), "fold", "mi",
+    )
+    test = prep.test.select("user_id", "isbn", "rating", index).select(
+        "user_id", "isbn", "rating", (F.col("mi") * per + test_offset).alias("vid"),
+        F.lit("test").alias("target"), F.lit(None).cast("int").alias("fold"), "mi",
+    )
+    scored = cut_lineage(knn.score(fit, cv.unionByName(test)))
+    out = {}
+    for i, measure in enumerate(measures):
+        mine = scored.filter(F.col("mi") == i)
+        parts = []
+        for name in ("knnmeans", "knnbasic"):
+            folds = evaluation.fold_errors(mine, name)
+            held = knn.predictions(mine.filter(F.col("target") == "test"), name)
+            parts.append(_model_metrics(name, folds, held))
+        out[measure] = (parts, knn.single_variant(fit, i * per + test_offset))
+    return out
+
+
+def prime_knn(spark, data_dir, seed, split, user_based, refit, measures) -> None:
+    """Evaluate several measures of one split and axis together and keep them for reuse."""
+    base = (id(spark), os.path.abspath(data_dir), int(seed), float(split), bool(refit))
+    knn_names = ("knnmeans", "knnbasic")
+    todo = [m for m in dict.fromkeys(measures) if base + ("knn", m, bool(user_based), knn_names) not in _COMPARISONS]
+    if not todo:
+        return
+    prep = prepare(spark, data_dir, seed=int(seed), train_fraction=float(split))
+    results = _evaluate_knn_measures(prep, todo, bool(user_based), bool(refit), 5)
+    for measure, (parts, fit) in results.items():
+        key = base + ("knn", measure, bool(user_based), knn_names)
+        _COMPARISONS[key] = Comparison(cut_lineage(_union(parts)), fit, None)
+
+
 def _evaluate_cached(spark, data_dir, seed, split, similarity, user_based, refit, models) -> Comparison:
     """Evaluate with per-session reuse: the factor half depends only on the split, not the similarity."""
     base = (id(spark), os.path.abspath(data_dir), seed, split, refit)
@@ -228,6 +275,10 @@ def run_workflow(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame
     valid = checked.filter(F.col("valid")).orderBy("setting_id").collect()
     metrics_path = os.path.join(work_dir, "metrics")
     registry_root = os.path.join(work_dir, "models")
+    groups: dict[tuple, list[str]] = {}
+    for s in valid:
+        if s["train_model"]:
+            groups.setdefault((s["seed"], s["split"], s["user_based"]), []).append(s["similarity"])
     out = None
     for s in valid:
         if s["get_data"]:
@@ -236,6 +287,9 @@ def run_workflow(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame
             curate_job(spark, data_dir, os.path.join(work_dir, "processed", "curated"))
         if not s["train_model"]:
             continue
+        # Settings sharing a split and an axis share one neighbourhood fit over all their measures.
+        group = (s["seed"], s["split"], s["user_based"])
+        prime_knn(spark, data_dir, s["seed"], s["split"], s["user_based"], False, groups[group])
         metrics = compare_models(
             spark,
             data_dir,
