@@ -161,3 +161,17 @@ def test_workflow_runs_selected_steps_in_order(spark, sf001, tmp_path):
     assert spark.read.parquet(os.path.join(work, "external", "ratings")).count() > 0
     assert spark.read.parquet(os.path.join(work, "processed", "curated")).count() == prepare(spark, sf001).curated.count()
     assert not os.path.exists(os.path.join(work, "metrics"))
+
+
+def test_measures_sharing_one_fit_match_separate_fits(spark, sf001):
+    from shelfwise.plans import workflow
+
+    prep = prepare(spark, sf001)
+    shared = workflow._evaluate_knn_measures(prep, ["cosine", "pearson_baseline"], False, False, 5)
+    for measure, (parts, _) in shared.items():
+        alone, _ = workflow._evaluate_knn(prep, measure, False, False, 5, 4, ("knnmeans", "knnbasic"))
+        a = {(r.model, r.metric): r.value for part in parts for r in part.collect()}
+        b = {(r.model, r.metric): r.value for part in alone for r in part.collect()}
+        assert a.keys() == b.keys()
+        for key, value in b.items():
+            assert a[key] == pytest.approx(value, rel=1e-12), (measure, key)
