@@ -130,10 +130,15 @@ def fit_variants(
         .join(iid, ["vid", "isbn"])
         .select("uid", "iid", (F.col("rating") - mu_col - F.col("bu") - F.col("bi")).alias("res"))
     )
+    # One block per core of the cluster (at least ALS's default of 10), so each
+    # half-step of ALS runs as wide as the cluster instead of on ten tasks.
+    blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(
         rank=rank,
         maxIter=iterations,
         regParam=reg,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
         userCol="uid",
         itemCol="iid",
         ratingCol="res",
