@@ -11,15 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A separator outside quotes: one followed by an even number of quotes.
-SEPARATOR_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*$)'
-QUOTED_FIELD = r'^"((?:[^"]|"")*)(?:"|$)'
+# A field and the separator before it, read from left to right: quoted text first, if
+# the field opens with a quote, then everything up to the next separator.  The possessive
+# quantifiers never step back, so a field of any length is read without recursion.
+FIELD = r';((?:"[^"]*+(?:""[^"]*+)*+"?)?[^;]*+)'
+QUOTED_FIELD = r'^"([^"]*+(?:""[^"]*+)*+)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def split_fields(line: Column) -> Column:
     """The raw fields of a line (quotes still on), trailing empty fields kept."""
-    return F.split(line, SEPARATOR_OUTSIDE_QUOTES, -1)
+    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(FIELD), F.lit(1))
 
 
 def unquote(field: Column) -> Column:

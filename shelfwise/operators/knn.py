@@ -33,17 +33,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.similarity import (
+    blocked_join,
     Variants,
     axis_columns,
     excluded,
-    hot_keys,
     included,
     per_variant,
-    salted_join,
     similarities,
     to_axis,
     with_residuals,
 )
+from shelfwise.session import cut_lineage
 
 K = 40
 MIN_K = 1
@@ -156,7 +156,8 @@ def fit(
                 "res", F.array(*[F.element_at("res", distinct.index(v) + 1) for v in variants])
             )
     rows = to_axis(data, user_based)
-    sims = similarities(rows, measure, variants)
+    # Scoring and saving both read the similarities; the self-join behind them runs once.
+    sims = cut_lineage(similarities(rows, measure, variants))
     x_stats = side_stats(rows, "x", variants, with_mean=True)
     y_stats = side_stats(rows, "y", variants, with_mean=False)
     mu_row = rows.agg(
@@ -177,7 +178,7 @@ def neighbours(model: NeighbourhoodFit, targets: DataFrame, k: int = K) -> DataF
     nv = len(model.variants)
     tgt = _targets_axis(targets, model.user_based)
     train = model.rows.select("y", F.col("x").alias("xn"), F.col("r").alias("rn"), F.col("fold").alias("fn"))
-    cand = salted_join(tgt, train, "y", hot_keys(model.rows, "y"), "x")
+    cand = blocked_join(tgt, train, "y", "x", "xn")
     excl = F.element_at(F.array(*[F.lit(e) for e in excluded(model.variants)]), F.col("vid") + 1)
     cand = cand.filter((F.col("xn") != F.col("x")) & included(F.col("fn"), excl))
     sims = model.sims.select(

@@ -46,11 +46,9 @@ SHRINKAGE = 100
 BASELINE_EPOCHS = 10
 REG_USER = 15
 REG_ITEM = 10
-CUT_EVERY = 1
 
-HOT_DEGREE = 20_000
-SALT_CHUNK = 5_000
-MAX_HOT_KEYS = 100_000
+#: Rows of a key that meet in one join task, on each side.
+BLOCK_ROWS = 5_000
 
 Variants = Sequence[int | None]
 
@@ -87,37 +85,37 @@ def included(fold: Column, excl: int | Column) -> Column:
     return ~fold.eqNullSafe(excl_col)
 
 
-def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Keys with more than HOT_DEGREE rows and their salt count; at most MAX_HOT_KEYS rows."""
-    return (
-        rows.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_deg"))
-        .filter(F.col("_deg") > HOT_DEGREE)
-        .orderBy(F.col("_deg").desc())
-        .limit(MAX_HOT_KEYS)
-        .select(key, F.ceil(F.col("_deg") / SALT_CHUNK).cast("int").alias("_salts"))
-    )
+def blocked_join(left: DataFrame, right: DataFrame, key: str, left_spread: str, right_spread: str) -> DataFrame:
+    """Equi-join on ``key`` in which no key is too large for a task.
 
+    Each side of a key is cut into blocks of about ``BLOCK_ROWS`` rows by a hash of its
+    spread column, and every pair of blocks is joined on its own.  The rule is the same
+    for all keys; a key with few rows simply has one block on each side.
+    """
 
-def salted_join(left: DataFrame, right: DataFrame, key: str, hot: DataFrame, spread_by: str) -> DataFrame:
-    """Equi-join on ``key`` with hot keys split over salt buckets.
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
 
-    Rows of a hot key on the left go to one bucket chosen by a hash of
-    ``spread_by``; rows on the right are copied into every bucket, so each
-    left row still meets every right row of its key exactly once.
-    """
-    hot_b = F.broadcast(hot)
-    salts = F.coalesce(F.col("_salts"), F.lit(1))
-    left_s = left.join(hot_b, key, "left").withColumn("_s", F.pmod(F.xxhash64(spread_by), salts).cast("int"))
-    right_s = right.join(hot_b, key, "left").withColumn("_s", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return left_s.drop("_salts").join(right_s.drop("_salts"), [key, "_s"]).drop("_s")
+    sizes = blocks(left, "_left").join(blocks(right, "_right"), key)
+
+    def dealt(rows: DataFrame, own: str, spread: str, block: str, other: str, other_block: str) -> DataFrame:
+        return (
+            rows.join(sizes, key)
+            .withColumn(block, F.pmod(F.xxhash64(spread), F.col(own)).cast("int"))
+            .withColumn(other_block, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("_left", "_right")
+        )
+
+    a = dealt(left, "_left", left_spread, "_a", "_right", "_b")
+    b = dealt(right, "_right", right_spread, "_b", "_left", "_a")
+    return a.join(b, [key, "_a", "_b"]).drop("_a", "_b")
 
 
 def _sums_needed(measure: str) -> tuple[str, ...]:
     return {
         "cosine": ("n", "sab", "saa", "sbb"),
         "msd": ("n", "sdd"),
-        "pearson": ("n", "sab", "saa", "sbb", "sa", "sb"),
+        "pearson": ("n", "sab", "saa", "sbb", "sa", "sb", "la", "ha", "lb", "hb"),
         "pearson_baseline": ("n", "rab", "raa", "rbb"),
     }[measure]
 
@@ -142,7 +140,7 @@ def pair_stats(rows: DataFrame, measure: str | Sequence[str], variants: Variants
     keep = ["y", "x", "r", "fold"] + (["res"] if residuals else [])
     a = rows.select(*keep).toDF(*["y", "x", "a", "fa"] + (["ra"] if residuals else []))
     b = rows.select(*keep).toDF(*["y", "x2", "b", "fb"] + (["rb"] if residuals else []))
-    joined = salted_join(a, b, "y", hot_keys(rows, "y"), "x").filter(F.col("x") < F.col("x2"))
+    joined = blocked_join(a, b, "y", "x", "x2").filter(F.col("x") < F.col("x2"))
     aa, bb = F.col("a"), F.col("b")
     aggs = []
     for v, excl in enumerate(excluded(variants)):
@@ -156,6 +154,10 @@ def pair_stats(rows: DataFrame, measure: str | Sequence[str], variants: Variants
             "sbb": F.sum(F.when(inc, bb * bb)),
             "sa": F.sum(F.when(inc, aa)),
             "sb": F.sum(F.when(inc, bb)),
+            "la": F.min(F.when(inc, aa)),
+            "ha": F.max(F.when(inc, aa)),
+            "lb": F.min(F.when(inc, bb)),
+            "hb": F.max(F.when(inc, bb)),
             "sdd": F.sum(F.when(inc, (aa - bb) * (aa - bb))),
             "rab": F.sum(F.when(inc, ra * rb)) if ra is not None else None,
             "raa": F.sum(F.when(inc, ra * ra)) if ra is not None else None,
@@ -178,11 +180,12 @@ def similarity_expr(measure: str, v: int, shrinkage: int = SHRINKAGE) -> Column:
     elif measure == "msd":
         sim = F.lit(1.0) / (F.lit(1.0) + c("sdd") / n)
     elif measure == "pearson":
-        # The two spreads are >= 0 in exact arithmetic; <= 0 means a constant side.
+        # Rounding can leave a constant side with a tiny spread, so it is told by its range.
+        constant = (c("la") == c("ha")) | (c("lb") == c("hb"))
         num = n * c("sab") - c("sa") * c("sb")
         var_a = n * c("saa") - c("sa") * c("sa")
         var_b = n * c("sbb") - c("sb") * c("sb")
-        sim = F.when((var_a <= 0) | (var_b <= 0), F.lit(0.0)).otherwise(num / F.sqrt(var_a * var_b))
+        sim = F.when(constant | (var_a <= 0) | (var_b <= 0), F.lit(0.0)).otherwise(num / F.sqrt(var_a * var_b))
     else:
         den = F.sqrt(c("raa") * c("rbb"))
         shrunk = (n - 1) / (n - 1 + F.lit(float(shrinkage)))
@@ -230,17 +233,17 @@ def baselines(
 
     bu = None
     bi = None
-    for epoch in range(epochs):
+    for _ in range(epochs):
         rows = vrows if bu is None else vrows.join(bu, ["vid", "user_id"], "left")
         resid = F.col("r") - F.col("_mu") - (F.lit(0.0) if bu is None else F.coalesce(F.col("bu"), F.lit(0.0)))
         bi = rows.groupBy("vid", "isbn").agg((F.sum(resid) / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi"))
+        # Stored before the readers' half-step, which would otherwise compute it again.
+        bi = cut_lineage(bi)
         rows = vrows.join(bi, ["vid", "isbn"])
         bu = rows.groupBy("vid", "user_id").agg(
             (F.sum(F.col("r") - F.col("_mu") - F.col("bi")) / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu")
         )
-        if epoch % CUT_EVERY == CUT_EVERY - 1 or epoch == epochs - 1:
-            bi = cut_lineage(bi)
-            bu = cut_lineage(bu)
+        bu = cut_lineage(bu)
     return bu, bi, mu_list
 
 

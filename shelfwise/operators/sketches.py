@@ -1,10 +1,9 @@
 """Approximate per-book statistics over explicit ratings.
 
-* distinct raters per book: a HyperLogLog++ estimate per book, made exact
-  for small books.  A book whose estimate is at most ``EXACT_BELOW`` gets
-  an exact distinct count over its (book, reader) pairs; only those small
-  books take part in that second aggregation, so the exact pass never
-  sees a large group.
+* distinct raters per book: (book, reader) pairs are made distinct and then
+  counted.  A rating repeated within a task is dropped before the shuffle, and
+  no task holds the readers of a book together, so the count is exact and
+  needs less memory than one sketch per book.
 * quartiles per book: ``percentile_approx`` (a mergeable quantile summary,
   target rank ceil(q * n)) with a relative rank error of
   1 / ``QUANTILE_ACCURACY``; below that many ratings the answer is exact.
@@ -19,8 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HLL_RSD = 0.01
-EXACT_BELOW = 1_000
 QUANTILE_ACCURACY = 2_000
 TOP_ITEMS = 100
 
@@ -30,13 +27,8 @@ def explicit_with_isbn(ratings: DataFrame) -> DataFrame:
 
 
 def distinct_raters_per_item(ratings: DataFrame) -> DataFrame:
-    rows = explicit_with_isbn(ratings).select("isbn", "user_id")
-    estimates = rows.groupBy("isbn").agg(F.approx_count_distinct("user_id", HLL_RSD).alias("_est"))
-    small = estimates.filter(F.col("_est") <= EXACT_BELOW).select("isbn")
-    exact = rows.join(small, "isbn", "left_semi").groupBy("isbn").agg(F.countDistinct("user_id").alias("_exact"))
-    return estimates.join(exact, "isbn", "left").select(
-        "isbn", F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("n_raters")
-    )
+    pairs = explicit_with_isbn(ratings).select("isbn", "user_id").distinct()
+    return pairs.groupBy("isbn").agg(F.count("user_id").alias("n_raters"))
 
 
 def rating_quartiles(ratings: DataFrame) -> DataFrame:

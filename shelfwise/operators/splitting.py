@@ -89,7 +89,7 @@ def ordered_positions(df: DataFrame, buckets: list[tuple[Column, bool]], order_c
     )
     within = Window.partitionBy(*names).orderBy(*order_cols)
     return (
-        keyed.join(F.broadcast(offsets), names)
+        keyed.join(offsets, names)
         .withColumn("position", (F.row_number().over(within) + F.col("_offset")).cast("long"))
         .drop(*names, "_offset")
     )

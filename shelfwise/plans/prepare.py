@@ -1,14 +1,13 @@
 """The shared front half of every training job: curate, triples, split, folds.
 
-Several reports read the same curated triples and split.  ``prepare``
-computes them once per session and parameter set and cuts their lineage
-with a reliable checkpoint, so later stages (and a lost executor) re-read a
+The steps of a job read the same curated triples and split.  A job calls
+``prepare`` once and hands the result on; each part is stored in the shared
+folder, so later stages (and a lost executor) re-read a
 small table instead of re-running the cleaning plan.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +30,6 @@ class Prepared:
     train_fraction: float
 
 
-_CACHE: dict[tuple, Prepared] = {}
-
 
 def prepare(
     spark: SparkSession,
@@ -43,9 +40,6 @@ def prepare(
     item_threshold: int = cleaning.ITEM_THRESHOLD,
     folds: int = splitting.FOLDS,
 ) -> Prepared:
-    key = (id(spark), os.path.abspath(data_dir), int(seed), float(train_fraction), user_threshold, item_threshold, folds)
-    if key in _CACHE:
-        return _CACHE[key]
     curated = cleaning.curate(
         tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
     )
@@ -54,6 +48,4 @@ def prepare(
     train = split.filter(F.col("part") == "train").select("user_id", "isbn", "rating")
     test = split.filter(F.col("part") == "test").select("user_id", "isbn", "rating")
     fold_rows = cut_lineage(splitting.assign_folds(train, seed, folds).select("user_id", "isbn", "rating", "fold"))
-    prepared = Prepared(curated, triples, split, train, test, fold_rows, int(seed), float(train_fraction))
-    _CACHE[key] = prepared
-    return prepared
+    return Prepared(curated, triples, split, train, test, fold_rows, int(seed), float(train_fraction))

@@ -20,7 +20,7 @@ from shelfwise.functions.params import validate_settings
 from shelfwise.operators import recommend, scoring
 from shelfwise.plans import workflow
 from shelfwise.plans.prepare import prepare
-from shelfwise.session import cut_lineage, fresh_path, work_path
+from shelfwise.session import cut_lineage, fresh_path
 from shelfwise.sources import curated as curated_io
 from shelfwise.sources import dumps, runs, tables
 
@@ -218,34 +218,24 @@ def user_pearson_baseline_similarity(spark: SparkSession, data_dir: str) -> Data
 
 # ------------------------------------------------------ neighbourhood models
 
-_FITS: dict[tuple, knn.NeighbourhoodFit] = {}
-_SCORED: dict[tuple, DataFrame] = {}
-
-
-def holdout_fit(spark: SparkSession, data_dir: str, measure: str = "cosine", user_based: bool = False):
-    key = (id(spark), os.path.abspath(data_dir), measure, user_based)
-    if key not in _FITS:
-        _FITS[key] = knn.fit(prepare(spark, data_dir).train, measure, user_based)
-    return _FITS[key]
-
 
 def holdout_scores(spark: SparkSession, data_dir: str, measure: str = "cosine", user_based: bool = False) -> DataFrame:
     """Test rows scored by both neighbourhood models fitted on all training rows."""
-    key = (id(spark), os.path.abspath(data_dir), measure, user_based)
-    if key not in _SCORED:
-        model = holdout_fit(spark, data_dir, measure, user_based)
-        _SCORED[key] = cut_lineage(knn.score(model, prepare(spark, data_dir).test))
-    return _SCORED[key]
+    prep = prepare(spark, data_dir)
+    return cut_lineage(knn.score(knn.fit(prep.train, measure, user_based), prep.test))
+
+
+def _neighbours(spark: SparkSession, data_dir: str, user_based: bool) -> DataFrame:
+    prep = prepare(spark, data_dir)
+    return knn.neighbour_table(knn.fit(prep.train, "cosine", user_based), prep.test)
 
 
 def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = holdout_fit(spark, data_dir, "cosine", False)
-    return knn.neighbour_table(model, prepare(spark, data_dir).test)
+    return _neighbours(spark, data_dir, False)
 
 
 def user_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = holdout_fit(spark, data_dir, "cosine", True)
-    return knn.neighbour_table(model, prepare(spark, data_dir).test)
+    return _neighbours(spark, data_dir, True)
 
 
 def knn_basic_item_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,16 +271,10 @@ def evaluate_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-_CV: dict[tuple, DataFrame] = {}
-
-
 def cv_scores(spark: SparkSession, data_dir: str, measure: str = "cosine", user_based: bool = False) -> DataFrame:
     """Cross-validation rows and last-fold-model test rows, scored in one pass."""
-    key = (id(spark), os.path.abspath(data_dir), measure, user_based)
-    if key not in _CV:
-        prep = prepare(spark, data_dir)
-        _CV[key] = cut_lineage(evaluation.knn_evaluation(prep.folds, prep.test, measure, user_based))
-    return _CV[key]
+    prep = prepare(spark, data_dir)
+    return cut_lineage(evaluation.knn_evaluation(prep.folds, prep.test, measure, user_based))
 
 
 def knn_means_cv_fold_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,22 +332,18 @@ def similarity_measure_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ factor model
 
-_FACTOR_FITS: dict[tuple, factors.FactorModel] = {}
-
-
-def factor_fit(spark: SparkSession, data_dir: str) -> factors.FactorModel:
-    key = (id(spark), os.path.abspath(data_dir))
-    if key not in _FACTOR_FITS:
-        _FACTOR_FITS[key] = factors.fit(prepare(spark, data_dir).train)
-    return _FACTOR_FITS[key]
-
 
 def fit_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return factor_fit(spark, data_dir).table()
+    """Fit the factor model, register it as a version of `svd` and return its tables as one."""
+    model = factors.fit(prepare(spark, data_dir).train)
+    root = os.path.join(fresh_path(spark, "training"), "models")
+    runs.save_model(spark, root, "svd", factors.model_tables(model), runs.new_run_id(), {})
+    return model.table()
 
 
 def factor_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = factors.predict(factor_fit(spark, data_dir), prepare(spark, data_dir).test)
+    prep = prepare(spark, data_dir)
+    scored = factors.predict(factors.fit(prep.train), prep.test)
     return scored.select("user_id", "isbn", "rating", "estimate", F.lit(False).alias("was_impossible"))
 
 
@@ -374,7 +354,7 @@ def factor_cv_fold_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_with_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = tables.requests(spark, data_dir).select("request_id", "user_id", "isbn")
-    scored = factors.predict(factor_fit(spark, data_dir), requests)
+    scored = factors.predict(factors.fit(prepare(spark, data_dir).train), requests)
     return scored.select("request_id", "user_id", "isbn", "estimate", "user_known", "item_known")
 
 
@@ -382,15 +362,15 @@ def score_requests_with_factor_model(spark: SparkSession, data_dir: str) -> Data
 
 
 def curate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaning job: write the curated table (overwrite), log its shape, return it."""
-    path = work_path(spark, "processed", "curated")
+    """The cleaning job: write the curated table, log its shape, return it."""
+    path = fresh_path(spark, "curated")
     workflow.curate_job(spark, data_dir, path)
     return curated_io.read_curated(spark, path, "parquet")
 
 
 def write_curated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the curated rows as CSV with a header, then read the folder back."""
-    path = work_path(spark, "processed", "curated_csv")
+    path = fresh_path(spark, "curated_csv")
     curated_io.write_curated(curated_ratings(spark, data_dir), path, "csv")
     return curated_io.read_curated(spark, path, "csv")
 
@@ -418,22 +398,10 @@ def save_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.read_registry(spark, root)
 
 
-def _default_registry(spark: SparkSession, data_dir: str) -> str:
-    """A registry holding the knnmeans model of a default training run on ``data_dir``."""
-    key = (id(spark), os.path.abspath(data_dir))
-    if key not in _REGISTRIES:
-        root = os.path.join(fresh_path(spark, "training"), "models")
-        workflow.compare_models(spark, data_dir, registry_root=root, models=("knnmeans",))
-        _REGISTRIES[key] = root
-    return _REGISTRIES[key]
-
-
-_REGISTRIES: dict[tuple, str] = {}
-
-
 def saved_knnmeans(spark: SparkSession, data_dir: str) -> knn.NeighbourhoodFit:
-    """The latest registered knnmeans model of the default training run."""
-    root = _default_registry(spark, data_dir)
+    """The knnmeans model of a default training run, saved to a registry and loaded from it."""
+    root = os.path.join(fresh_path(spark, "training"), "models")
+    workflow.compare_models(spark, data_dir, registry_root=root, models=("knnmeans",))
     return knn.from_tables(runs.load_model_tables(spark, root, "knnmeans", knn.MODEL_TABLES))
 
 
@@ -476,28 +444,19 @@ def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return workflow.ingest_job(spark, data_dir, work_path(spark, "external", "dumps"))
+    return workflow.ingest_job(spark, data_dir, fresh_path(spark, "dumps"))
 
 
 def recommend_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated catalog books with the highest predicted rating per requesting reader."""
-    model = holdout_fit(spark, data_dir, "cosine", False)
     return recommend.recommend(
-        model,
+        knn.fit(prepare(spark, data_dir).triples),
         tables.requests(spark, data_dir),
         tables.ratings(spark, data_dir),
         tables.catalog(spark, data_dir),
     )
 
 
-def clear_caches() -> None:
-    """Forget fitted models and prepared splits kept for reuse within the session."""
-    from shelfwise.plans import prepare as prepare_module
-
-    for cache in (_FITS, _SCORED, _CV, _FACTOR_FITS, _REGISTRIES, workflow._COMPARISONS, prepare_module._CACHE):
-        cache.clear()
-
-
 def compare_models_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job with every model refitted on the whole training part before the holdout.
 

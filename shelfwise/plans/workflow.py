@@ -18,6 +18,7 @@ driver is fine; every step inside is a distributed job.
 
 from __future__ import annotations
 
+import logging
 import os
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from shelfwise.session import cut_lineage
 from shelfwise.sources import curated as curated_io
 from shelfwise.sources import dumps, runs, tables
 
+log = logging.getLogger(__name__)
+
 METRICS = ("crossval_rmse", "crossval_mae", "test_rmse", "test_mae")
 MODELS = ("knnmeans", "knnbasic", "svd")
 
@@ -43,9 +46,6 @@ class Comparison:
     factor_model: factors.FactorModel | None
 
 
-_COMPARISONS: dict[tuple, Comparison] = {}
-
-
 def _model_metrics(model: str, fold_metrics: DataFrame, test_predictions: DataFrame) -> DataFrame:
     """Four (model, metric, value) rows: unweighted fold means and holdout errors."""
     error = F.col("rating") - F.col("estimate")
@@ -155,44 +155,60 @@ def _evaluate_knn_measures(prep, measures, user_based, refit, n_folds):
     return out
 
 
-def prime_knn(spark, data_dir, seed, split, user_based, refit, measures) -> None:
-    """Evaluate several measures of one split and axis together and keep them for reuse."""
-    base = (id(spark), os.path.abspath(data_dir), int(seed), float(split), bool(refit))
-    knn_names = ("knnmeans", "knnbasic")
-    todo = [m for m in dict.fromkeys(measures) if base + ("knn", m, bool(user_based), knn_names) not in _COMPARISONS]
-    if not todo:
-        return
-    prep = prepare(spark, data_dir, seed=int(seed), train_fraction=float(split))
-    results = _evaluate_knn_measures(prep, todo, bool(user_based), bool(refit), 5)
-    for measure, (parts, fit) in results.items():
-        key = base + ("knn", measure, bool(user_based), knn_names)
-        _COMPARISONS[key] = Comparison(cut_lineage(_union(parts)), fit, None)
-
-
-def _evaluate_cached(spark, data_dir, seed, split, similarity, user_based, refit, models) -> Comparison:
-    """Evaluate with per-session reuse: the factor half depends only on the split, not the similarity."""
-    base = (id(spark), os.path.abspath(data_dir), seed, split, refit)
-    prep = prepare(spark, data_dir, seed=seed, train_fraction=split)
-    n_folds = 5
-    test_vid = n_folds if refit else n_folds - 1
-    parts = []
-    knn_model = factor_model = None
-    knn_names = tuple(m for m in ("knnmeans", "knnbasic") if m in models)
-    if knn_names:
-        key = base + ("knn", similarity, user_based, knn_names)
-        if key not in _COMPARISONS:
-            knn_parts, fit = _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, knn_names)
-            _COMPARISONS[key] = Comparison(cut_lineage(_union(knn_parts)), fit, None)
-        parts.append(_COMPARISONS[key].metrics)
-        knn_model = _COMPARISONS[key].knn_model
-    if "svd" in models:
-        key = base + ("svd",)
-        if key not in _COMPARISONS:
-            svd_part, fitted = _evaluate_factors(prep, refit, n_folds, test_vid)
-            _COMPARISONS[key] = Comparison(cut_lineage(svd_part), None, fitted)
-        parts.append(_COMPARISONS[key].metrics)
-        factor_model = _COMPARISONS[key].factor_model
-    return Comparison(_union(parts), knn_model, factor_model)
+class Evaluations:
+    """Splits and evaluations that the training runs of one job share.
+
+    A job makes one of these and drops it at its end, so another job over changed tables
+    computes everything anew.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        self._done: dict[tuple, object] = {}
+
+    def _once(self, key: tuple, compute):
+        if key not in self._done:
+            self._done[key] = compute()
+        return self._done[key]
+
+    def split(self, seed: int, split: float) -> Prepared:
+        return self._once(("split", seed, split), lambda: prepare(self.spark, self.data_dir, seed, split))
+
+    def prime_knn(self, seed: int, split: float, user_based: bool, refit: bool, measures: list[str]) -> None:
+        """Evaluate several measures of one split and axis together, in one self-join."""
+        names = ("knnmeans", "knnbasic")
+        keys = {m: ("knn", seed, split, refit, m, user_based, names) for m in measures}
+        todo = [m for m, key in keys.items() if key not in self._done]
+        if todo:
+            results = _evaluate_knn_measures(self.split(seed, split), todo, user_based, refit, 5)
+            for measure, (parts, fit) in results.items():
+                self._done[keys[measure]] = Comparison(cut_lineage(_union(parts)), fit, None)
+
+    def compare(self, seed, split, similarity, user_based, refit, models) -> Comparison:
+        """Metrics and models of one parameter set; the factor half depends on the split only."""
+        prep = self.split(seed, split)
+        n_folds = 5
+        test_vid = n_folds if refit else n_folds - 1
+
+        def neighbours() -> Comparison:
+            parts, fit = _evaluate_knn(prep, similarity, user_based, refit, n_folds, test_vid, names)
+            return Comparison(cut_lineage(_union(parts)), fit, None)
+
+        def factorised() -> Comparison:
+            part, fit = _evaluate_factors(prep, refit, n_folds, test_vid)
+            return Comparison(cut_lineage(part), None, fit)
+
+        found = []
+        names = tuple(m for m in ("knnmeans", "knnbasic") if m in models)
+        if names:
+            found.append(self._once(("knn", seed, split, refit, similarity, user_based, names), neighbours))
+        if "svd" in models:
+            found.append(self._once(("svd", seed, split, refit), factorised))
+        return Comparison(
+            _union([c.metrics for c in found]),
+            next((c.knn_model for c in found if c.knn_model), None),
+            next((c.factor_model for c in found if c.factor_model), None),
+        )
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -213,14 +229,16 @@ def compare_models(
     metrics_path: str | None = None,
     registry_root: str | None = None,
     models: tuple[str, ...] = MODELS,
+    shared: Evaluations | None = None,
 ) -> DataFrame:
     """Run the training job; log metrics and register models when paths are given.
 
     Returns (model, metric, value), four rows per model (twelve by
-    default).  Results are deterministic for a parameter set, so a repeated
-    set in one session reuses the fit.
+    default).  Every call trains anew, except that runs given the same
+    ``shared`` evaluations reuse what they have in common.
     """
-    result = _evaluate_cached(spark, data_dir, int(seed), float(split), similarity, bool(user_based), bool(refit), models)
+    shared = shared or Evaluations(spark, data_dir)
+    result = shared.compare(int(seed), float(split), similarity, bool(user_based), bool(refit), models)
 
     run_ids = {m: runs.new_run_id() for m in MODELS}
     if metrics_path:
@@ -252,11 +270,13 @@ def compare_models(
 def curate_job(
     spark: SparkSession, data_dir: str, out_path: str, user_threshold: int = 100, item_threshold: int = 50
 ) -> dict[str, int]:
-    """The cleaning job: write the curated table (overwrite) and return its logged shape."""
+    """The cleaning job: write the curated table (overwrite), log its shape and return it."""
     curated = curate(
         tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
     )
-    return curated_io.write_curated(curated, out_path, fmt="parquet")
+    shape = curated_io.write_curated(curated, out_path, fmt="parquet")
+    log.info("curated ratings: %d rows, %d columns", shape["n_rows"], shape["n_columns"])
+    return shape
 
 
 def ingest_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -280,6 +300,7 @@ def run_workflow(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame
         if s["train_model"]:
             groups.setdefault((s["seed"], s["split"], s["user_based"]), []).append(s["similarity"])
     out = None
+    shared = Evaluations(spark, data_dir)
     for s in valid:
         if s["get_data"]:
             ingest_job(spark, data_dir, os.path.join(work_dir, "external"))
@@ -289,7 +310,7 @@ def run_workflow(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame
             continue
         # Settings sharing a split and an axis share one neighbourhood fit over all their measures.
         group = (s["seed"], s["split"], s["user_based"])
-        prime_knn(spark, data_dir, s["seed"], s["split"], s["user_based"], False, groups[group])
+        shared.prime_knn(int(s["seed"]), float(s["split"]), bool(s["user_based"]), False, groups[group])
         metrics = compare_models(
             spark,
             data_dir,
@@ -299,6 +320,7 @@ def run_workflow(spark: SparkSession, data_dir: str, work_dir: str) -> DataFrame
             user_based=s["user_based"],
             metrics_path=metrics_path,
             registry_root=registry_root,
+            shared=shared,
         )
         rows = metrics.select(F.lit(s["setting_id"]).cast("long").alias("setting_id"), "model", "metric", "value")
         out = rows if out is None else out.unionByName(rows)

@@ -5,7 +5,8 @@ streaming state) put them under the folder named by ``spark.checkpoint.dir``.
 On a cluster that setting points to shared storage, so every executor sees
 the same files and a lost executor never loses a stage's input.  Only when
 the setting is missing (a local run or a test) do we create a private
-temporary folder and record it in the session.
+temporary folder and record it in the session; on a cluster a missing setting
+is an error, since executors can't see each other's local folders.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, creating a local one if unset."""
     root = spark.conf.get(_CONF_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shelfwise-")
         spark.conf.set(_CONF_KEY, root)
     sc = spark.sparkContext

@@ -2,8 +2,9 @@
 
 CSV is UTF-8, ',' separated, one header line per part file, no index
 column, quotes doubled inside quoted fields.  Nulls are written as an empty
-unquoted field and empty strings as ``""``, so both survive the round
-trip; leading and trailing white space is kept, and ``multiLine`` reading
+unquoted field and empty strings as ``""``.  Reading takes ``""`` for an empty
+string only when the null marker is something else, so it gets one that no
+title holds; leading and trailing white space is kept, and ``multiLine`` reading
 keeps line breaks inside quoted titles.  The schema is explicit on read.
 """
 
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 
 CURATED_SCHEMA = "user_id bigint, isbn string, book_rating int, book_title string"
 
+#: A control character: stands for null while reading, and no title consists of it.
+NO_TITLE = "\x1a"
+
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -46,7 +50,7 @@ def write_curated(df: DataFrame, path: str, fmt: str = "csv") -> dict[str, int]:
 def read_curated(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     if fmt == "csv":
         reader = spark.read.schema(CURATED_SCHEMA).options(**CSV_OPTIONS).option("multiLine", "true")
-        return reader.option("emptyValue", "").csv(path)
+        return reader.option("nullValue", NO_TITLE).option("emptyValue", "").csv(path)
     if fmt == "parquet":
         return spark.read.schema(CURATED_SCHEMA).parquet(path)
     raise ValueError(f"unknown format {fmt!r}")

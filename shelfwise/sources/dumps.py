@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import fnmatch
 import io
+import itertools
 import sys
 import zipfile
 from collections.abc import Iterator
@@ -55,34 +56,21 @@ def _member_lines(path: str, content: bytes, member_glob: str) -> Iterator[pd.Da
             name = info.filename
             if info.is_dir() or not fnmatch.fnmatchcase(name.rsplit("/", 1)[-1], member_glob):
                 continue
-            text = archive.read(info).decode("iso-8859-1")
-            lines = text.split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            lines = [line[:-1] if line.endswith("\r") else line for line in lines]
-            for start in range(0, len(lines), CHUNK_LINES):
-                chunk = lines[start : start + CHUNK_LINES]
-                yield pd.DataFrame(
-                    {
-                        "path": path,
-                        "member": name,
-                        "line_no": range(start + 1, start + 1 + len(chunk)),
-                        "line": chunk,
-                    }
-                )
+            with archive.open(info) as member:
+                yield from _chunks(path, name, io.TextIOWrapper(member, "iso-8859-1", newline="\n"))
+
+
+def _chunks(path: str, member: str, lines: Iterator[str]) -> Iterator[pd.DataFrame]:
+    """The lines in frames of ``CHUNK_LINES``, without their line ends."""
+    start = 1
+    while chunk := [line.removesuffix("\n").removesuffix("\r") for line in itertools.islice(lines, CHUNK_LINES)]:
+        numbers = range(start, start + len(chunk))
+        yield pd.DataFrame({"path": path, "member": member, "line_no": numbers, "line": chunk})
+        start += len(chunk)
 
 
 def _file_lines(path: str, content: bytes) -> Iterator[pd.DataFrame]:
-    lines = content.decode("iso-8859-1").split("\n")
-    if lines and lines[-1] == "":
-        lines.pop()
-    lines = [line[:-1] if line.endswith("\r") else line for line in lines]
-    member = path.rsplit("/", 1)[-1]
-    for start in range(0, len(lines), CHUNK_LINES):
-        chunk = lines[start : start + CHUNK_LINES]
-        yield pd.DataFrame(
-            {"path": path, "member": member, "line_no": range(start + 1, start + 1 + len(chunk)), "line": chunk}
-        )
+    yield from _chunks(path, path.rsplit("/", 1)[-1], io.TextIOWrapper(io.BytesIO(content), "iso-8859-1", newline="\n"))
 
 
 def read_csv_lines(spark: SparkSession, path_glob: str) -> DataFrame:
@@ -191,17 +179,23 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def member_summary(lines: DataFrame) -> DataFrame:
-    """Per archive and member: data lines, loaded rows and quarantined rows, in one aggregation."""
+    """Per archive and member: data lines, loaded rows and quarantined rows, in one aggregation.
+
+    A member that holds a header only has a row of zeros.
+    """
     base = F.element_at(F.split(F.col("member"), "/"), -1)
     members = [RATINGS_MEMBER, BOOKS_MEMBER, USERS_MEMBER]
-    data = lines.filter(base.isin(members) & (F.col("line_no") > 1) & (F.col("line") != "")).select(
-        "path", base.alias("member"), F.size(split_fields(F.col("line"))).alias("n_fields")
+    rows = lines.filter(base.isin(members)).select(
+        "path",
+        base.alias("member"),
+        ((F.col("line_no") > 1) & (F.col("line") != "")).alias("data"),
+        F.size(split_fields(F.col("line"))).alias("n_fields"),
     )
     too_many = (F.col("n_fields") > HEADER_FIELDS) & (F.col("member") != BOOKS_MEMBER)
-    return data.groupBy("path", "member").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(~too_many, F.lit(1))).alias("loaded"),
-        F.count(F.when(too_many, F.lit(1))).alias("quarantined"),
+    return rows.groupBy("path", "member").agg(
+        F.count(F.when(F.col("data"), F.lit(1))).alias("lines"),
+        F.count(F.when(F.col("data") & ~too_many, F.lit(1))).alias("loaded"),
+        F.count(F.when(F.col("data") & too_many, F.lit(1))).alias("quarantined"),
     )
 
 
@@ -232,11 +226,9 @@ def ingest(archives: DataFrame, out_dir: str) -> DataFrame:
     quarantined = written["quarantine"].groupBy("path", "member").agg(F.count(F.lit(1)).alias("quarantined"))
     base = F.element_at(F.split(F.col("member"), "/"), -1)
     totals = (
-        lines.filter(
-            base.isin(RATINGS_MEMBER, BOOKS_MEMBER, USERS_MEMBER) & (F.col("line_no") > 1) & (F.col("line") != "")
-        )
+        lines.filter(base.isin(RATINGS_MEMBER, BOOKS_MEMBER, USERS_MEMBER))
         .groupBy("path", base.alias("member"))
-        .agg(F.count(F.lit(1)).alias("lines"))
+        .agg(F.count(F.when((F.col("line_no") > 1) & (F.col("line") != ""), F.lit(1))).alias("lines"))
     )
     result = (
         totals.join(loaded, ["path", "member"], "left")

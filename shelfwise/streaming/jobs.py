@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import cleaning, knn
 from shelfwise.operators.scoring import score_requests as score_request_rows
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, path_exists
 from shelfwise.sources import dumps
 from shelfwise.streaming.sinks import read_appended, read_latest, write_batch
 
@@ -41,7 +41,6 @@ RATINGS_SCHEMA = "user_id bigint, isbn string, book_rating int, rated_at timesta
 REQUESTS_SCHEMA = "request_id bigint, user_id bigint, isbn string, requested_at timestamp"
 ARCHIVES_SCHEMA = "path string, received_at timestamp, content binary"
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-DEDUP_DELAY = "1 hour"
 
 
 def read_stream(spark: SparkSession, landing_dir: str, schema: str, files_per_batch: int = 1) -> DataFrame:
@@ -78,14 +77,30 @@ def _start(df: DataFrame, checkpoint: str, mode: str, batch_fn=None, path: str |
 # ------------------------------------------------------------ ratings
 
 
-def ingest_ratings(stream: DataFrame, table_dir: str, checkpoint: str, delay: str = DEDUP_DELAY) -> StreamingQuery:
-    """Land ratings, storing identical re-deliveries once."""
-    deduped = stream.withWatermark("received_at", delay).dropDuplicates(RATING_COLUMNS)
-    return _start(deduped.select(*RATING_COLUMNS), checkpoint, "append", path=table_dir)
+def ingest_ratings(stream: DataFrame, table_dir: str, checkpoint: str) -> StreamingQuery:
+    """Land ratings, storing identical re-deliveries once, however late they arrive.
+
+    Identical rows share their arrival time, so a batch is compared only with the landed
+    rows of its own span of arrival times; the others are skipped by file statistics.
+    """
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select(*RATING_COLUMNS).distinct()
+        first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        if batch_id > 0 and path_exists(spark, table_dir):
+            span = F.col("received_at").between(F.lit(first), F.lit(last)) | F.col("received_at").isNull()
+            landed = spark.read.parquet(table_dir).where((F.col("batch_id") < batch_id) & span)
+            landed = landed.select(*(F.col(c).alias(f"_{c}") for c in RATING_COLUMNS))
+            same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RATING_COLUMNS]
+            rows = rows.join(landed, same, "left_anti")
+        write_batch(rows, table_dir, batch_id)
+
+    return _start(stream, checkpoint, "append", per_batch)
 
 
 def read_landed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(RATINGS_SCHEMA).parquet(table_dir)
+    return read_appended(spark, table_dir).select(*RATING_COLUMNS)
 
 
 def user_activity(stream: DataFrame, out_dir: str, checkpoint: str) -> StreamingQuery:
@@ -166,14 +181,15 @@ def curate(
         everything = spark.read.parquet(store_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         curated = cleaning.curate_titled(everything, user_threshold, item_threshold, cut_lineage)
         write_batch(curated, curated_dir, batch_id)
+        write_batch(spark.range(1), f"{curated_dir}_batches", batch_id)
 
     return _start(stream, checkpoint, "append", per_batch)
 
 
 def read_curated_snapshot(spark: SparkSession, curated_dir: str) -> DataFrame:
-    """The newest curated snapshot."""
+    """The newest curated snapshot, which is empty when the newest batch left no rows."""
     snapshots = spark.read.parquet(curated_dir)
-    newest = snapshots.agg(F.max("batch_id")).first()[0]
+    newest = spark.read.parquet(f"{curated_dir}_batches").agg(F.max("batch_id")).first()[0]
     return snapshots.filter(F.col("batch_id") == newest).drop("batch_id")
 
 

@@ -120,17 +120,14 @@ def test_refit_holdout_equals_full_training_fit(spark, sf001):
     assert refit[("svd", "test_rmse")] >= refit[("svd", "test_mae")] > 0
 
 
-def test_salted_hot_keys_give_the_same_results(spark, sf001, monkeypatch):
+def test_blocks_of_any_size_give_the_same_results(spark, sf001, monkeypatch):
     from shelfwise.operators import similarity
 
     train = prepare(spark, sf001).train
     test = prepare(spark, sf001).test
     plain_sims = {(r.isbn, r.isbn2): (r.support, r.sim) for r in similarity.similarity_table(train, "cosine").collect()}
     plain_pred = {(r.user_id, r.isbn): r.means_estimate for r in knn.score(knn.fit(train), test).collect()}
-    # Every reader with more than 3 ratings becomes "hot" and is split into buckets of 2.
-    monkeypatch.setattr(similarity, "HOT_DEGREE", 3)
-    monkeypatch.setattr(similarity, "SALT_CHUNK", 2)
-    assert similarity.hot_keys(train.withColumnRenamed("user_id", "y"), "y").count() > 0
+    monkeypatch.setattr(similarity, "BLOCK_ROWS", 2)
     salted_sims = {(r.isbn, r.isbn2): (r.support, r.sim) for r in similarity.similarity_table(train, "cosine").collect()}
     assert salted_sims.keys() == plain_sims.keys()
     for pair, (n, sim) in plain_sims.items():

@@ -94,8 +94,29 @@ def test_archive_stream_loads_each_zip_once(spark, tmp_path):
         jobs.run_to_end(jobs.ingest_dumps(stream, out, checkpoint))
     summary = sorted((os.path.basename(r.path), r.member, r.lines, r.loaded) for r in jobs.read_dump_summary(spark, out).collect())
     assert summary == [
-        ("a.zip", "book-ratings.csv", 1, 1), ("a.zip", "books.csv", 1, 1),
-        ("b.zip", "book-ratings.csv", 1, 1), ("b.zip", "books.csv", 1, 1),
+        ("a.zip", "book-ratings.csv", 1, 1), ("a.zip", "books.csv", 1, 1), ("a.zip", "users.csv", 0, 0),
+        ("b.zip", "book-ratings.csv", 1, 1), ("b.zip", "books.csv", 1, 1), ("b.zip", "users.csv", 0, 0),
     ]
     users = sorted(r.user_id for r in spark.read.parquet(out + "/ratings").collect())
     assert users == [1, 2]
+
+
+def test_ratings_that_arrive_hours_late_are_landed_once(spark, tmp_path):
+    landing, checkpoint, out = (str(tmp_path / n) for n in ("landing", "checkpoint", "table"))
+    rows = [(u, "A", 5, T0, T0 + datetime.timedelta(hours=h)) for u, h in ((1, 9), (2, 3), (1, 9), (3, 0), (2, 3))]
+    rows += [(4, None, None, None, None)] * 2
+    for n, row in enumerate(rows):
+        _land(spark, [row], landing, str(n))
+        jobs.run_to_end(jobs.ingest_ratings(jobs.read_stream(spark, landing, jobs.RATINGS_SCHEMA), out, checkpoint))
+    assert sorted(r.user_id for r in jobs.read_landed(spark, out).collect()) == [1, 2, 3, 4]
+
+
+def test_a_snapshot_without_rows_replaces_the_one_before(spark, tmp_path):
+    catalog = spark.createDataFrame([("A", "Alpha"), ("B", "Alpha")], "isbn string, book_title string")
+    landing, checkpoint, store, curated = (str(tmp_path / n) for n in ("landing", "checkpoint", "store", "curated"))
+    # The second rating makes the reader's title ambiguous, which removes both.
+    for name, isbn, left in (("a", "A", 1), ("b", "B", 0)):
+        _land(spark, [(1, isbn, 5, T0, T0)], landing, name)
+        stream = jobs.read_stream(spark, landing, jobs.RATINGS_SCHEMA)
+        jobs.run_to_end(jobs.curate(stream, catalog, store, curated, checkpoint, 0, 0))
+        assert jobs.read_curated_snapshot(spark, curated).count() == left
