@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import chat, embeddings, exact, language, lm, mixing, packing, quality, simhash, subwords, toxicity
@@ -16,10 +16,17 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def _reviewed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Texts and languages of the documents in `labels`, with their labels."""
-    labels = _table(spark, sf_dir, "labels").select("doc_id", "quality", "toxic")
-    return _table(spark, sf_dir, "documents").select("doc_id", "text", "lang").join(labels, "doc_id")
+def _reviewed(spark: SparkSession, sf_dir: str, label: str, per_class: int, held_out: Column) -> DataFrame:
+    """Texts, languages and labels of at most `per_class` documents with label 0 and with label 1.
+
+    They are chosen from `labels` by a hash of the id.  The chosen ids are few whatever the
+    tables' size, so they are broadcast and no text is shuffled.
+    """
+    labels = _table(spark, sf_dir, "labels").where(~held_out & F.col("doc_id").isNotNull()).select("doc_id", label)
+    order = F.xxhash64("doc_id")
+    chosen = [labels.where(F.col(label) == value).orderBy(order, "doc_id").limit(per_class) for value in (0, 1)]
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text", "lang")
+    return documents.join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
 
 
 def simhash_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -51,7 +58,8 @@ def language_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def fitted_languages(spark: SparkSession, sf_dir: str) -> mixing.DomainModel:
     """The classifier of languages that mixing uses."""
-    return mixing.fit_domains(_reviewed(spark, sf_dir), "text", "lang", list(LANGUAGE_TARGETS))
+    reviewed = _reviewed(spark, sf_dir, "quality", mixing.SAMPLE_PER_DOMAIN * len(LANGUAGE_TARGETS), F.lit(False))
+    return mixing.fit_domains(reviewed, "text", "lang", list(LANGUAGE_TARGETS))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,7 +94,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     held_out = F.coalesce(remainder(F.col("doc_id"), 5) == 0, F.lit(False))
-    net = toxicity.fit_word_net(_reviewed(spark, sf_dir).where(~held_out), "text", "toxic")
+    net = toxicity.fit_word_net(_reviewed(spark, sf_dir, "toxic", toxicity.SAMPLE_PER_CLASS, held_out), "text", "toxic")
     scored = _table(spark, sf_dir, "documents").select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), net).alias("score")
     )
@@ -110,7 +118,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fitted_quality(spark: SparkSession, sf_dir: str) -> quality.LineField:
     """The line field, learned from the labelled documents that are not held out."""
     held_out = F.coalesce(remainder(F.col("doc_id"), 3) == 1, F.lit(False))
-    return quality.fit_line_field(_reviewed(spark, sf_dir).where(~held_out), "text", "quality")
+    return quality.fit_line_field(_reviewed(spark, sf_dir, "quality", quality.SAMPLE_PER_CLASS, held_out), "text", "quality")
 
 
 def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
