@@ -9,13 +9,17 @@ from __future__ import annotations
 
 import functools
 import os
+import string
 import unicodedata
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that an encoder remembers before it starts afresh; about 150 MB.
-MEMORY_WORDS = 500_000
+#: Words that an encoder remembers before it starts afresh; about 80 MB.
+MEMORY_WORDS = 400_000
+#: Marks that the tokenizer parts from the letters before them; the apostrophe has rules of its own.
+MARKS = string.punctuation.replace("'", "")
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -31,7 +35,7 @@ def _byte_letters() -> dict[int, str]:
 
 
 class Encoder(dict):
-    """Maps a word to the bytes of its ids (little-endian, 16 bits each)."""
+    """Maps a word to the bytes of its ids (16 bits each)."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -43,18 +47,22 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        core = word.rstrip(".,!|?;:")
+        self[word] = ids = self.spell(word)
+        return ids
+
+    def spell(self, word: str) -> bytes:
+        """Ids of one word, which is not remembered."""
+        if word.isascii() and word.isalpha():
+            # One run of letters is one piece for the tokenizer, so its model can be asked directly.
+            return array("H", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
+        core = word.rstrip(MARKS)
         if core != word and core.isalpha():
-            ids = self[core] + self[word[len(core) :]]
-        elif word.isalpha() and (word.isascii() or unicodedata.is_normalized("NFC", word)) and not set("İΣ") & set(word):
-            # One run of letters is one piece for the tokenizer, so its model can be asked directly;
-            # not with the two letters that Python lower-cases in another way.
+            return self[core] + self[word[len(core) :]]
+        if word.isalpha() and unicodedata.is_normalized("NFC", word) and "İ" not in word and "Σ" not in word:
+            # As above, but not with the two letters that Python lower-cases in another way.
             piece = word.lower().encode().decode("latin-1").translate(self.letters)
-            ids = np.array([t.id for t in self.model.tokenize(piece)], "<u2").tobytes()
-        else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u2").tobytes()
-        self[word] = ids
-        return ids
+            return array("H", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        return array("H", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as 16-bit numbers; none for null."""

@@ -60,11 +60,18 @@ def test_each_id_is_scored_once_from_the_ids_before_it():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 50, n).astype(np.int32) for n in (40, 1, 17, 200)]
     model = lm.fit_attention(texts, 49408)
-    scores = model.log10(texts)
+    log10 = lambda *texts: model.log10(np.concatenate(texts), np.array([len(t) for t in texts]))
+    scores = log10(*texts)
     assert len(scores) == sum(map(len, texts)) and (scores < 0).all()
     changed = texts[3].copy()
     changed[100:] = 7
-    assert np.allclose(model.log10([texts[3]])[:100], model.log10([changed])[:100])
+    assert np.allclose(log10(texts[3])[:100], log10(changed)[:100], atol=1e-5)
+    assert np.allclose(scores[58:], log10(texts[3]), atol=1e-5)
+    cut, real = lm.windows(texts[3])
+    logits = model.forward(model.row[cut[:, :-1]])[2].astype(float)
+    target = cut[:, lm.SPAN + 1 :].ravel()
+    slow = logits[np.arange(len(target)), model.class_of[target]] - np.log(np.exp(logits).sum(axis=1)) + model.log_share[target]
+    assert np.allclose(slow[real.ravel()] / np.log(10), scores[58:], atol=1e-4)
     # The ids of a class share its whole probability.
     shares = np.bincount(model.class_of, np.exp(model.log_share), lm.CLASSES)
     assert np.allclose(shares[shares > 0], 1)
