@@ -11,7 +11,7 @@ loop:
 
 Both minimise squared error plus an L2 penalty.  ALS needs integer ids;
 they come from an exact MD5 ranking of the distinct ids (see
-``splitting.ranked_positions``), so no label list is ever collected on the
+``splitting.ordered_positions``), so no label list is ever collected on the
 driver, unlike ``StringIndexer``.
 
 Scoring leaves out the terms of an unknown reader or book: both unknown
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.metrics import clip
 from shelfwise.operators.similarity import Variants, baselines, excluded, included
-from shelfwise.operators.splitting import ranked_positions
-from shelfwise.session import cut_lineage
+from shelfwise.operators.splitting import ordered_positions
+from shelfwise.session import cut_lineage, drop_stages
 
 RANK = 100
 ALS_ITERATIONS = 10
@@ -78,7 +78,7 @@ def dense_ids(keys: DataFrame, key_cols: list[str], id_col: str) -> DataFrame:
     """Map each distinct key tuple to an integer 0..n-1 by an exact, partition-independent ranking."""
     distinct = keys.select(*key_cols).distinct()
     order = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols]))
-    ranked = ranked_positions(distinct, order, key_cols)
+    ranked = ordered_positions(distinct, order, *key_cols)
     return ranked.select(*key_cols, (F.col("position") - 1).cast("int").alias(id_col))
 
 
@@ -158,7 +158,9 @@ def fit_variants(
         .join(bi, ["vid", "isbn"])
         .select("vid", "isbn", F.col("bi").alias("bias"), "features")
     )
-    return FactorFit(cut_lineage(users), cut_lineage(items), mus)
+    fitted = FactorFit(cut_lineage(users), cut_lineage(items), mus)
+    drop_stages(uid, iid, bu, bi)
+    return fitted
 
 
 def fit(

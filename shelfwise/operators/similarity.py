@@ -39,7 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.operators.splitting import training_sql
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, drop_stages
 
 MEASURES = ("cosine", "msd", "pearson", "pearson_baseline")
 SHRINKAGE = 100
@@ -224,7 +224,7 @@ def baselines(
         F.array(*[F.when(included(fold, e), F.lit(v)) for v, e in enumerate(excl)]), lambda c: c.isNotNull()
     )
     vrows = triples.select("user_id", "isbn", F.col("rating").cast("double").alias("r"), F.explode(member).alias("vid"))
-    vrows = cut_lineage(vrows)
+    vrows = stored = cut_lineage(vrows)
     mu_rows = vrows.groupBy("vid").agg(F.avg("r").alias("mu")).collect()
     mus = {row["vid"]: row["mu"] for row in mu_rows}
     mu_list = [mus.get(v) for v in range(len(variants))]
@@ -236,14 +236,16 @@ def baselines(
     for _ in range(epochs):
         rows = vrows if bu is None else vrows.join(bu, ["vid", "user_id"], "left")
         resid = F.col("r") - F.col("_mu") - (F.lit(0.0) if bu is None else F.coalesce(F.col("bu"), F.lit(0.0)))
-        bi = rows.groupBy("vid", "isbn").agg((F.sum(resid) / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi"))
+        books = rows.groupBy("vid", "isbn").agg((F.sum(resid) / (F.lit(float(reg_item)) + F.count(F.lit(1)))).alias("bi"))
         # Stored before the readers' half-step, which would otherwise compute it again.
-        bi = cut_lineage(bi)
+        last, bi = bi, cut_lineage(books)
+        drop_stages(last, bu)
         rows = vrows.join(bi, ["vid", "isbn"])
         bu = rows.groupBy("vid", "user_id").agg(
             (F.sum(F.col("r") - F.col("_mu") - F.col("bi")) / (F.lit(float(reg_user)) + F.count(F.lit(1)))).alias("bu")
         )
         bu = cut_lineage(bu)
+    drop_stages(stored)
     return bu, bi, mu_list
 
 

@@ -2,33 +2,24 @@
 
 A row's place in the shuffle is the lower-case hex MD5 of
 ``'seed|salt|user_id|isbn'``, ties broken by the ids.  Positions 1..n are a
-global ranking by that key, computed without a single-partition window:
-
-1. count the rows (one cheap aggregate) and choose a hex-prefix length ``p``
-   so that each of the ``16**p`` prefix buckets holds about
-   ``ROWS_PER_BUCKET`` rows (MD5 is uniform, so buckets are balanced);
-2. count rows per bucket - a table of at most ``16**p`` rows, bounded by
-   ``n / ROWS_PER_BUCKET`` and therefore safe to broadcast;
-3. turn the bucket counts into starting offsets (a running sum over that
-   small table);
-4. number rows inside each bucket with ``row_number`` and add the offset.
+global ranking by that key.  No task ever sorts all rows: they are dealt into
+ranges of the order, numbered within each range, and shifted by the number of
+rows in the ranges before.
 
 The result does not depend on partitioning or input order.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.cleaning import CLEANING_CTES, ITEM_THRESHOLD, USER_THRESHOLD
+from shelfwise.session import cut_lineage
 
 SEED = 42
 TRAIN_FRACTION = 0.8
 FOLDS = 5
-ROWS_PER_BUCKET = 2_000_000
 
 
 def shuffle_key(seed: int, salt: str, user_col: str = "user_id", item_col: str = "isbn"):
@@ -41,63 +32,36 @@ def shuffle_key(seed: int, salt: str, user_col: str = "user_id", item_col: str =
     return F.md5(text)
 
 
-def ranked_positions(df: DataFrame, key, tie_breakers: list[str], n: int | None = None) -> DataFrame:
-    """Add ``position`` (1..n, long): the exact global rank of ``key`` then ``tie_breakers``.
+def ordered_positions(df: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``position`` (1..n, long): the exact rank of each row under ``order``.
 
-    ``key`` must be a lower-case hex string column (an MD5).  ``n`` is the
-    row count if the caller already knows it.
+    ``order`` should tell all rows apart; rows that tie share a range and are numbered at will.
     """
-    keyed = df.withColumn("_key", key)
-    if n is None:
-        n = keyed.count()
-    prefix = max(1, math.ceil(math.log(max(n, 1) / ROWS_PER_BUCKET, 16))) if n > ROWS_PER_BUCKET else 1
-    keyed = keyed.withColumn("_bucket", F.conv(F.substring("_key", 1, prefix), 16, 10).cast("long"))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    # At most 16**prefix rows (about n / ROWS_PER_BUCKET): small by construction.
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("_offset"),
-    )
-    within = Window.partitionBy("_bucket").orderBy("_key", *tie_breakers)
-    return (
-        keyed.join(F.broadcast(offsets), "_bucket")
-        .withColumn("position", (F.row_number().over(within) + F.col("_offset")).cast("long"))
-        .drop("_key", "_bucket", "_offset")
+    within = Window.partitionBy("_range").orderBy(*order)
+    # Stored, so that ranges and offsets stay as they are when a lost task runs again.
+    ranged = cut_lineage(
+        df.repartitionByRange(*order)
+        .withColumn("_range", F.spark_partition_id())
+        .withColumn("_place", F.row_number().over(within))
     )
-
-
-def ordered_positions(df: DataFrame, buckets: list[tuple[Column, bool]], order_cols: list[Column]) -> DataFrame:
-    """Add ``position``: the exact rank under ``order_cols`` without a global sort task.
-
-    ``buckets`` are (column, descending) pairs that coarsen the ordering:
-    every row of an earlier bucket (compared in those directions) comes
-    before every row of a later one.  There must be few distinct buckets;
-    rows are numbered inside each bucket and shifted by the bucket's offset.
-    """
-    names = [f"_b{i}" for i in range(len(buckets))]
-    keyed = df.select("*", *[c.alias(n) for (c, _), n in zip(buckets, names)])
-    bucket_order = [F.col(n).desc() if desc else F.col(n).asc() for (_, desc), n in zip(buckets, names)]
-    counts = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        *names,
-        F.coalesce(
-            F.sum("_n").over(Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_range")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    within = Window.partitionBy(*names).orderBy(*order_cols)
+    # One row per range: no more than there are shuffle partitions.
     return (
-        keyed.join(offsets, names)
-        .withColumn("position", (F.row_number().over(within) + F.col("_offset")).cast("long"))
-        .drop(*names, "_offset")
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn("position", (F.col("_place") + F.col("_offset")).cast("long"))
+        .drop("_range", "_place", "_offset")
     )
 
 
-def shuffle_positions(triples: DataFrame, seed: int = SEED, salt: str = "split", n: int | None = None) -> DataFrame:
+def shuffle_positions(triples: DataFrame, seed: int = SEED, salt: str = "split") -> DataFrame:
     """Each triple with its reproducible shuffle position."""
-    return ranked_positions(triples, shuffle_key(seed, salt), ["user_id", "isbn"], n)
+    keyed = triples.withColumn("_key", shuffle_key(seed, salt))
+    return ordered_positions(keyed, "_key", "user_id", "isbn").drop("_key")
 
 
 def holdout_split(
@@ -106,7 +70,7 @@ def holdout_split(
     """Label each triple 'train' or 'test'; the train part has exactly floor(fraction * n) rows."""
     n = triples.count()
     cut = int(float(train_fraction) * n)
-    ranked = shuffle_positions(triples, seed, "split", n)
+    ranked = shuffle_positions(triples, seed, "split")
     return ranked.withColumn("part", F.when(F.col("position") <= cut, "train").otherwise("test"))
 
 
@@ -117,7 +81,7 @@ def assign_folds(train: DataFrame, seed: int = SEED, folds: int = FOLDS) -> Data
     """
     m = train.count()
     base, extra = divmod(m, folds)
-    ranked = shuffle_positions(train.select("user_id", "isbn", "rating"), seed, "fold", m)
+    ranked = shuffle_positions(train.select("user_id", "isbn", "rating"), seed, "fold")
     idx = F.col("position") - 1
     big = extra * (base + 1)
     fold = (

@@ -71,19 +71,19 @@ def popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _unambiguous(spark, data_dir)
+    rows = cut_lineage(_unambiguous(spark, data_dir))
     return cleaning.keep_active_users(rows, cleaning.active_users(cleaning.user_activity(rows)))
 
 
 def keep_popular_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _unambiguous(spark, data_dir)
+    rows = cut_lineage(_unambiguous(spark, data_dir))
     kept = cleaning.keep_active_users(rows, cleaning.active_users(cleaning.user_activity(rows)))
     return cleaning.keep_popular_items(kept, cleaning.popular_items(cleaning.item_popularity(rows)))
 
 
 def curated_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curated table (thresholds 100 and 50), without writing it."""
-    return cleaning.curate(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir))
+    """The curated table (thresholds 100 and 50); only its titled rows are stored, which it reads three times."""
+    return cleaning.curate(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), stage=cut_lineage)
 
 
 def curated_row_order(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import weakref
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
+#: Folder of each table that `cut_lineage` wrote in this process.
+_STAGES: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,17 +59,41 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_path(spark, "stage")
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _STAGES[stored] = path
+    return stored
+
+
+def drop_stages(*tables: DataFrame | None) -> None:
+    """Delete tables that ``cut_lineage`` returned, once nothing reads them any more.
+
+    Loops call this for the tables of the step before, so that they hold two steps on disk
+    and not all of them.  DataFrames from anywhere else, and None, are left alone.
+    """
+    for table in tables:
+        path = _STAGES.pop(table, None) if table is not None else None
+        if path:
+            fs, folder = _file_system(table.sparkSession, path)
+            fs.delete(folder, True)
+
+
+def _file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path names (local, HDFS, object store), and the path for it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, on whatever file system it names (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def claim_path(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it exists, so that of several jobs only one gets the path."""
+    fs, hadoop_path = _file_system(spark, path)
+    return bool(fs.createNewFile(hadoop_path))
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Cache a DataFrame that several later stages read (memory, spill to disk)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -7,11 +7,8 @@ also how a scheduled incremental job runs.  Restarting a job with the same
 checkpoint folder resumes after the last committed batch: nothing is lost
 and nothing is written twice.
 
-* ``ingest_ratings``: watermarked ``dropDuplicates`` over all five columns
-  into a Parquet file sink (exactly-once through the sink's log).  Rows
-  arrive in ``received_at`` order, so duplicates (identical, hence with the
-  same ``received_at``) meet within the watermark delay and the state stays
-  bounded; the delay must cover any disorder of ``received_at``.
+* ``ingest_ratings``: lands each batch's distinct rows that are not in the
+  table yet.  No watermark is involved, so a row may arrive in any order.
 * ``user_activity``, ``item_popularity``, ``daily_rating_counts``: stateful
   update-mode aggregations.  No watermark drops late rows: a late rating
   still updates its own day.  Each batch writes the keys it changed; the

@@ -4,9 +4,10 @@ import logging
 
 import pytest
 
-from shelfwise.operators import similarity
+from shelfwise import session
+from shelfwise.operators import similarity, splitting
 from shelfwise.plans import queries as q
-from shelfwise.sources import curated, dumps
+from shelfwise.sources import curated, dumps, runs
 
 
 def lines(spark, member, *texts):
@@ -61,3 +62,30 @@ def test_a_constant_side_has_no_correlation(spark):
     rows = [(u, "A", 29 / 3) for u in range(7)] + [(u, "B", float(u + 1)) for u in range(7)]
     triples = spark.createDataFrame(rows, "user_id long, isbn string, rating double")
     assert [r.sim for r in similarity.similarity_table(triples, "pearson").collect()] == [pytest.approx(0, abs=0)]
+
+
+def test_positions_hold_for_keys_with_one_prefix_and_nulls(spark):
+    rows = [(f"0000{n:05d}",) for n in range(5000)] + [(None,)]
+    ranked = splitting.ordered_positions(spark.createDataFrame(rows, "key string").repartition(5), "key")
+    want = sorted((k for (k,) in rows), key=lambda k: k or "")
+    assert [r.key for r in ranked.orderBy("position").collect()] == want
+    assert ranked.agg({"position": "max"}).first()[0] == len(rows)
+
+
+def test_a_version_claimed_by_another_job_is_never_overwritten(spark, tmp_path):
+    root, table = str(tmp_path / "models"), spark.range(3)
+    assert runs.save_model(spark, root, "m", {"t": table}, "run1", {}) == 1
+    # Another job has claimed version 2 and not registered it yet.
+    assert session.claim_path(spark, f"{root}/claims/m-2") and not session.claim_path(spark, f"{root}/claims/m-2")
+    assert runs.save_model(spark, root, "m", {"t": spark.range(5)}, "run2", {}) == 3
+    assert runs.load_model_tables(spark, root, "m", ["t"], 1)["t"].count() == 3
+    assert runs.load_model_tables(spark, root, "m", ["t"])["t"].count() == 5
+
+
+def test_only_stored_stages_are_deleted(spark, tmp_path):
+    path = str(tmp_path / "given")
+    spark.range(3).write.parquet(path)
+    given, stage = spark.read.parquet(path), session.cut_lineage(spark.range(4))
+    folder = stage.inputFiles()[0].rsplit("/", 1)[0]
+    session.drop_stages(given, stage, None)
+    assert given.count() == 3 and not session.path_exists(spark, folder)

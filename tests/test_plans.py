@@ -16,7 +16,7 @@ def test_no_cartesian_products_in_training_queries(spark, sf001):
 
 
 def test_cleaning_pushes_filters_and_prunes_columns(spark, sf001):
-    physical = plan_text(q.curated_ratings(spark, sf001))
+    physical = plan_text(q.drop_ambiguous_titles(spark, sf001))
     ratings_scans = [line for line in physical.split("\n") if "book_ratings.parquet" in line or "ReadSchema" in line]
     assert "GreaterThan(book_rating,0)" in physical
     assert all("rated_at" not in line and "received_at" not in line for line in ratings_scans)

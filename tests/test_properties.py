@@ -21,14 +21,17 @@ def test_positions_are_a_permutation_independent_of_partitioning(spark, sf001):
     assert sorted(a.values()) == list(range(1, len(a) + 1))
 
 
-def test_many_buckets_match_a_single_sort(spark):
+def test_many_ranges_match_a_single_sort(spark):
     rows = spark.range(5000).select(F.col("id").alias("user_id"), F.format_string("b%04d", F.col("id") % 97).alias("isbn"))
-    old = splitting.ROWS_PER_BUCKET
-    splitting.ROWS_PER_BUCKET = 100
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    old = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         got = {(r.user_id, r.isbn): r.position for r in splitting.shuffle_positions(rows, 7, "x").collect()}
     finally:
-        splitting.ROWS_PER_BUCKET = old
+        for name, value in old.items():
+            spark.conf.set(name, value)
     keyed = rows.withColumn("k", splitting.shuffle_key(7, "x")).orderBy("k", "user_id", "isbn").collect()
     expected = {(r.user_id, r.isbn): i + 1 for i, r in enumerate(keyed)}
     assert got == expected
