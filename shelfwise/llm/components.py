@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import cut_lineage
+from shelfwise.session import cut_lineage, drop_stages
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        stars = cut_lineage(small.union(least).distinct())
+        last, stars = stars, cut_lineage(small.union(least).distinct())
+        drop_stages(last)
         before, state = state, _state(stars)
         if state == before:
             break
