@@ -14,11 +14,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import audits, cleaning, evaluation, factors, knn, similarity, sketches
+from shelfwise.operators import audits, cleaning, codes, evaluation, factors, knn, newcomers, ranking, replay, similarity, sketches
 from shelfwise.functions.metrics import error_metrics
 from shelfwise.functions.params import validate_settings
 from shelfwise.operators import recommend, scoring
-from shelfwise.plans import workflow
+from shelfwise.plans import tuning, workflow
 from shelfwise.plans.prepare import prepare
 from shelfwise.session import cut_lineage, fresh_path
 from shelfwise.sources import curated as curated_io
@@ -472,3 +472,38 @@ def compare_models_refit(spark: SparkSession, data_dir: str) -> DataFrame:
         metrics_path=os.path.join(root, "metrics"),
         registry_root=os.path.join(root, "models"),
     )
+
+
+def recommend_to_new_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten books per requesting reader without an explicit rating, by what their country's readers rated."""
+    return newcomers.recommend_to_newcomers(
+        tables.requests(spark, data_dir),
+        tables.ratings(spark, data_dir),
+        tables.catalog(spark, data_dir),
+        tables.profiles(spark, data_dir),
+    )
+
+
+def repair_rating_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ratings with their book codes repaired, then read the table back."""
+    path = fresh_path(spark, "repaired_ratings")
+    codes.repair_codes(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def rank_heldout_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place that the recommender would have given each held-out book among all books new to its reader."""
+    prep = prepare(spark, data_dir)
+    return ranking.heldout_positions(knn.fit(prep.train), prep.test)
+
+
+def tune_neighbourhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validate the neighbourhood model's settings, then refit, test and register the best."""
+    return tuning.tune_neighbourhood_model(
+        spark, prepare(spark, data_dir), os.path.join(fresh_path(spark, "training"), "models")
+    )
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's estimation errors with a model trained on what had arrived before it."""
+    return replay.backtest_by_month(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir))
