@@ -29,7 +29,7 @@ from shelfwise.llm.components import connected_components, join_roots
 from shelfwise.session import cut_lineage
 
 #: Fingerprints of which the top of the trees is fitted.
-TREE_SAMPLE = 4096
+TREE_SAMPLE = 2**16
 #: Fingerprints that a shard holds on average, and those of a leaf inside it.
 SHARD_ROWS = 16_384
 LEAF_ROWS = 256
@@ -82,31 +82,31 @@ def _distance(prints: np.ndarray, point: int, mask: int) -> np.ndarray:
     return np.bitwise_count((prints ^ np.uint64(point)) & np.uint64(mask)).astype(np.int16)
 
 
-def fit_tree(sample: np.ndarray, mask: int, depth: int) -> list[tuple[int, int]]:
+def fit_tree(sample: np.ndarray, mask: int, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Vantage points and radii of a tree's top `depth` levels, in heap order."""
-    tree, parts = [], [sample]
+    points, radii, parts = [], [], [sample]
     for _ in range(depth):
         below = []
         for part in parts:
             point = int(part[len(part) // 2]) if len(part) else 0
             far = _distance(part, point, mask)
             radius = int(np.median(far[far > 0])) if (far > 0).any() else 0
-            tree.append((point, radius))
+            points.append(point)
+            radii.append(radius)
             below += [part[far <= radius], part[far > radius]]
         parts = below
-    return tree
+    return np.array(points, np.uint64), np.array(radii, np.int16)
 
 
-def shards(prints: np.ndarray, tree: list[tuple[int, int]], mask: int, reach: int) -> tuple[np.ndarray, ...]:
+def shards(prints: np.ndarray, tree: tuple[np.ndarray, np.ndarray], mask: int, reach: int) -> tuple[np.ndarray, ...]:
     """Rows (position, leaf, home): where each fingerprint lives, and where it must look for partners.
 
     Of two partners on either side of a boundary the inner one visits the outer
     one's side, so each pair meets in some leaf with at least one at home.
     """
     row, node, home = np.arange(len(prints)), np.zeros(len(prints), np.int64), np.ones(len(prints), bool)
-    for _ in range((len(tree) + 1).bit_length() - 1):
-        points = np.array([p for p, _ in tree], np.uint64)[node]
-        radii = np.array([r for _, r in tree], np.int16)[node]
+    for _ in range((len(tree[0]) + 1).bit_length() - 1):
+        points, radii = tree[0][node], tree[1][node]
         far = np.bitwise_count((prints[row] ^ points) & np.uint64(mask)).astype(np.int16)
         inner, outer = far <= radii, far > radii
         visits_outer = (inner & (far + reach > radii)) | (outer & ~home)
@@ -157,8 +157,11 @@ def near_duplicate_links(prints: DataFrame, max_bits: int = 4, bands: int = 3) -
     """
     spark, name = prints.sparkSession, prints.columns[0]
     rows = prints.count()
-    depth = max(0, int(np.ceil(np.log2(max(1, rows) / SHARD_ROWS))))
-    sample = prints.orderBy(F.xxhash64(name), name).limit(TREE_SAMPLE).toPandas()[name].to_numpy(np.int64).view(np.uint64)
+    # Nodes that no sampled fingerprint reaches would split nothing, so the sample bounds the depth too.
+    depth = min(max(0, int(np.ceil(np.log2(max(1, rows) / SHARD_ROWS)))), int(np.log2(TREE_SAMPLE)))
+    # About twice the sample passes the filter, so that little is sorted however many fingerprints there are.
+    drawn = F.pmod(F.xxhash64(name, F.lit("tree")), F.lit(2**40)) <= int(2**40 * min(1, 2 * TREE_SAMPLE / max(1, rows)))
+    sample = prints.where(drawn).orderBy(F.xxhash64(name), name).limit(TREE_SAMPLE).toPandas()[name].to_numpy(np.int64).view(np.uint64)
     reach = max_bits // bands
     masks = band_masks(bands)
     trees = [fit_tree(sample, mask, depth) for mask in masks]
