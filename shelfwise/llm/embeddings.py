@@ -1,11 +1,16 @@
-"""Near-duplicate vectors by sorted projection passes.
+"""Near-duplicate vectors by whole comparison of small labels and sorted projection passes over large ones.
 
 Each pass gives every vector a key, the concatenated signs of its projections on
 random directions, and sorts the vectors of a label by it.  Close vectors agree
 in most signs, so they tend to be neighbours in some pass.  A bounded window of
 neighbours is compared exactly, and the pairs found in all passes are united
-into groups.  The number of passes follows from the number of vectors, so that
-a pair right at the threshold is still found with probability `RECALL`.
+into groups.  Projections start from the label's centre, which lets a sign halve a
+label whose vectors all point the same way.
+
+How many passes it takes depends on how densely a label's vectors lie, so that is
+measured: sampled vectors get an invented partner right at the threshold, and passes
+go on until each partner has been found.  A label for which comparing all pairs costs no
+more than its passes is compared whole.
 
 All partners of a vector lie in its group, so links are then counted there, in
 blocks of bounded size.  Pairs are never written out: a group of a thousand near
@@ -16,6 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,11 +41,15 @@ COUNT_ROWS = 1024
 #: Signs in a key; more than any order of vectors can use.
 SIGNS = 62
 RECALL = 0.999
+#: Comparisons that take about as long as one pass does for a vector.
+PASS_PAIRS = 2048
+#: Vectors of a label, about, that get an invented partner.
+PROBES = 2000
 SEED = 20_011
 
 
 def passes_for(rows: int, cosine: float) -> int:
-    """Passes after which a pair at the cosine has met in a window with probability `RECALL`.
+    """Passes after which a pair at the cosine has met in a window with probability `RECALL`, if vectors lie evenly.
 
     Two vectors at angle t agree in a sign with probability 1 - t/pi, and share a window
     when they agree in as many leading signs as it takes to leave `WINDOW` vectors.
@@ -66,46 +76,183 @@ def _usable(vector: str) -> F.Column:
     )
 
 
-def _keys(classes: DataFrame, passes: int) -> DataFrame:
+def _centres(classes: DataFrame) -> dict[tuple[str, int], np.ndarray]:
+    """Mean unit vector of each label and number of dimensions."""
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for (label, dims), same in batch.groupby(["label", "dims"]):
+                total = _unit(same["vector"]).sum(axis=0)
+                yield pd.DataFrame({"label": [label], "dims": [dims], "n": [len(same)], "total": [total]})
+
+    def mean(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"label": [key[0]], "dims": [key[1]], "centre": [np.sum(parts["total"].to_list(), axis=0) / parts["n"].sum()]})
+
+    found = (
+        classes.select("label", "dims", "vector")
+        .mapInPandas(sums, "label string, dims int, n long, total array<double>")
+        .groupBy("label", "dims")
+        .applyInPandas(mean, "label string, dims int, centre array<double>")
+    )
+    return {(r["label"], r["dims"]): np.array(r["centre"]) for r in found.collect()}
+
+
+def _signs(offsets: np.ndarray, number: int) -> np.ndarray:
+    """Sort keys in a pass of vectors that start from their label's centre."""
+    directions = np.random.default_rng([SEED, number, offsets.shape[1]]).standard_normal((offsets.shape[1], SIGNS))
+    return (offsets @ directions > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
+
+
+def _keys(classes: DataFrame, centres: dict, passes: range) -> DataFrame:
     """Rows (pass, label, dims, key, class_id): the sort key of each vector in each pass."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for dims, same in batch.groupby(batch["vector"].map(len)):
-                units = _unit(same["vector"])
-                for p in range(passes):
-                    directions = np.random.default_rng([SEED, p, dims]).standard_normal((dims, SIGNS))
-                    signs = (units @ directions > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
+            for (label, dims), same in batch.groupby(["label", "dims"]):
+                offsets = _unit(same["vector"]) - centres[label, dims]
+                for p in passes:
                     yield pd.DataFrame(
-                        {"pass": p, "label": same["label"], "dims": dims, "key": signs, "class_id": same["class_id"]}
+                        {"pass": p, "label": label, "dims": dims, "key": _signs(offsets, p), "class_id": same["class_id"]}
                     )
 
-    return classes.select("class_id", "label", "vector").mapInPandas(
+    return classes.select("class_id", "label", "dims", "vector").mapInPandas(
         keys, "pass int, label string, dims int, key long, class_id long"
     )
 
 
-def _window_links(cosine: float):
-    """Links between each row and the next `WINDOW` rows of its pass and label, thinned to one per row."""
+def _window_links(cosine: float, centres: dict, sizes: dict):
+    """Links between each row and the next `WINDOW` rows of its pass and label, thinned to one per row.
+
+    Rows with `met` tell instead whether the invented partner of vector `a` was found.
+    """
 
     def links(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("place", ignore_index=True)
         ids, roots = block["class_id"].to_numpy(), np.arange(len(block))
-        group = pd.factorize(pd.Series(zip(block["pass"], block["label"], block["dims"])))[0]
-        for g in range(group.max() + 1):
-            at = np.flatnonzero(group == g)
-            units = _unit(block["vector"].iloc[at])
+        probes = []
+        for (number, label, dims), own in block.groupby(["pass", "label", "dims"]):
+            at = own.index.to_numpy()
+            units = _unit(own["vector"])
             for start in range(0, len(at), WINDOW):
                 near = units[start : start + WINDOW] @ units[start : start + 2 * WINDOW].T
                 i, j = np.nonzero(near >= cosine)
                 ahead = (j > i) & (j - i <= WINDOW)
                 roots = join_roots(roots, at[start + i[ahead]], at[start + j[ahead]])
+            home = (own["place"] // BLOCK_ROWS == key[0]).to_numpy()
+            drawn = (ids[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+            some = np.flatnonzero(home & (drawn % np.uint64(max(1, sizes[label, dims] // PROBES)) == 0))
+            if len(some) and dims > 1:
+                partners = _partners(units[some], ids[at[some]], cosine)
+                place = np.searchsorted(own["key"].to_numpy(), _signs(partners - centres[label, dims], number))
+                # A place at either end may lie in another block, so it doesn't count as found.
+                met = [
+                    0 < p < len(at) and (units[max(0, p - WINDOW) : p + WINDOW] @ v).max() >= cosine - 1e-9
+                    for p, v in zip(place.tolist(), partners)
+                ]
+                probes.append(pd.DataFrame({"a": ids[at[some]], "met": met, "label": label, "dims": dims}))
+        below = np.flatnonzero(roots != np.arange(len(roots)))
+        found = pd.DataFrame({"a": ids[below], "b": ids[roots[below]]})
+        return pd.concat([found, *probes]).reindex(columns=["a", "b", "met", "label", "dims"]).astype(
+            {"b": "Int64", "met": "boolean", "dims": "Int32"}
+        )
+
+    return links
+
+
+def _partners(units: np.ndarray, ids: np.ndarray, cosine: float) -> np.ndarray:
+    """For each vector one at the cosine, the same whenever its id comes."""
+    away = np.stack([np.random.default_rng([SEED, i]).standard_normal(units.shape[1]) for i in ids.tolist()])
+    away -= (away * units).sum(axis=1, keepdims=True) * units
+    away /= np.linalg.norm(away, axis=1, keepdims=True)
+    return cosine * units + math.sqrt(1 - cosine**2) * away
+
+
+def _whole_links(cosine: float):
+    """Links among all rows of a label, or between two blocks of it, thinned to one per row."""
+
+    def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.reset_index(drop=True)
+        ids, roots = rows["class_id"].to_numpy(), np.arange(len(rows))
+        for _, own in rows.groupby(["label", "dims", "low", "high"]):
+            at, units = own.index.to_numpy(), _unit(own["vector"])
+            for start in range(0, len(at), WINDOW):
+                i, j = np.nonzero(units[start : start + WINDOW] @ units[start:].T >= cosine)
+                roots = join_roots(roots, at[start + i], at[start + j])
         below = np.flatnonzero(roots != np.arange(len(roots)))
         return pd.DataFrame({"a": ids[below], "b": ids[roots[below]]})
 
     return links
 
 
+def _compare_whole(classes: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) that join all close vectors of each label, from comparing every pair."""
+    sizes = classes.groupBy("label", "dims").agg(F.count("*").alias("size"))
+    dealt = classes.join(sizes, ["label", "dims"]).withColumn("blocks", F.expr(f"(size + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}"))
+    tasks = classes.count() // BLOCK_ROWS + 1
+    return (
+        _meetings(dealt.withColumn("block", F.expr("pmod(xxhash64(class_id), blocks)")))
+        .withColumn(
+            "task",
+            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("label", "dims"), F.lit(tasks))).otherwise(
+                F.xxhash64("label", "dims", "low", "high")
+            ),
+        )
+        .select("task", "label", "dims", "low", "high", "class_id", "vector")
+        .groupBy("task")
+        .applyInPandas(_whole_links(cosine), "a long, b long")
+    )
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Each row once for every block that its own meets; `low` and `high` name the two."""
+    return rows.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)"))).withColumns(
+        {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
+    )
+
+
+def _close_links(classes: DataFrame, cosine: float) -> DataFrame:
+    """Links (a, b) between class ids that join the close vectors of each label."""
+    spark = classes.sparkSession
+    counts = classes.groupBy("label", "dims").count().where(F.col("count") > PASS_PAIRS).collect()
+    sizes = {(r["label"], r["dims"]): r["count"] for r in counts}
+    named = lambda keys: F.broadcast(spark.createDataFrame(list(keys), "label string, dims int"))
+    pays = lambda key, passes: key[1] > 1 and sizes[key] > PASS_PAIRS * passes
+    wide = {k for k in sizes if pays(k, passes_for(sizes[k], cosine))}
+    whole = classes.join(named(wide), ["label", "dims"], "left_anti")
+    found = [_compare_whole(whole, cosine)]
+    centres = _centres(classes.join(named(wide), ["label", "dims"], "left_semi")) if wide else {}
+    done, probes = 0, None
+    while wide:
+        passes = range(done, 2 * done or max(passes_for(sizes[k], cosine) for k in wide))
+        done = passes.stop
+        own = classes.join(named(wide), ["label", "dims"], "left_semi")
+        placed = running_total(
+            _keys(own, centres, passes).withColumn("one", F.lit(1).cast("long")),
+            ["pass", "label", "dims", "key", "class_id"],
+            "one",
+            "place",
+        )
+        block, within = F.expr(f"place div {BLOCK_ROWS}"), F.col("place") % BLOCK_ROWS
+        # The first rows of a block are seen by the block before it as well.
+        blocks = placed.withColumn(
+            "block", F.explode(F.when((within < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block)))
+        )
+        links = cut_lineage(
+            blocks.join(classes.select("class_id", "vector"), "class_id")
+            .groupBy("block")
+            .applyInPandas(_window_links(cosine, centres, sizes), "a long, b long, met boolean, label string, dims int")
+        )
+        found.append(links.where("met IS NULL").select("a", "b"))
+        met = links.where("met IS NOT NULL").select("label", "dims", "a", "met")
+        probes = met if probes is None else probes.union(met)
+        missed = probes.groupBy("label", "dims", "a").agg(F.max("met").alias("met")).where("NOT met")
+        unsure = {(r["label"], r["dims"]) for r in missed.select("label", "dims").distinct().collect()} & wide
+        wide = {k for k in unsure if pays(k, 2 * done)}
+        if unsure - wide:
+            found.append(_compare_whole(classes.join(named(unsure - wide), ["label", "dims"], "left_semi"), cosine))
+    return reduce(DataFrame.union, found)
+
+
 def _count_links(cosine: float):
     """Links of each member of a group with the members of one block of the group."""
 
@@ -140,25 +287,9 @@ def embedding_groups(vectors: DataFrame, vec_id: str, vector: str, label: str, c
         rows.where(usable)
         .groupBy("label", "vector")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-        .withColumn("class_id", F.monotonically_increasing_id())
-    )
-    largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    placed = running_total(
-        _keys(classes, passes_for(largest, cosine)).withColumn("one", F.lit(1).cast("long")),
-        ["pass", "label", "dims", "key", "class_id"],
-        "one",
-        "place",
-    )
-    block, within = F.expr(f"place div {BLOCK_ROWS}"), F.col("place") % BLOCK_ROWS
-    # The first rows of a block are seen by the block before it as well.
-    blocks = placed.withColumn(
-        "block", F.explode(F.when((within < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block)))
-    )
-    links = (
-        blocks.join(classes.select("class_id", "vector"), "class_id")
-        .groupBy("block")
-        .applyInPandas(_window_links(cosine), "a long, b long")
+        .withColumns({"class_id": F.monotonically_increasing_id(), "dims": F.size("vector")})
     )
+    links = _close_links(classes, cosine)
     rooted = cut_lineage(
         classes.join(connected_components(links).withColumnRenamed("node", "class_id"), "class_id", "left").withColumn(
             "root", F.coalesce("root", "class_id")
@@ -167,10 +298,8 @@ def embedding_groups(vectors: DataFrame, vec_id: str, vector: str, label: str, c
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"), F.count("*").alias("size"))
     members = rooted.join(groups.where("size > 1"), "root").withColumn("blocks", F.expr(f"(size + {COUNT_ROWS - 1}) div {COUNT_ROWS}"))
     members = members.withColumn("block", F.expr("pmod(xxhash64(class_id), blocks)"))
-    met = (
-        members.withColumn("other", F.explode(F.expr("sequence(0L, blocks - 1)")))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .withColumn("task", F.when(F.col("blocks") == 1, F.expr("root div 256")).otherwise(F.xxhash64("root", "low", "high")))
+    met = _meetings(members).withColumn(
+        "task", F.when(F.col("blocks") == 1, F.expr("root div 256")).otherwise(F.xxhash64("root", "low", "high"))
     )
     counted = (
         met.select("task", "root", "low", "high", "block", "class_id", "vector", "copies")

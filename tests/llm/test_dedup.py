@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.llm import embeddings, exact, simhash
@@ -93,6 +94,22 @@ def test_exact_duplicates_also_when_hashes_collide(spark):
     assert exact.exact_duplicates(table.limit(0), "doc_id", "text").count() == 0
 
 
+@pytest.mark.parametrize("pass_pairs", [2048, 40])
+def test_pairs_are_found_where_a_label_lies_close_together(spark, monkeypatch, pass_pairs):
+    monkeypatch.setattr(embeddings, "WINDOW", 8)
+    monkeypatch.setattr(embeddings, "PASS_PAIRS", pass_pairs, raising=False)
+    rng = np.random.default_rng(8)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    # Vectors with a mutual cosine of about 0.9, and for each of them one partner at 0.982.
+    own = unit(3 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((3000, 64))))
+    away = rng.standard_normal(own.shape)
+    away = unit(away - (away * own).sum(axis=1, keepdims=True) * own)
+    both = np.concatenate([own, 0.982 * own + np.sqrt(1 - 0.982**2) * away])
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(both.tolist())], "vec_id long, vector array<double>, label int")
+    found = {r["vec_id"]: r["component_id"] for r in embeddings.embedding_groups(table, "vec_id", "vector", "label").collect()}
+    assert np.mean([found[i] == found[i + 3000] for i in range(3000)]) >= 0.998
+
+
 def test_embedding_groups_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embeddings, "WINDOW", 16)
     monkeypatch.setattr(embeddings, "BLOCK_ROWS", 64)
