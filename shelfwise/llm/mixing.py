@@ -4,15 +4,16 @@ A document seldom belongs to one domain alone.  A classifier fitted on a labelle
 table gives each document a probability for every domain, so a document of 1,000
 tokens can count as 700 of one domain and 300 of another.  Each document then gets a
 rate, how often it should appear, such that the expected tokens of each domain match
-the targets in the least-squares sense, while rates stay as near to 1 as they can.
+the targets, while rates stay as near to 1 as they can.
 
-The fit is a projected gradient: an iteration is one distributed sum per domain, and
-only these few sums reach the driver.  A document's rate is a function of its own row
-and of the sums so far, so no table of rates is ever written between iterations.
+With one multiplier per domain, a document's rate is 1 plus the sum of its probabilities
+times the multipliers, within bounds.  Newton steps find the multipliers: a step is one
+distributed aggregation, and only its few sums reach the driver.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,8 +29,10 @@ from shelfwise.session import cut_lineage
 SAMPLE_PER_DOMAIN = 500
 WORD_ROWS = 2**16
 OWN_SHARE = 0.95
-#: Pull of each rate towards 1, step length, most iterations, and the change of shares at which they end.
-PULL, STEP, ITERATIONS, STILL = 0.02, 1.5, 60, 1e-4
+#: How much a missed share may stay missed to spare the rates, fading, and the miss that is small enough.
+PULLS, MISS = [10.0**-n for n in range(2, 9)], 1e-4
+#: Most Newton steps for one pull; they end by themselves long before.
+STEPS = 50
 
 
 @dataclass
@@ -85,18 +88,79 @@ def fit_domains(labelled: DataFrame, text: str, domain: str, domains: list[str])
     return model
 
 
-def _rate(posteriors: Column, steps: list[list[float]], lowest: float, highest: float) -> Column:
-    """A document's rate after the steps: each moves it against its domains' surplus and back towards 1, within bounds."""
-    if not steps:
-        return F.lit(1.0)
+def _rate(posteriors: Column, multipliers: np.ndarray, lowest: float, highest: float) -> Column:
+    """1 plus the domains' multipliers weighted by the document's probabilities, within bounds."""
+    moved = sum((posteriors[n] * F.lit(float(m)) for n, m in enumerate(multipliers)), F.lit(1.0))
+    return F.greatest(F.lit(float(lowest)), F.least(F.lit(float(highest)), moved))
 
-    def move(rate: Column, surplus: Column) -> Column:
-        own = F.aggregate(F.zip_with(posteriors, surplus, lambda p, s: p * s), F.lit(0.0), lambda a, x: a + x)
-        moved = rate - STEP * (own + PULL * (rate - 1))
-        return F.greatest(F.lit(lowest), F.least(F.lit(highest), moved))
 
-    every = F.array(*(F.array(*map(F.lit, s)) for s in steps))
-    return F.aggregate(every, F.lit(1.0), move)
+def _multipliers(classed: DataFrame, weights: np.ndarray, lowest: float, highest: float) -> tuple[np.ndarray, np.ndarray]:
+    """The domains' multipliers for which the rated tokens have the shares `weights`, and the shares they give.
+
+    They minimise the squared distance of the rates from 1 plus the squared miss over a pull.
+    The pull fades until the miss is below `MISS`.  Where the bounds or the documents don't
+    allow that, the mildest rates that come about as near as any are taken.
+    """
+    domains = range(len(weights))
+    total = classed.agg(F.sum("mix.tokens")).first()[0]
+    if not total:
+        return np.zeros(len(weights)), weights
+    surplus = np.eye(len(weights)) - np.outer(weights, np.ones(len(weights)))
+    own = F.col("mix.posteriors")
+
+    def sums(dual: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Value of the dual problem without its pull, rated tokens by domain, and the curvature."""
+        moved = _rate(own, dual @ surplus, -np.inf, np.inf)
+        rate = _rate(own, dual @ surplus, lowest, highest)
+        share = F.col("mix.tokens") / F.lit(float(total))
+        free = F.when(rate == moved, share).otherwise(0.0)
+        row = classed.agg(
+            F.sum(share * (rate * (moved - 1) - (rate - 1) * (rate - 1) / 2)),
+            *(F.sum(share * rate * own[n]) for n in domains),
+            *(F.sum(free * own[n] * own[m]) for n in domains for m in domains),
+        ).first()
+        found = np.array(row, float)
+        return found[0], found[1 : 1 + len(weights)], surplus @ found[1 + len(weights) :].reshape(surplus.shape) @ surplus.T
+
+    dual = np.zeros(len(weights))
+    value, tokens, curve = sums(dual)
+    tried = []
+    for pull in PULLS:
+        for _ in range(STEPS):
+            slope = surplus @ tokens + pull * dual
+            if np.abs(slope).max() <= 0.1 * MISS * tokens.sum():
+                break
+            step = -np.linalg.solve(curve + pull * np.eye(len(weights)), slope)
+            before = value + pull * dual @ dual / 2
+            while True:
+                value, tokens, curve = sums(dual + step)
+                after = value + pull * (dual + step) @ (dual + step) / 2
+                if after <= before + 1e-4 * slope @ step + 1e-12 or np.abs(step).max() < 1e-9:
+                    break
+                step = step / 2
+            dual = dual + step
+        if not tokens.sum():
+            break
+        tried.append((tokens / tokens.sum(), dual))
+        if np.abs(tried[-1][0] - weights).max() <= MISS:
+            return dual @ surplus, tried[-1][0]
+    missed = [((shares - weights) ** 2).sum() for shares, _ in tried]
+    shares, dual = next(t for t, miss in zip(tried, missed) if miss <= 1.1 * min(missed))
+    return dual @ surplus, shares
+
+
+def _reachable(classed: DataFrame, weights: np.ndarray, lowest: float, highest: float) -> np.ndarray:
+    """The multipliers for `weights`, or with a warning those for the nearest shares that the documents can have.
+
+    Aiming at shares out of reach would drop nearly every document.  The nearest ones are found by repeating only.
+    """
+    found, shares = _multipliers(classed, weights, lowest, highest)
+    if np.abs(shares - weights).max() > 10 * MISS:
+        if lowest < 1:
+            nearest = _multipliers(classed, weights, 1.0, np.inf)[1]
+            found, shares = _multipliers(classed, nearest, lowest, highest)
+        warnings.warn(f"Target shares {weights.round(3)} are out of reach; mixing gives {shares.round(3)}.", stacklevel=3)
+    return found
 
 
 def mixing_rates(
@@ -122,20 +186,7 @@ def mixing_rates(
     classed = cut_lineage(documents.withColumn("mix", given(F.col(text))))
     weights = np.array([targets[d] for d in model.domains], float)
     weights /= weights.sum()
-    steps: list[list[float]] = []
-    last = None
-    for _ in range(ITERATIONS):
-        weighed = F.col("mix.tokens") * _rate(F.col("mix.posteriors"), steps, lowest, highest)
-        got = classed.agg(*(F.sum(F.col("mix.posteriors")[n] * weighed) for n in range(len(weights)))).first()
-        tokens = np.array([x or 0.0 for x in got])
-        if not tokens.sum():
-            break
-        shares = tokens / tokens.sum()
-        if last is not None and np.abs(shares - last).max() < STILL:
-            break
-        steps.append((shares - weights).tolist())
-        last = shares
-    rate = _rate(F.col("mix.posteriors"), steps, lowest, highest)
+    rate = _rate(F.col("mix.posteriors"), _reachable(classed, weights, lowest, highest), lowest, highest)
     chance = F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit("mix")), F.lit(1_000_000)) / 1_000_000
     return classed.withColumn("mix", F.col("mix").withField("rate", rate)).withColumn(
         "mix", F.col("mix").withField("copies", F.floor(F.col("mix.rate") + chance).cast("long"))

@@ -56,6 +56,26 @@ def test_mixing_reaches_the_targets(spark):
     assert mixing.mix(table.limit(0), "text", model, {"en": 1, "de": 1}).count() == 0
 
 
+@pytest.fixture(scope="module")
+def skewed(spark):
+    """Documents of which nine in ten are of one language, and the classifier for them."""
+    rows = [(i, " ".join(f"{d}{i * k % 97}" for k in range(1, 21)), d) for d, n in (("en", 900), ("de", 50), ("fr", 40), ("es", 10)) for i in range(n)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return table, mixing.fit_domains(table, "text", "lang", list(queries.LANGUAGE_TARGETS))
+
+
+def rated_shares(rows):
+    tokens = np.array([r["rate"] * r["tokens"] * np.array(r["posteriors"]) for r in rows]).sum(axis=0)
+    return tokens / tokens.sum()
+
+
+def test_mixing_settles_on_skewed_documents(skewed):
+    table, model = skewed
+    rated = mixing.mixing_rates(table, "text", model, queries.LANGUAGE_TARGETS).select("mix.*").collect()
+    assert np.allclose(rated_shares(rated), list(queries.LANGUAGE_TARGETS.values()), atol=0.002)
+    assert all(0 <= r["rate"] <= 4 for r in rated)
+
+
 def test_each_id_is_scored_once_from_the_ids_before_it():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 50, n).astype(np.int32) for n in (40, 1, 17, 200)]
