@@ -169,8 +169,9 @@ def mixing_rates(
     """All rows and columns of `documents` plus `mix`, a struct (posteriors, tokens, rate, copies).
 
     `targets` gives each domain's weight; weights are scaled to a sum of 1.  `tokens` counts
-    words.  `copies` is the rate rounded up or down, by a hash of the text, so that its
-    expectation is the rate; equal texts get equal copies.  A null or empty text has no
+    words.  `copies` is the rate rounded up or down, by a hash of the text and the row's place in
+    `documents`, so that its expectation is the rate; rows with equal texts round one by one, and
+    so keep the rate together.  A null or empty text has no
     tokens, equal probabilities and the rate that those give.  `lowest=1` repeats scarce
     domains and drops nothing.  An existing column named `mix` is replaced.
     """
@@ -183,13 +184,14 @@ def mixing_rates(
             )
 
     given = F.pandas_udf(classify, "posteriors array<double>, tokens long").asNondeterministic()
-    classed = cut_lineage(documents.withColumn("mix", given(F.col(text))))
+    placed = F.col("mix").withField("place", F.monotonically_increasing_id())
+    classed = cut_lineage(documents.withColumn("mix", given(F.col(text))).withColumn("mix", placed))
     weights = np.array([targets[d] for d in model.domains], float)
     weights /= weights.sum()
     rate = _rate(F.col("mix.posteriors"), _reachable(classed, weights, lowest, highest), lowest, highest)
-    chance = F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit("")), F.lit("mix")), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64(F.coalesce(F.col(text), F.lit("")), "mix.place"), F.lit(1_000_000)) / 1_000_000
     return classed.withColumn("mix", F.col("mix").withField("rate", rate)).withColumn(
-        "mix", F.col("mix").withField("copies", F.floor(F.col("mix.rate") + chance).cast("long"))
+        "mix", F.col("mix").withField("copies", F.floor(F.col("mix.rate") + chance).cast("long")).dropFields("place")
     )
 
 

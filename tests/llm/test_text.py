@@ -76,6 +76,14 @@ def test_mixing_settles_on_skewed_documents(skewed):
     assert all(0 <= r["rate"] <= 4 for r in rated)
 
 
+def test_equal_texts_keep_their_rate_together(spark, skewed):
+    table = skewed[0].union(spark.createDataFrame([(i, "en1 en2 en3 en4", "en") for i in range(600)], skewed[0].schema))
+    rated = mixing.mixing_rates(table, "text", skewed[1], {"en": 0.8, "de": 0.08, "fr": 0.07, "es": 0.05})
+    common = rated.where("text = 'en1 en2 en3 en4'").select("mix.*").toPandas()
+    assert 0.1 < common["rate"].iloc[0] % 1 < 0.9
+    assert abs(common["copies"].mean() - common["rate"].mean()) < 0.08
+
+
 def test_each_id_is_scored_once_from_the_ids_before_it():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 50, n).astype(np.int32) for n in (40, 1, 17, 200)]
