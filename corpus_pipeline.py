@@ -7,6 +7,8 @@ last return the columns of `documents`.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat documents of scarce languages until the languages reach their target shares; nothing is dropped."""
-    return mixing.mix(docs, "text", queries.fitted_languages(spark, sf_dir), queries.LANGUAGE_TARGETS, lowest=1.0)
+    """Repeat documents of scarce languages, as often as it takes for the target shares; nothing is dropped."""
+    model = queries.fitted_languages(spark, sf_dir)
+    return mixing.mix(docs, "text", model, queries.LANGUAGE_TARGETS, lowest=1.0, highest=math.inf)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,8 +2,11 @@
 
 import os
 
+import numpy as np
 import pytest
 
+from shelfwise.llm import mixing, queries
+
 pipeline = pytest.importorskip("corpus_pipeline")
 
 
@@ -19,3 +22,14 @@ def test_copies_leave_one_row_and_nothing_else_is_lost(spark, data_root):
     assert exact.columns == near.columns == docs.columns
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_scarce_languages_are_repeated_up_to_their_targets(spark, monkeypatch):
+    rows = [(i, " ".join(f"{d}{i * k % 97}" for k in range(1, 21)), d) for d, n in (("en", 900), ("de", 50), ("fr", 40), ("es", 10)) for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = mixing.fit_domains(docs, "text", "lang", list(queries.LANGUAGE_TARGETS))
+    monkeypatch.setattr(queries, "fitted_languages", lambda *_: model)
+    mixed = pipeline.mix_languages(spark, docs, "").collect()
+    assert {(r["lang"], r["doc_id"]) for r in mixed} == {(d, i) for i, _, d in rows}
+    own, size = model.posteriors([r["text"] for r in mixed])
+    assert np.allclose(size @ own / size.sum(), list(queries.LANGUAGE_TARGETS.values()), atol=0.02)
