@@ -72,21 +72,23 @@ def _places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_filters(labelled: DataFrame, text: str, language: str) -> LanguageFilters:
-    """Filters from at most `SAMPLE_PER_LANGUAGE` texts of each language, chosen by a hash of the text."""
+    """Filters from at most `SAMPLE_PER_LANGUAGE` different texts of each language, chosen by a hash of the text."""
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language")
     )
-    counts = rows.groupBy("language").count().orderBy(F.desc("count"), "language").limit(MOST_LANGUAGES + 1).collect()
+    texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
+    counts = rows.groupBy("language").agg(texts).orderBy(F.desc("texts"), "language").limit(MOST_LANGUAGES + 1).collect()
     if len(counts) > MOST_LANGUAGES:
         raise ValueError(f"more than {MOST_LANGUAGES} languages")
     names = sorted(r["language"] for r in counts)
     used = []
-    for name, count in sorted((r["language"], r["count"]) for r in counts):
+    for name, count in sorted((r["language"], r["texts"]) for r in counts):
         own = rows.where(F.col("language") == name)
-        # A share of the rows first, with room to spare, so that only those are sorted.
-        share = min(1.0, 4 * SAMPLE_PER_LANGUAGE / count)
+        # A share of the texts first, with room to spare, so that only those are compared and sorted.
+        share = min(1.0, 4 * SAMPLE_PER_LANGUAGE / max(1, count))
         order = F.xxhash64("text")
-        some = own.where(F.pmod(order, F.lit(10_000)) < int(10_000 * share) + 1).orderBy(order).limit(SAMPLE_PER_LANGUAGE)
+        drawn = own.where(F.pmod(order, F.lit(10_000)) < int(10_000 * share) + 1).select("text").distinct()
+        some = drawn.orderBy(order, "text").limit(SAMPLE_PER_LANGUAGE)
         grams, times = np.unique(
             np.concatenate([_grams(part) for part in slices([r["text"] for r in some.collect()])]), return_counts=True
         )

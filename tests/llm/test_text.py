@@ -143,6 +143,17 @@ def test_classifiers_take_odd_texts(spark, odd_documents):
     assert {r["doc_id"] for r in named if r["language"] == "und"} == {0, 1, 2, 6}
 
 
+def test_copies_leave_room_for_other_texts_of_their_language(spark):
+    rng = np.random.default_rng(4)
+    words = lambda letters: " ".join("".join(rng.choice(list(letters), 6)) for _ in range(20))
+    rows = [(words("abcdefghijklm"), "fr") for _ in range(40)] + [(words("nopqrstuvwxyz"), "de") for _ in range(40)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    first = table.where("lang = 'fr'").orderBy(F.xxhash64("text")).first()["text"]
+    copied = table.union(spark.createDataFrame([(first, "fr")] * 700, table.schema))
+    found, _ = language.fit_language_filters(copied, "text", "lang").predict([t for t, _ in rows])
+    assert found == [name for _, name in rows]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
