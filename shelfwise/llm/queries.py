@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm import chat, embeddings, exact, language, lm, mixing, packing, quality, simhash, subwords, toxicity
+from shelfwise.llm import chat, embeddings, exact, language, lm, manifest, mixing, packing, periods, pieces, quality, simhash, subwords, toxicity
 from shelfwise.llm.textbytes import remainder
 
 #: Shares of all words that the languages should have after mixing.
@@ -128,3 +128,50 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     filters = language.fit_language_filters(documents.where(~held_out), "text", "lang")
     found = documents.select("doc_id", held_out.alias("held_out"), language.language_of(F.col("text"), filters).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def piece_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to, to tell whether two copies of a corpus were encoded alike."""
+    encoded = pieces.encode_and_decode(_table(spark, sf_dir, "documents"), "doc_id", "text", pieces.model_path())
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def verified_copies(documents: DataFrame) -> DataFrame:
+    """The manifest of `documents`, and whether the text that a copy has for each (`text_in_copy`) belongs to it.
+
+    proof_sha256 is a digest of the row's proof; folded_root is what the copy's row and that proof lead to.
+    """
+    row, others = ["doc_id", "source", "lang", "n_chars"], ["text", "text_in_copy"]
+    leaves = documents.select("doc_id", "source", *(manifest.leaf_digest(*map(F.col, [*row, t])).alias(n) for t, n in zip(others, ("leaf", "copy"))))
+    proved = manifest.prove_rows(leaves, "source", ["doc_id"], "leaf")
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "proof.subroot",
+        "proof.root",
+        F.sha2(manifest.siblings(F.col("proof.path")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("copy"), F.col("proof.path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The longest run of repeated words in each document, and digests of all its runs and of the text without them."""
+    found = periods.repeated_runs(documents, "doc_id", "text")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("col1"), (-r["start"]).alias("col2"), (-r["period"]).alias("col3"))))
+    size, start, period = longest["col1"], -longest["col2"], -longest["col3"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        size.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * size / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
