@@ -9,7 +9,6 @@ with the largest share of n-grams wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,37 +28,40 @@ SLOTS = 2**20
 #: and at least this share as often as the language that uses it most.
 ONCE_IN = 200_000
 SHARE = 0.1
-MOST_LANGUAGES = 64
-
-_LETTER = re.compile(r"[^\W\d_]")
+#: Languages whose bits share a slot; further ones have slots of their own.
+SLOT_LANGUAGES = 64
 
 
 @dataclass
 class LanguageFilters:
-    """Names of the languages, the filters' slots (a bit per language), and each filter's false-positive rate."""
+    """Names of the languages, the filters' slots (a bit for each of `SLOT_LANGUAGES` languages), and each filter's false-positive rate."""
 
     languages: list[str]
-    slots: np.ndarray
+    slots: list[np.ndarray]
     chance: np.ndarray
 
     def hits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Hits of each language in each text, corrected for chance, and the number of n-grams looked up."""
         data, starts = joined(t.lower() for t in texts)
         first, second = _places(data[: starts[-1] + 8])
-        masks = self.slots[first] & self.slots[second]
         size = np.diff(starts)
-        found = np.stack(
-            [sums((masks >> masks.dtype.type(n)) & masks.dtype.type(1), starts) for n in range(len(self.languages))], axis=1
-        )
+        found = np.zeros((len(texts), len(self.languages)))
+        for n in range(len(self.languages)):
+            group, bit = divmod(n, SLOT_LANGUAGES)
+            if not bit:
+                masks = self.slots[group][first] & self.slots[group][second]
+            found[:, n] = sums((masks >> masks.dtype.type(bit)) & masks.dtype.type(1), starts)
         return np.maximum(0, found - size[:, None] * self.chance) / (1 - self.chance), size
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
-        """Language and its share of all hits for each text; `und` and 0 for a text without letters."""
+        """Language and its share of all hits for each text; `und` and 0 for a text without letters or if no language is known."""
+        if not self.languages:
+            return ["und"] * len(texts), np.zeros(len(texts))
         hits, _ = self.hits(texts)
         total = hits.sum(axis=1)
         best = hits.argmax(axis=1)
         score = np.divide(hits.max(axis=1), total, out=np.full(len(texts), 1 / max(1, len(self.languages))), where=total > 0)
-        lettered = np.array([bool(_LETTER.search(t)) for t in texts], bool)
+        lettered = np.array([any(map(str.isalpha, t)) for t in texts], bool)
         return [self.languages[b] if ok else "und" for b, ok in zip(best, lettered)], np.where(lettered, score, 0.0)
 
 
@@ -72,14 +74,15 @@ def _places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_filters(labelled: DataFrame, text: str, language: str) -> LanguageFilters:
-    """Filters from at most `SAMPLE_PER_LANGUAGE` different texts of each language, chosen by a hash of the text."""
+    """Filters from at most `SAMPLE_PER_LANGUAGE` different texts of each language, chosen by a hash of the text.
+
+    Without any text that names a language there are no filters, and every text is `und`.
+    """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
         F.col(text).alias("text"), F.col(language).alias("language")
     )
     texts = F.approx_count_distinct(F.xxhash64("text")).alias("texts")
-    counts = rows.groupBy("language").agg(texts).orderBy(F.desc("texts"), "language").limit(MOST_LANGUAGES + 1).collect()
-    if len(counts) > MOST_LANGUAGES:
-        raise ValueError(f"more than {MOST_LANGUAGES} languages")
+    counts = rows.groupBy("language").agg(texts).collect()
     names = sorted(r["language"] for r in counts)
     used = []
     for name, count in sorted((r["language"], r["texts"]) for r in counts):
@@ -98,13 +101,16 @@ def fit_language_filters(labelled: DataFrame, text: str, language: str) -> Langu
     for n, (grams, rate) in enumerate(used):
         rates[n, np.searchsorted(every, grams)] = rate
     belongs = (rates >= 1 / ONCE_IN) & (rates >= SHARE * rates.max(axis=0, initial=0))
-    kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(k).bits >= len(names))
-    slots = np.zeros(SLOTS, kind)
+    slots = []
     for n in range(len(names)):
+        group, bit = divmod(n, SLOT_LANGUAGES)
+        if not bit:
+            more = min(SLOT_LANGUAGES, len(names) - n)
+            slots.append(np.zeros(SLOTS, next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(k).bits >= more)))
         own = every[belongs[n]]
         for places in _places(np.concatenate([own.view(np.uint8).reshape(-1, 4), np.zeros((len(own), 4), np.uint8)], axis=1).ravel()):
-            slots[places[::8]] |= kind(1 << n)
-    fill = np.array([((slots >> kind(n)) & kind(1)).mean() for n in range(len(names))])
+            slots[group][places[::8]] |= slots[group].dtype.type(1 << bit)
+    fill = np.array([(slots[n // SLOT_LANGUAGES] >> slots[n // SLOT_LANGUAGES].dtype.type(n % SLOT_LANGUAGES) & 1).mean() for n in range(len(names))])
     return LanguageFilters(names, slots, fill**2)
 
 
@@ -114,7 +120,7 @@ def _grams(texts: list[str]) -> np.ndarray:
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:
-    """Struct (language, score) for each text: the best language and its share of all hits, or `und` and 0 without letters."""
+    """Struct (language, score) for each text: the best language and its share of all hits, or `und` and 0 without letters or languages."""
 
     def of(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:

@@ -196,7 +196,8 @@ def mixing_rates(
 
 
 def mix(documents: DataFrame, text: str, model: DomainModel, targets: dict[str, float], lowest: float = 0.0, highest: float = 4.0) -> DataFrame:
-    """The documents themselves, each as often as its copies say."""
-    rated = mixing_rates(documents, text, model, targets, lowest, highest)
+    """The documents themselves, each as often as its copies say; all columns keep their values, one named `mix` too."""
+    names = [f"c{n}" for n in range(len(documents.columns))]
+    rated = mixing_rates(documents.toDF(*names), names[documents.columns.index(text)], model, targets, lowest, highest)
     repeated = rated.where("mix.copies > 0").withColumn("mix", F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix.copies"))))
-    return repeated.select(*(F.col(f"`{c}`") for c in documents.columns))
+    return repeated.select(*names).toDF(*documents.columns)

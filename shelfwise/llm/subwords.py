@@ -56,7 +56,8 @@ class Encoder(dict):
             # One run of letters is one piece for the tokenizer, so its model can be asked directly.
             return array("H", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
         core = word.rstrip(MARKS)
-        if core != word and core.isalpha():
+        # Lower-casing İ leaves a combining dot, which the tokenizer takes together with a mark after it.
+        if core != word and core.isalpha() and "İ" not in core:
             return self[core] + self[word[len(core) :]]
         if word.isalpha() and unicodedata.is_normalized("NFC", word) and "İ" not in word and "Σ" not in word:
             # As above, but not with the two letters that Python lower-cases in another way.

@@ -20,6 +20,10 @@ def test_copies_leave_one_row_and_nothing_else_is_lost(spark, data_root):
     near = pipeline.drop_near_copies(spark, docs, folder)
     assert sorted(str(r["doc_id"]) for r in near.collect()) == ["1", "2", "3", "None"]
     assert exact.columns == near.columns == docs.columns
+    clashing = spark.createDataFrame([(*r, 7, "a", 0.5) for r in rows], schema + ", id int, place string, row double")
+    for _, stage in pipeline.STAGES[:4]:
+        kept = stage(spark, clashing, folder)
+        assert kept.columns == clashing.columns and set(kept.collect()) <= set(clashing.collect())
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
 

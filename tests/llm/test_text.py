@@ -4,6 +4,8 @@ import os
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfwise.llm import chat, language, lm, mixing, packing, quality, queries, subwords, toxicity
@@ -36,6 +38,14 @@ def test_packed_pieces_hold_every_id_once(odd_documents):
     assert packing.pack(odd_documents.limit(0), "doc_id", "text", path).count() == 0
 
 
+@settings(max_examples=400, deadline=None)
+@given(st.text(st.sampled_from("aİıéßΣσ.,!?-'’_ 1½\u0307日e\u0301") | st.characters(exclude_categories=["Cs"]), max_size=12))
+def test_random_texts_have_the_ids_of_the_tokenizer(text):
+    words = subwords.encoder(subwords.tokenizer_path())
+    for some in (text, text + "İ.", "DENİZİ!" + text):
+        assert np.frombuffer(words.encode(some), "<u2").tolist() == words.tokenizer.encode(some, add_special_tokens=False).ids
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     keys = packing.hilbert_key(grid, 3)
@@ -52,6 +62,7 @@ def test_mixing_reaches_the_targets(spark):
     assert abs(tokens[0] / tokens.sum() - 0.5) < 0.03
     mixed = mixing.mix(table, "text", model, {"en": 1, "de": 1}, lowest=1.0)
     assert mixed.columns == table.columns
+    assert set(mixed.collect()) == set(table.collect())
     assert {r["doc_id"] for r in mixed.collect()} == {r["doc_id"] for r in table.collect()}
     assert mixing.mix(table.limit(0), "text", model, {"en": 1, "de": 1}).count() == 0
 
@@ -143,6 +154,20 @@ def test_classifiers_take_odd_texts(spark, odd_documents):
     assert {r["doc_id"] for r in named if r["language"] == "und"} == {0, 1, 2, 6}
 
 
+def test_languages_without_end_and_without_any(spark):
+    # Made-up languages, each with letters of its own.
+    alphabet = [chr(0x4E00 + n) for n in range(300)]
+    texts = [(" ".join("".join(alphabet[3 * n : 3 * n + 3]) * 3 for _ in range(9)), f"l{n:02}") for n in range(80)]
+    table = spark.createDataFrame(texts, "text string, lang string")
+    filters = language.fit_language_filters(table, "text", "lang")
+    assert filters.predict([t for t, _ in texts])[0] == [name for _, name in texts]
+    assert filters.predict(["½ ² ③", "½ a"])[0][0] == "und"
+    hits, size = filters.hits([texts[70][0]])
+    assert hits[0][70] > 0.9 * size[0]
+    nothing = language.fit_language_filters(table.where("lang IS NULL"), "text", "lang")
+    assert nothing.predict(["some text", ""])[0] == ["und", "und"]
+
+
 def test_copies_leave_room_for_other_texts_of_their_language(spark):
     rng = np.random.default_rng(4)
     words = lambda letters: " ".join("".join(rng.choice(list(letters), 6)) for _ in range(20))
