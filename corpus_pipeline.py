@@ -20,22 +20,21 @@ from shelfwise.session import cut_lineage
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the line field rejects."""
     field = queries.fitted_quality(spark, sf_dir)
-    scored = docs.withColumn("_quality", quality.quality_of(F.col("text"), field))
-    return scored.where("_quality >= 0.5").drop("_quality")
+    return docs.where(quality.quality_of(F.col("text"), field) >= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     rows = _with_row_ids(docs)
-    found = exact.exact_duplicates(rows, "_id", "text")
-    return _without(rows, found.where("NOT kept"), docs.columns)
+    found = exact.exact_duplicates(rows, "id", "text")
+    return _without(rows, found.where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of SimHash near-duplicates, the one with the smallest id."""
     rows = _with_row_ids(docs)
-    found = simhash.simhash_groups(rows, "_id", "text")
-    return _without(rows, found.where("doc_id <> component_id"), docs.columns)
+    found = simhash.simhash_groups(rows, "id", "text")
+    return _without(rows, found.where("doc_id <> component_id"))
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,16 +49,17 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """`docs` with `_id`, which orders rows by doc_id, nulls last, and tells repeated rows apart by their place in the files."""
+    """Each row of `docs` as `row`, with its text and an `id` that orders rows by doc_id, nulls last, and tells repeated rows apart by their place in the files."""
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     try:
-        placed = docs.select("*", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("_row"))
+        placed = docs.select(row, "doc_id", "text", F.concat_ws("#", "_metadata.file_path", "_metadata.row_index").alias("place"))
     except AnalysisException:  # not read from files: store it first
         return _with_row_ids(cut_lineage(docs))
-    return placed.withColumn("_id", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    return placed.select("row", "text", "place", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "place").alias("id"))
 
 
-def _without(rows: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.join(dropped.select(F.col("doc_id._row").alias("_row")), "_row", "left_anti").select(*columns)
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(dropped.select(F.col("doc_id.place").alias("place")), "place", "left_anti").select("row.*")
 
 
 STAGES = [
