@@ -27,4 +27,5 @@ def error_metrics(predictions: DataFrame, by: list[str] | tuple[str, ...] = ())
 
 
 def clip(c: Column, lo: float = 1.0, hi: float = 10.0) -> Column:
-    return F.least(F.lit(hi), F.greatest(F.lit(lo), c))
+    """The estimate within the rating scale; null, without any ratings to learn from, stays null."""
+    return F.when(c.isNotNull(), F.least(F.lit(hi), F.greatest(F.lit(lo), c)))

@@ -47,7 +47,7 @@ class FactorModel:
 
     users: DataFrame
     items: DataFrame
-    mu: float
+    mu: float | None  # None without any ratings; estimates are then null
 
     def table(self) -> DataFrame:
         """One row per reader, book and the global mean: side, id, bias, features."""
@@ -57,7 +57,7 @@ class FactorModel:
         items = self.items.select(F.lit("item").alias("side"), F.col("isbn").alias("id"), "bias", "features")
         spark = self.users.sparkSession
         glob = spark.createDataFrame(
-            [("global", "", float(self.mu), None)], "side string, id string, bias double, features array<float>"
+            [("global", "", self.mu, None)], "side string, id string, bias double, features array<float>"
         )
         return users.unionByName(items).unionByName(glob)
 
@@ -66,7 +66,7 @@ MODEL_TABLES = ["users", "items", "meta"]
 
 
 def model_tables(model: FactorModel) -> dict[str, DataFrame]:
-    meta = model.users.sparkSession.createDataFrame([(float(model.mu),)], "mu double")
+    meta = model.users.sparkSession.createDataFrame([(model.mu,)], "mu double")
     return {"users": model.users, "items": model.items, "meta": meta}
 
 
@@ -110,11 +110,17 @@ def fit_variants(
     Ratings are copied once per variant they belong to, and ALS sees the ids
     (variant, reader) and (variant, book).  The variants' rating blocks do
     not share any id, and ALS regularises each id by its own rating count,
-    so one run solves every variant exactly as separate runs would.
+    so one run solves every variant exactly as separate runs would.  Without
+    any rating the tables are empty.
     """
     fold = F.col("fold").cast("int") if "fold" in train.columns else F.lit(None).cast("int")
     rows = train.select("user_id", "isbn", F.col("rating").cast("double").alias("rating"), fold.alias("fold"))
     bu, bi, mus = baselines(rows, variants, epochs=bias_epochs)
+    if all(mu is None for mu in mus):
+        none = F.array().cast("array<float>").alias("features")
+        return FactorFit(
+            bu.select("vid", "user_id", F.col("bu").alias("bias"), none), bi.select("vid", "isbn", F.col("bi").alias("bias"), none), mus
+        )
     member = F.filter(
         F.array(*[F.when(included(F.col("fold"), e), F.lit(v)) for v, e in enumerate(excluded(variants))]),
         lambda c: c.isNotNull(),
@@ -122,7 +128,7 @@ def fit_variants(
     vrows = rows.select("user_id", "isbn", "rating", F.explode(member).alias("vid"))
     uid = cut_lineage(dense_ids(vrows, ["vid", "user_id"], "uid"))
     iid = cut_lineage(dense_ids(vrows, ["vid", "isbn"], "iid"))
-    mu_col = F.element_at(F.array(*[F.lit(m) for m in mus]), F.col("vid") + 1)
+    mu_col = F.element_at(F.array(*[F.lit(m).cast("double") for m in mus]), F.col("vid") + 1)
     resid = (
         vrows.join(bu, ["vid", "user_id"])
         .join(bi, ["vid", "isbn"])
@@ -180,7 +186,7 @@ def dot(p: Column, q: Column) -> Column:
     return F.aggregate(F.zip_with(p, q, lambda a, b: a * b), F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def score(users: DataFrame, items: DataFrame, mu: float | Column, pairs: DataFrame) -> DataFrame:
+def score(users: DataFrame, items: DataFrame, mu: float | Column | None, pairs: DataFrame) -> DataFrame:
     """Add estimate, user_known and item_known to ``pairs`` (user_id, isbn, ...).
 
     When users, items and pairs all carry ``vid``, each pair is scored by its
@@ -192,7 +198,7 @@ def score(users: DataFrame, items: DataFrame, mu: float | Column, pairs: DataFra
     u = users.select(*u_keys, F.col("bias").alias("_bu"), F.col("features").alias("_p"))
     i = items.select(*i_keys, F.col("bias").alias("_bi"), F.col("features").alias("_q"))
     scored = pairs.join(u, u_keys, "left").join(i, i_keys, "left")
-    mu_col = mu if isinstance(mu, Column) else F.lit(float(mu))
+    mu_col = mu if isinstance(mu, Column) else F.lit(mu).cast("double")
     user_known = F.col("_bu").isNotNull()
     item_known = F.col("_bi").isNotNull()
     est = (
@@ -215,5 +221,5 @@ def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
 
 def predict_variants(fit: FactorFit, pairs: DataFrame) -> DataFrame:
     """Score pairs carrying ``vid`` with their variant's model."""
-    mu = F.element_at(F.array(*[F.lit(m) for m in fit.mus]), F.col("vid") + 1)
+    mu = F.element_at(F.array(*[F.lit(m).cast("double") for m in fit.mus]), F.col("vid") + 1)
     return score(fit.users, fit.items, mu, pairs)

@@ -13,13 +13,14 @@ i.
               m_i and is not impossible.
 * unknown reader or book (absent from the training rows): mu, impossible.
 * estimates are clipped to the rating scale (after the fallback).
+* without any training row there is no mu, so all estimates are null.
 
 Both models come from the same neighbour aggregates, and every training
 variant (all rows, or all rows but fold f) is scored in the same pass: each
 target carries ``vid``, the index of the variant that scores it.
 
-Plan shape: targets join the training rows on the shared side (salted for
-hot keys), join the similarity table on ``(least, greatest)``, keep the
+Plan shape: targets join the training rows on the shared side (in blocks,
+so that no key is too large for a task), join the similarity table on ``(least, greatest)``, keep the
 top k per target with ``row_number`` (planned as a group limit before the
 shuffle), then aggregate per target.  Only scalars (mu per variant) reach
 the driver.
@@ -32,6 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.metrics import clip
 from shelfwise.operators.similarity import (
     blocked_join,
     Variants,
@@ -47,7 +49,6 @@ from shelfwise.session import cut_lineage
 
 K = 40
 MIN_K = 1
-SCALE = (1.0, 10.0)
 SIM_DECIMALS = 12
 
 PREDICTION_COLUMNS = ["user_id", "isbn", "rating", "estimate", "actual_k", "was_impossible"]
@@ -91,7 +92,7 @@ def model_tables(model: NeighbourhoodFit) -> dict[str, DataFrame]:
         raise ValueError("store one training variant at a time")
     spark = model.rows.sparkSession
     meta = spark.createDataFrame(
-        [(float(model.mus[0]), model.measure, bool(model.user_based))], "mu double, measure string, user_based boolean"
+        [(model.mus[0], model.measure, bool(model.user_based))], "mu double, measure string, user_based boolean"
     )
     return {
         "rows": model.rows,
@@ -238,8 +239,7 @@ def score(model: NeighbourhoodFit, targets: DataFrame, k: int = K, min_k: int =
     t = targets.withColumn("vid", vid.cast("int")).withColumn("x", F.col(x)).withColumn("y", F.col(y))
     xs = model.x_stats.select("x", *[F.col(f"n_{v}").alias(f"xn_{v}") for v in range(nv)], *[F.col(f"mean_{v}") for v in range(nv)])
     ys = model.y_stats.select("y", *[F.col(f"n_{v}").alias(f"yn_{v}") for v in range(nv)])
-    mu = F.element_at(F.array(*[F.lit(m) for m in model.mus]), F.col("vid") + 1)
-    lo, hi = SCALE
+    mu = F.element_at(F.array(*[F.lit(m).cast("double") for m in model.mus]), F.col("vid") + 1)
     joined = t.join(xs, "x", "left").join(ys, "y", "left").join(agg, ["x", "y", "vid"], "left")
     known = (F.coalesce(_pick("xn", nv), F.lit(0)) > 0) & (F.coalesce(_pick("yn", nv), F.lit(0)) > 0)
     kk = F.coalesce(F.col("_k"), F.lit(0)).cast("long")
@@ -248,9 +248,6 @@ def score(model: NeighbourhoodFit, targets: DataFrame, k: int = K, min_k: int =
     basic = F.when(basic_ok, F.col("_sr") / F.col("_ssim")).otherwise(mu)
     means = F.when(known & (kk > 0), m_x + F.col("_sd") / F.col("_ssim")).when(known, m_x).otherwise(mu)
 
-    def clip(c: Column) -> Column:
-        return F.least(F.lit(hi), F.greatest(F.lit(lo), c))
-
     drop = ["x", "y", "_k", "_ssim", "_sr", "_sd"] + [f"xn_{v}" for v in range(nv)] + [f"mean_{v}" for v in range(nv)] + [
         f"yn_{v}" for v in range(nv)
     ]

@@ -20,11 +20,8 @@ Scale
 The self-join emits sum(deg(y)^2) rows, which is inherent to exact
 similarities.  Two things keep it from landing on one task:
 
-* hot ``y`` keys (more than ``HOT_DEGREE`` rows) are split: the left copy of
-  such a key is spread over ``ceil(deg / SALT_CHUNK)`` salt buckets by a
-  hash of ``x`` and the right copy is replicated into every bucket.  The
-  table of hot keys is a top-``MAX_HOT_KEYS`` list, so its broadcast size
-  is bounded no matter how large the data grows;
+* the rows of every ``y`` are dealt into blocks of about ``BLOCK_ROWS``, and
+  each pair of blocks is joined on its own;
 * the pair aggregation is partial (map-side) first, so each task combines
   its pairs before the shuffle on ``(x, x2)``.
 
@@ -228,7 +225,7 @@ def baselines(
     mu_rows = vrows.groupBy("vid").agg(F.avg("r").alias("mu")).collect()
     mus = {row["vid"]: row["mu"] for row in mu_rows}
     mu_list = [mus.get(v) for v in range(len(variants))]
-    mu_col = F.element_at(F.array(*[F.lit(m) for m in mu_list]), F.col("vid") + 1)
+    mu_col = F.element_at(F.array(*[F.lit(m).cast("double") for m in mu_list]), F.col("vid") + 1)
     vrows = vrows.withColumn("_mu", mu_col)
 
     bu = None
@@ -258,7 +255,7 @@ def with_residuals(triples: DataFrame, variants: Variants) -> DataFrame:
     member = F.filter(
         F.array(*[F.when(included(F.col("fold"), e), F.lit(v)) for v, e in enumerate(excl)]), lambda c: c.isNotNull()
     )
-    mu_col = F.element_at(F.array(*[F.lit(m) for m in mus]), F.col("vid") + 1)
+    mu_col = F.element_at(F.array(*[F.lit(m).cast("double") for m in mus]), F.col("vid") + 1)
     per_variant = (
         base.select("user_id", "isbn", "rating", F.explode(member).alias("vid"))
         .join(bu, ["vid", "user_id"])
@@ -268,9 +265,11 @@ def with_residuals(triples: DataFrame, variants: Variants) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("vid", "res"))).alias("_res"))
     )
     res = F.array(*[F.element_at(F.col("_res"), F.lit(v)) for v in range(len(excl))])
-    return base.join(per_variant, ["user_id", "isbn"], "left").select(
+    rows = base.join(per_variant, ["user_id", "isbn"], "left").select(
         "user_id", "isbn", "rating", "fold", res.alias("res")
     )
+    # The self-join reads its rows several times; stored, they aren't joined with the biases each time.
+    return cut_lineage(rows)
 
 
 def similarity_table(triples: DataFrame, measure: str, user_based: bool = False) -> DataFrame:
