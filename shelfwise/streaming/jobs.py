@@ -14,9 +14,8 @@ and nothing is written twice.
   still updates its own day.  Each batch writes the keys it changed; the
   table is read back as each key's latest row.  With many keys, run the
   session with the RocksDB state store provider.
-* ``curate``: appends the batch's titled explicit ratings to a store and
-  writes a fresh curated snapshot per batch; see the function for why a
-  batch can change rows far from its own.
+* ``curate``: writes what each batch changes in the curated table, rows of
+  earlier batches included.
 * ``score_requests``: scores each batch with a fixed stored model.
 * ``ingest_dumps``: unpacks and loads each landed archive once.
 """
@@ -29,8 +28,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import cleaning, knn
 from shelfwise.operators.scoring import score_requests as score_request_rows
-from shelfwise.session import cut_lineage, path_exists
+from shelfwise.session import path_exists
 from shelfwise.sources import dumps
+from shelfwise.streaming import curation
 from shelfwise.streaming.sinks import read_appended, read_latest, write_batch
 
 RATING_COLUMNS = ["user_id", "isbn", "book_rating", "rated_at", "received_at"]
@@ -163,31 +163,22 @@ def curate(
 ) -> StreamingQuery:
     """Keep the curated table equal to a full cleaning run over what has arrived.
 
-    A new rating can make a reader's title ambiguous (removing rows) and push
-    a reader or book over its threshold (adding rows of *other* batches), so
-    each batch re-derives the curated rows from the store of all titled
-    explicit ratings so far.  The store only holds explicit rows (about 38%
-    of the raw stream), and the batch's own titles are attached once, on
-    arrival.  Snapshots are written per batch; readers take the newest.
+    Each batch changes only the readers and books that it touches; see
+    :mod:`shelfwise.streaming.curation`.  ``store_dir`` holds the state,
+    ``curated_dir`` the changes of the curated table.
     """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         titled = cleaning.attach_titles(cleaning.explicit_ratings(batch), catalog)
-        write_batch(titled, store_dir, batch_id)
-        spark = batch.sparkSession
-        everything = spark.read.parquet(store_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        curated = cleaning.curate_titled(everything, user_threshold, item_threshold, cut_lineage)
-        write_batch(curated, curated_dir, batch_id)
-        write_batch(spark.range(1), f"{curated_dir}_batches", batch_id)
+        state = curation.CurationState(batch.sparkSession, store_dir)
+        curation.curate_batch(state, titled, curated_dir, batch_id, user_threshold, item_threshold)
 
     return _start(stream, checkpoint, "append", per_batch)
 
 
 def read_curated_snapshot(spark: SparkSession, curated_dir: str) -> DataFrame:
-    """The newest curated snapshot, which is empty when the newest batch left no rows."""
-    snapshots = spark.read.parquet(curated_dir)
-    newest = spark.read.parquet(f"{curated_dir}_batches").agg(F.max("batch_id")).first()[0]
-    return snapshots.filter(F.col("batch_id") == newest).drop("batch_id")
+    """The curated table as of the newest batch."""
+    return curation.read_curated(spark, curated_dir)
 
 
 def score_requests(
