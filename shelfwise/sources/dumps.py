@@ -3,6 +3,8 @@
 A dump archive holds ``book-ratings.csv``, ``books.csv``, ``users.csv`` and
 a notes file.  Members are ISO-8859-1, ';'-separated, quoted, one header.
 
+Plain files are read by byte range, so one large file keeps a whole cluster busy.
+
 Unpacking is the only Python step: a ZIP cannot be split, so each archive
 is expanded by one ``mapInPandas`` task into (path, member, line_no, line)
 rows, yielded in bounded chunks.  Many archives spread over many tasks.
@@ -24,7 +26,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.csv_fields import field, integer_or_null, split_fields, text_or_null
@@ -69,24 +71,32 @@ def _chunks(path: str, member: str, lines: Iterator[str]) -> Iterator[pd.DataFra
         start += len(chunk)
 
 
-def _file_lines(path: str, content: bytes) -> Iterator[pd.DataFrame]:
-    yield from _chunks(path, path.rsplit("/", 1)[-1], io.TextIOWrapper(io.BytesIO(content), "iso-8859-1", newline="\n"))
-
-
 def read_csv_lines(spark: SparkSession, path_glob: str) -> DataFrame:
-    """Plain dump CSV files (not zipped) as (path, member, line_no, line), one file per task.
+    """Plain dump CSV files (not zipped) as (path, member, line_no, line), read in parallel byte ranges.
 
-    ``member`` is the file name, so the member parsers below apply as they
-    do to unpacked archives.
+    Spark cuts a file into ranges and gives each line to the range it starts in.  A line's number
+    is its place within its range plus the lines of the ranges before it, so it doesn't depend on
+    where the cuts are.  ``member`` is the file name, so the member parsers below apply as they do
+    to unpacked archives.
     """
-
-    def expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from _file_lines(path, bytes(content))
-
-    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
-    return files.mapInPandas(expand, LINES_SCHEMA)
+    ranged = spark.read.text(path_glob, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("range"),
+        F.monotonically_increasing_id().alias("at"),
+        F.col("value").cast("binary").alias("line"),
+    )
+    before = Window.partitionBy("path").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = (
+        ranged.groupBy("path", "range")
+        .agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
+        .select("path", "range", (F.coalesce(F.sum("n").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    )
+    return ranged.join(shifts, ["path", "range"]).select(
+        "path",
+        F.element_at(F.split("path", "/"), -1).alias("member"),
+        (F.col("at") + F.col("shift")).alias("line_no"),
+        F.regexp_replace(F.decode("line", "ISO-8859-1"), "\r$", "").alias("line"),
+    )
 
 
 def read_ratings(spark: SparkSession, path_glob: str, member: str = RATINGS_MEMBER) -> DataFrame:
@@ -112,7 +122,8 @@ def unpack_archives(archives: DataFrame, member_glob: str = "*.csv") -> DataFram
             for path, content in zip(batch["path"], batch["content"]):
                 yield from _member_lines(path, bytes(content), member_glob)
 
-    return archives.select("path", "content").mapInPandas(expand, LINES_SCHEMA)
+    # Archives that lie in one split of their table are dealt to tasks of their own.
+    return archives.select("path", "content").repartition("path").mapInPandas(expand, LINES_SCHEMA)
 
 
 def data_lines(lines: DataFrame, member: str) -> DataFrame:

@@ -27,8 +27,9 @@ from shelfwise.operators import cleaning
 from shelfwise.session import cut_lineage, drop_stages, path_exists
 from shelfwise.streaming.sinks import batch_path, write_batch
 
-#: Buckets of each state table; a batch that touches few readers reads few of them.
-BUCKETS = 256
+#: Buckets of each state table; a batch that touches few readers reads few of them.  More of them
+#: suit large tables, but a large batch writes a file to each.
+BUCKETS = 32
 _ROW = "user_id bigint, isbn string, book_rating int, book_title string"
 _TABLES = {"rows": ("user_id", _ROW), "book_rows": ("isbn", f"{_ROW}, n bigint"), "activity": ("user_id", "user_id bigint, n bigint"), "popularity": ("isbn", "isbn string, n bigint")}
 

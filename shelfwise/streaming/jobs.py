@@ -160,6 +160,7 @@ def curate(
     checkpoint: str,
     user_threshold: int = cleaning.USER_THRESHOLD,
     item_threshold: int = cleaning.ITEM_THRESHOLD,
+    buckets: int = curation.BUCKETS,
 ) -> StreamingQuery:
     """Keep the curated table equal to a full cleaning run over what has arrived.
 
@@ -170,7 +171,7 @@ def curate(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         titled = cleaning.attach_titles(cleaning.explicit_ratings(batch), catalog)
-        state = curation.CurationState(batch.sparkSession, store_dir)
+        state = curation.CurationState(batch.sparkSession, store_dir, buckets)
         curation.curate_batch(state, titled, curated_dir, batch_id, user_threshold, item_threshold)
 
     return _start(stream, checkpoint, "append", per_batch)
