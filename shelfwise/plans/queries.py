@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import audits, cleaning, codes, evaluation, factors, knn, newcomers, ranking, replay, similarity, sketches
+from shelfwise.operators import audits, cleaning, codes, evaluation, factors, inner_product, knn, newcomers, ranking, refresh, replay, similarity, sketches
 from shelfwise.functions.metrics import error_metrics
 from shelfwise.functions.params import validate_settings
 from shelfwise.operators import recommend, scoring
@@ -507,3 +507,33 @@ def tune_neighbourhood_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's estimation errors with a model trained on what had arrived before it."""
     return replay.backtest_by_month(tables.ratings(spark, data_dir), tables.catalog(spark, data_dir))
+
+
+def refresh_saved_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model of all months but the last, refresh it with the last one's ratings and save it again.
+
+    Returns what the refresh changed, read from the two saved versions.
+    """
+    ratings, catalog = tables.ratings(spark, data_dir), tables.catalog(spark, data_dir)
+    month = replay.utc_month(F.col("received_at"))
+    newest = ratings.agg(F.max(month)).first()[0]
+    root = os.path.join(fresh_path(spark, "training"), "models")
+
+    def triples(arrived: DataFrame) -> DataFrame:
+        return cut_lineage(cleaning.rating_triples(cleaning.curate(arrived, catalog, stage=cut_lineage)))
+
+    def save(model: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        version = runs.save_model(spark, root, "knnmeans", model, runs.new_run_id(), {"similarity": "cosine"})
+        return runs.load_model_tables(spark, root, "knnmeans", refresh.MODEL_TABLES, version)
+
+    first = triples(ratings.where(month < F.lit(newest)))
+    old = save(refresh.model_tables(first, cut_lineage(refresh.pair_sums(first))))
+    everything = triples(ratings)
+    new = save(refresh.model_tables(everything, cut_lineage(refresh.refreshed_sums(old["sums"], old["triples"], everything))))
+    return refresh.changes(old["sums"], new["sums"])
+
+
+def recommend_with_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten books that the factor model rates highest for each reader it knows, among those new to the reader."""
+    model = factors.fit(prepare(spark, data_dir).train)
+    return inner_product.best_books(model, tables.ratings(spark, data_dir))
