@@ -98,7 +98,12 @@ def test_equal_texts_keep_their_rate_together(spark, skewed):
 def test_each_id_is_scored_once_from_the_ids_before_it():
     rng = np.random.default_rng(1)
     texts = [rng.integers(0, 50, n).astype(np.int32) for n in (40, 1, 17, 200)]
-    model = lm.fit_attention(texts, 49408)
+    model = lm.first_model(texts, np.bincount(np.concatenate(texts), minlength=49408))
+    trainer = lm.Trainer(model)
+    for text in texts:
+        trainer.feed(text)
+    trainer.step()
+    assert trainer.total == sum(map(len, texts))
     log10 = lambda *texts: model.log10(np.concatenate(texts), np.array([len(t) for t in texts]))
     scores = log10(*texts)
     assert len(scores) == sum(map(len, texts)) and (scores < 0).all()
@@ -106,16 +111,52 @@ def test_each_id_is_scored_once_from_the_ids_before_it():
     changed[100:] = 7
     assert np.allclose(log10(texts[3])[:100], log10(changed)[:100], atol=1e-5)
     assert np.allclose(scores[58:], log10(texts[3]), atol=1e-5)
-    cut, real = lm.windows(texts[3])
-    logits = model.forward(model.row[cut[:, :-1]])[2].astype(float)
-    target = cut[:, lm.SPAN + 1 :].ravel()
-    slow = logits[np.arange(len(target)), model.class_of[target]] - np.log(np.exp(logits).sum(axis=1)) + model.log_share[target]
-    assert np.allclose(slow[real.ravel()] / np.log(10), scores[58:], atol=1e-4)
+    # One id by plain loops: it sees its own block of ids and the one before.
+    rows = model.row[np.concatenate(([lm.START_ID] * (lm.SPAN + 1), texts[3]))]
+    for at in (0, 7, 8, 100, 199):
+        last = lm.SPAN + at
+        seen = range(at - at % lm.SPAN, last + 1)
+        near = np.array([np.exp(model.query[rows[last]] @ model.key[rows[k]] + model.bias[last - k]) for k in seen])
+        hidden = sum(w * model.value[rows[k]] for w, k in zip(near / near.sum(), seen)) + model.own[rows[last]]
+        logits = np.maximum(hidden, 0) @ model.out + model.level
+        target = texts[3][at]
+        slow = logits[model.class_of[target]] - np.log(np.exp(logits).sum()) + model.log_share[target]
+        assert np.isclose(slow / np.log(10), scores[58 + at], atol=1e-4)
     # The ids of a class share its whole probability.
     shares = np.bincount(model.class_of, np.exp(model.log_share), lm.CLASSES)
     assert np.allclose(shares[shares > 0], 1)
 
 
+def test_gradients_equal_small_steps():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 30, n).astype(np.int32) for n in (20, 3, 33)]
+    model = lm.first_model(texts, np.bincount(np.concatenate(texts), minlength=49408))
+    ids, sizes = np.concatenate(texts), np.array([len(t) for t in texts])
+    for name in ("query", "key", "value", "own", "bias", "out", "level"):
+        setattr(model, name, getattr(model, name).astype(float))
+    loss = lambda: -(model.log10(ids, sizes) * np.log(10) - model.log_share[ids]).mean()
+    for table, slope in zip(model.tables(), lm._slopes(model, ids, sizes)):
+        for at in np.argsort(-np.abs(slope).ravel())[:3]:
+            place = np.unravel_index(at, table.shape)
+            table[place] += 1e-4
+            more = loss()
+            table[place] -= 2e-4
+            assert np.isclose((more - loss()) / 2e-4, slope[place], rtol=0.02, atol=1e-5)
+            table[place] += 1e-4
+
+
+def test_all_texts_together_have_at_most_the_probability_one(spark):
+    signs = ["a", "b", "é", "É", ",", "'"]
+    words = [*signs, *(a + b for a in signs for b in signs), *(a + b + c for a in signs for b in signs for c in signs)]
+    texts = ["", *words, *(f"{a} {b}" for a in words[:42] for b in words[:42])]
+    trained = [(n, " ".join(words[(n * k) % len(words)] for k in range(1 + n % 2)), True) for n in range(400)]
+    table = spark.createDataFrame([*trained, *((1000 + n, t, False) for n, t in enumerate(texts))], "doc_id long, text string, trains boolean")
+    found = lm.score_texts(table, "doc_id", "text", F.col("trains"), subwords.tokenizer_path()).where("doc_id >= 1000").collect()
+    assert len(found) == len(texts)
+    total = sum(10 ** r["score"] for r in found)
+    assert 0.1 < total <= 1
+
+
 def test_scores_count_words_of_the_training_rows(spark, odd_documents, monkeypatch):
     monkeypatch.setattr(lm, "HEAD_WORDS", 3)
     trains = F.coalesce(F.col("doc_id") != 3, F.lit(True))
