@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import audits, cleaning, codes, evaluation, factors, inner_product, knn, newcomers, ranking, refresh, replay, similarity, sketches
+from shelfwise.operators import audits, bootstrap, cleaning, codes, cores, evaluation, factors, history, inner_product, knn, newcomers, ranking, refresh, replay, similarity, sketches
 from shelfwise.functions.metrics import error_metrics
 from shelfwise.functions.params import validate_settings
 from shelfwise.operators import recommend, scoring
@@ -537,3 +537,23 @@ def recommend_with_factor_model(spark: SparkSession, data_dir: str) -> DataFrame
     """The ten books that the factor model rates highest for each reader it knows, among those new to the reader."""
     model = factors.fit(prepare(spark, data_dir).train)
     return inner_product.best_books(model, tables.ratings(spark, data_dir))
+
+
+def rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every span of time in which a reader's rating of a book was known to be the same."""
+    return history.rating_history(tables.ratings(spark, data_dir))
+
+
+def rating_core_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strict both thresholds can get before each reader and book drops out."""
+    return cores.core_levels(_unambiguous(spark, data_dir))
+
+
+def compare_model_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences between the models' holdout errors, with 95 % intervals."""
+    prep = prepare(spark, data_dir)
+    scored = knn.score(knn.fit(prep.train), prep.test)
+    scored = factors.predict(factors.fit(prep.train), scored)
+    estimates = {"knnmeans": "means_estimate", "knnbasic": "basic_estimate", "svd": "estimate"}
+    errors = scored.select("user_id", "isbn", *((F.col("rating") - F.col(e)).alias(m) for m, e in estimates.items()))
+    return bootstrap.compare_errors(cut_lineage(errors), ["user_id", "isbn"], list(estimates))
