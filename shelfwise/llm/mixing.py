@@ -164,7 +164,7 @@ def _reachable(classed: DataFrame, weights: np.ndarray, lowest: float, highest:
 
 
 def mixing_rates(
-    documents: DataFrame, text: str, model: DomainModel, targets: dict[str, float], lowest: float = 0.0, highest: float = 4.0
+    documents: DataFrame, text: str, model: DomainModel, targets: dict[str, float], lowest: float = 0.0, highest: float = np.inf
 ) -> DataFrame:
     """All rows and columns of `documents` plus `mix`, a struct (posteriors, tokens, rate, copies).
 
@@ -195,7 +195,7 @@ def mixing_rates(
     )
 
 
-def mix(documents: DataFrame, text: str, model: DomainModel, targets: dict[str, float], lowest: float = 0.0, highest: float = 4.0) -> DataFrame:
+def mix(documents: DataFrame, text: str, model: DomainModel, targets: dict[str, float], lowest: float = 0.0, highest: float = np.inf) -> DataFrame:
     """The documents themselves, each as often as its copies say; all columns keep their values, one named `mix` too."""
     names = [f"c{n}" for n in range(len(documents.columns))]
     rated = mixing_rates(documents.toDF(*names), names[documents.columns.index(text)], model, targets, lowest, highest)

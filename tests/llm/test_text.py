@@ -82,11 +82,32 @@ def rated_shares(rows):
 
 def test_mixing_settles_on_skewed_documents(skewed):
     table, model = skewed
-    rated = mixing.mixing_rates(table, "text", model, queries.LANGUAGE_TARGETS).select("mix.*").collect()
+    rated = mixing.mixing_rates(table, "text", model, queries.LANGUAGE_TARGETS, highest=4.0).select("mix.*").collect()
     assert np.allclose(rated_shares(rated), list(queries.LANGUAGE_TARGETS.values()), atol=0.002)
     assert all(0 <= r["rate"] <= 4 for r in rated)
 
 
+def test_rates_are_the_nearest_that_meet_the_targets(skewed):
+    """Against a plain solver that holds all documents: the point nearest to 1 on a plane, with projections onto rates of 0 or more."""
+    table, model = skewed
+    weights = np.array(list(queries.LANGUAGE_TARGETS.values()))
+    rated = mixing.mixing_rates(table, "text", model, queries.LANGUAGE_TARGETS).select("mix.*").collect()
+    assert np.allclose(rated_shares(rated), weights, atol=0.001)
+    own, tokens = np.array([r["posteriors"] for r in rated]), np.array([r["tokens"] for r in rated], float)
+    share = tokens / tokens.sum()
+    miss = (own * share[:, None]).T - weights[:, None] * share  # rates @ miss.T is 0 on target
+    rates, left, right = np.ones(len(rated)), 0.0, 0.0
+    for _ in range(20_000):  # Dykstra's alternating projections, in the metric of the tokens
+        start = rates + left
+        plane = start - (miss / share).T @ np.linalg.lstsq(miss @ (miss / share).T, miss @ start, rcond=1e-10)[0]
+        left, start = start - plane, plane + right
+        rates = np.maximum(start, 0)
+        right = start - rates
+        if np.abs(plane - rates).max() < 1e-7:
+            break
+    assert np.allclose([r["rate"] for r in rated], rates, atol=0.05)
+
+
 def test_equal_texts_keep_their_rate_together(spark, skewed):
     table = skewed[0].union(spark.createDataFrame([(i, "en1 en2 en3 en4", "en") for i in range(600)], skewed[0].schema))
     rated = mixing.mixing_rates(table, "text", skewed[1], {"en": 0.8, "de": 0.08, "fr": 0.07, "es": 0.05})
