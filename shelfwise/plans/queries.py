@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import audits, bootstrap, cleaning, codes, cores, evaluation, factors, history, inner_product, knn, newcomers, ranking, refresh, replay, similarity, sketches
 from shelfwise.functions.metrics import error_metrics
 from shelfwise.functions.params import validate_settings
-from shelfwise.operators import recommend, scoring
+from shelfwise.operators import recommend, scoring, varied
 from shelfwise.plans import tuning, workflow
 from shelfwise.plans.prepare import prepare
 from shelfwise.session import cut_lineage, fresh_path
@@ -457,6 +457,11 @@ def recommend_top_books(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recommend_varied_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten unrated books for every reader of the model, with a high predicted rating and unlike one another."""
+    return varied.varied_lists(knn.fit(prepare(spark, data_dir).triples), tables.ratings(spark, data_dir))
+
+
 def compare_models_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job with every model refitted on the whole training part before the holdout.
 
