@@ -1,4 +1,4 @@
-"""Near-duplicate vectors by whole comparison of small labels and sorted projection passes over large ones.
+"""Near-duplicate vectors by sorted projection passes over each label.
 
 Each pass gives every vector a key, the concatenated signs of its projections on
 random directions, and sorts the vectors of a label by it.  Close vectors agree
@@ -8,9 +8,10 @@ into groups.  Projections start from the label's centre, which lets a sign halve
 label whose vectors all point the same way.
 
 How many passes it takes depends on how densely a label's vectors lie, so that is
-measured: sampled vectors get an invented partner right at the threshold, and passes
-go on until each partner has been found.  A label for which comparing all pairs costs no
-more than its passes is compared whole.
+measured: sampled vectors get an invented partner right at the threshold, which is sorted
+and compared like any other.  Labels in which too many partners went unseen get as many passes
+again, or, where that costs more than comparing all their pairs, are compared whole.  What is
+known of the labels stays in a table, so their number doesn't matter.
 
 All partners of a vector lie in its group, so links are then counted there, in
 blocks of bounded size.  Pairs are never written out: a group of a thousand near
@@ -33,30 +34,33 @@ from shelfwise.llm.ordering import running_total
 from shelfwise.session import cut_lineage
 
 #: Neighbours in the order that each vector is compared with, on one side.
-WINDOW = 128
+WINDOW = 256
 #: Sorted vectors that one comparison task holds at once.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 8192
 #: Vectors of a group that are counted against each other in one step.
-COUNT_ROWS = 1024
+COUNT_ROWS = 4096
 #: Signs in a key; more than any order of vectors can use.
 SIGNS = 62
-RECALL = 0.999
+#: Share of the pairs at the threshold that passes are planned for, and share of invented partners that may go unseen.
+RECALL, UNSEEN = 0.9995, 0.001
 #: Comparisons that take about as long as one pass does for a vector.
 PASS_PAIRS = 2048
-#: Vectors of a label, about, that get an invented partner.
+#: Vectors of a label, about, that get an invented partner; at most every eighth does.
 PROBES = 2000
 SEED = 20_011
 
 
-def passes_for(rows: int, cosine: float) -> int:
-    """Passes after which a pair at the cosine has met in a window with probability `RECALL`, if vectors lie evenly.
+def _passes(cosine: float) -> F.Column:
+    """Passes after which a pair at the cosine has met in a window with probability `RECALL`, if the `size` vectors of a label lie evenly.
 
     Two vectors at angle t agree in a sign with probability 1 - t/pi, and share a window
-    when they agree in as many leading signs as it takes to leave `WINDOW` vectors.
+    when they agree in as many leading signs as it takes to leave `WINDOW` vectors.  A label that
+    fits in a window needs one pass.
     """
-    signs = max(1.0, math.log2(max(2, rows) / WINDOW))
-    meet = (1 - math.acos(cosine) / math.pi) ** signs
-    return max(4, math.ceil(math.log(1 - RECALL) / math.log(1 - meet))) if meet < 1 else 4
+    agree = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    meet = F.pow(F.lit(agree), F.greatest(F.lit(1.0), F.log2(F.col("size") / WINDOW)))
+    planned = F.ceil(F.lit(math.log(1 - RECALL)) / F.ln(1 - meet))
+    return F.when(F.col("size") <= WINDOW, 1).otherwise(F.greatest(F.lit(3), planned)).cast("int")
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -76,8 +80,8 @@ def _usable(vector: str) -> F.Column:
     )
 
 
-def _centres(classes: DataFrame) -> dict[tuple[str, int], np.ndarray]:
-    """Mean unit vector of each label and number of dimensions."""
+def _labels(classes: DataFrame, cosine: float) -> DataFrame:
+    """One row for each label and number of dimensions: its vectors, planned passes and mean unit vector (null if one window holds all)."""
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -88,13 +92,16 @@ def _centres(classes: DataFrame) -> dict[tuple[str, int], np.ndarray]:
     def mean(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"label": [key[0]], "dims": [key[1]], "centre": [np.sum(parts["total"].to_list(), axis=0) / parts["n"].sum()]})
 
-    found = (
-        classes.select("label", "dims", "vector")
+    sizes = classes.groupBy("label", "dims").agg(F.count("*").alias("size"))
+    centres = (
+        classes.join(sizes.where(F.col("size") > WINDOW), ["label", "dims"], "left_semi")
+        .select("label", "dims", "vector")
         .mapInPandas(sums, "label string, dims int, n long, total array<double>")
         .groupBy("label", "dims")
         .applyInPandas(mean, "label string, dims int, centre array<double>")
     )
-    return {(r["label"], r["dims"]): np.array(r["centre"]) for r in found.collect()}
+    found = sizes.join(centres, ["label", "dims"], "left")
+    return cut_lineage(found.withColumns({"label_id": F.monotonically_increasing_id(), "passes": _passes(cosine)}))
 
 
 def _signs(offsets: np.ndarray, number: int) -> np.ndarray:
@@ -103,57 +110,65 @@ def _signs(offsets: np.ndarray, number: int) -> np.ndarray:
     return (offsets @ directions > 0) @ (1 << np.arange(SIGNS, dtype=np.int64)[::-1])
 
 
-def _keys(classes: DataFrame, centres: dict, passes: range) -> DataFrame:
-    """Rows (pass, label, dims, key, class_id): the sort key of each vector in each pass."""
+def _keys(rows: DataFrame, cosine: float, turn: int) -> DataFrame:
+    """The sort key of each vector in each pass of a turn, and of each invented partner (`probe`).
+
+    The first turn has a label's planned passes, and every later one as many as all before it.
+    """
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for (label, dims), same in batch.groupby(["label", "dims"]):
-                offsets = _unit(same["vector"]) - centres[label, dims]
-                for p in passes:
+            for (label, size, planned), same in batch.groupby(["label_id", "size", "passes"]):
+                units, ids, centre = _unit(same["vector"]), same["class_id"].to_numpy(), same["centre"].iloc[0]
+                centre = 0.0 if centre is None else centre
+                drawn = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
+                some = drawn % np.uint64(max(8, size // PROBES)) == 0
+                if size <= WINDOW or units.shape[1] == 1:
+                    some[:] = False
+                if some.any():
+                    units = np.concatenate([units, _partners(units[some], ids[some], cosine)])
+                probe = np.arange(len(units)) >= len(ids)
+                ids = np.concatenate([ids, ids[some]])
+                for number in range(planned * 2 ** (turn - 1) if turn else 0, planned * 2**turn):
                     yield pd.DataFrame(
-                        {"pass": p, "label": label, "dims": dims, "key": _signs(offsets, p), "class_id": same["class_id"]}
+                        {"label_id": label, "pass": number, "key": _signs(units - centre, number), "class_id": ids, "probe": probe}
                     )
 
-    return classes.select("class_id", "label", "dims", "vector").mapInPandas(
-        keys, "pass int, label string, dims int, key long, class_id long"
+    return rows.select("class_id", "vector", "label_id", "size", "passes", "centre").mapInPandas(
+        keys, "label_id long, pass int, key long, class_id long, probe boolean"
     )
 
 
-def _window_links(cosine: float, centres: dict, sizes: dict):
+def _window_links(cosine: float):
     """Links between each row and the next `WINDOW` rows of its pass and label, thinned to one per row.
 
-    Rows with `met` tell instead whether the invented partner of vector `a` was found.
+    Rows with `met` tell instead whether the invented partner of vector `a` was seen there.
     """
 
     def links(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("place", ignore_index=True)
-        ids, roots = block["class_id"].to_numpy(), np.arange(len(block))
-        probes = []
-        for (number, label, dims), own in block.groupby(["pass", "label", "dims"]):
+        ids, probe = block["class_id"].to_numpy(), block["probe"].to_numpy(bool)
+        roots, met = np.arange(len(block)), np.zeros(len(block), bool)
+        for _, own in block.groupby(["label_id", "pass"]):
             at = own.index.to_numpy()
-            units = _unit(own["vector"])
+            units, invented = _unit(own["vector"]), probe[at]
+            if invented.any():
+                units[invented] = _partners(units[invented], ids[at[invented]], cosine)
             for start in range(0, len(at), WINDOW):
                 near = units[start : start + WINDOW] @ units[start : start + 2 * WINDOW].T
-                i, j = np.nonzero(near >= cosine)
+                # An invented partner lies right at the threshold, so rounding may not hide it.
+                i, j = np.nonzero(near >= cosine - 1e-9)
                 ahead = (j > i) & (j - i <= WINDOW)
-                roots = join_roots(roots, at[start + i[ahead]], at[start + j[ahead]])
-            home = (own["place"] // BLOCK_ROWS == key[0]).to_numpy()
-            drawn = (ids[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-            some = np.flatnonzero(home & (drawn % np.uint64(max(1, sizes[label, dims] // PROBES)) == 0))
-            if len(some) and dims > 1:
-                partners = _partners(units[some], ids[at[some]], cosine)
-                place = np.searchsorted(own["key"].to_numpy(), _signs(partners - centres[label, dims], number))
-                # A place at either end may lie in another block, so it doesn't count as found.
-                met = [
-                    0 < p < len(at) and (units[max(0, p - WINDOW) : p + WINDOW] @ v).max() >= cosine - 1e-9
-                    for p, v in zip(place.tolist(), partners)
-                ]
-                probes.append(pd.DataFrame({"a": ids[at[some]], "met": met, "label": label, "dims": dims}))
+                i, j = i[ahead], j[ahead]
+                high, i, j = near[i, j] >= cosine, at[start + i], at[start + j]
+                real = ~probe[i] & ~probe[j]
+                roots = join_roots(roots, i[real & high], j[real & high])
+                met[i[~probe[j]]] = met[j[~probe[i]]] = True
         below = np.flatnonzero(roots != np.arange(len(roots)))
         found = pd.DataFrame({"a": ids[below], "b": ids[roots[below]]})
-        return pd.concat([found, *probes]).reindex(columns=["a", "b", "met", "label", "dims"]).astype(
-            {"b": "Int64", "met": "boolean", "dims": "Int32"}
+        seen = pd.DataFrame({"a": ids[probe], "met": met[probe], "label_id": block["label_id"][probe]})
+        return pd.concat([found, seen]).reindex(columns=["a", "b", "met", "label_id"]).astype(
+            {"b": "Int64", "met": "boolean", "label_id": "Int64"}
         )
 
     return links
@@ -173,32 +188,23 @@ def _whole_links(cosine: float):
     def links(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.reset_index(drop=True)
         ids, roots = rows["class_id"].to_numpy(), np.arange(len(rows))
-        for _, own in rows.groupby(["label", "dims", "low", "high"]):
-            at, units = own.index.to_numpy(), _unit(own["vector"])
-            for start in range(0, len(at), WINDOW):
-                i, j = np.nonzero(units[start : start + WINDOW] @ units[start:].T >= cosine)
-                roots = join_roots(roots, at[start + i], at[start + j])
+        units = _unit(rows["vector"])
+        for start in range(0, len(rows), WINDOW):
+            i, j = np.nonzero(units[start : start + WINDOW] @ units[start:].T >= cosine)
+            roots = join_roots(roots, start + i, start + j)
         below = np.flatnonzero(roots != np.arange(len(roots)))
         return pd.DataFrame({"a": ids[below], "b": ids[roots[below]]})
 
     return links
 
 
-def _compare_whole(classes: DataFrame, cosine: float) -> DataFrame:
+def _compare_whole(rows: DataFrame, cosine: float) -> DataFrame:
     """Links (a, b) that join all close vectors of each label, from comparing every pair."""
-    sizes = classes.groupBy("label", "dims").agg(F.count("*").alias("size"))
-    dealt = classes.join(sizes, ["label", "dims"]).withColumn("blocks", F.expr(f"(size + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}"))
-    tasks = classes.count() // BLOCK_ROWS + 1
+    dealt = rows.withColumn("blocks", F.expr(f"(size + {BLOCK_ROWS - 1}) div {BLOCK_ROWS}"))
     return (
         _meetings(dealt.withColumn("block", F.expr("pmod(xxhash64(class_id), blocks)")))
-        .withColumn(
-            "task",
-            F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("label", "dims"), F.lit(tasks))).otherwise(
-                F.xxhash64("label", "dims", "low", "high")
-            ),
-        )
-        .select("task", "label", "dims", "low", "high", "class_id", "vector")
-        .groupBy("task")
+        .select("label_id", "low", "high", "class_id", "vector")
+        .groupBy("label_id", "low", "high")
         .applyInPandas(_whole_links(cosine), "a long, b long")
     )
 
@@ -212,45 +218,40 @@ def _meetings(rows: DataFrame) -> DataFrame:
 
 def _close_links(classes: DataFrame, cosine: float) -> DataFrame:
     """Links (a, b) between class ids that join the close vectors of each label."""
-    spark = classes.sparkSession
-    counts = classes.groupBy("label", "dims").count().where(F.col("count") > PASS_PAIRS).collect()
-    sizes = {(r["label"], r["dims"]): r["count"] for r in counts}
-    named = lambda keys: F.broadcast(spark.createDataFrame(list(keys), "label string, dims int"))
-    pays = lambda key, passes: key[1] > 1 and sizes[key] > PASS_PAIRS * passes
-    wide = {k for k in sizes if pays(k, passes_for(sizes[k], cosine))}
-    whole = classes.join(named(wide), ["label", "dims"], "left_anti")
-    found = [_compare_whole(whole, cosine)]
-    centres = _centres(classes.join(named(wide), ["label", "dims"], "left_semi")) if wide else {}
-    done, probes = 0, None
-    while wide:
-        passes = range(done, 2 * done or max(passes_for(sizes[k], cosine) for k in wide))
-        done = passes.stop
-        own = classes.join(named(wide), ["label", "dims"], "left_semi")
+    labels, found, probes, turn = _labels(classes, cosine), [], None, 0
+    while True:
+        own = classes.join(labels, ["label", "dims"])
         placed = running_total(
-            _keys(own, centres, passes).withColumn("one", F.lit(1).cast("long")),
-            ["pass", "label", "dims", "key", "class_id"],
+            _keys(own, cosine, turn).withColumn("one", F.lit(1).cast("long")),
+            ["label_id", "pass", "key", "class_id", "probe"],
             "one",
             "place",
         )
         block, within = F.expr(f"place div {BLOCK_ROWS}"), F.col("place") % BLOCK_ROWS
         # The first rows of a block are seen by the block before it as well.
-        blocks = placed.withColumn(
-            "block", F.explode(F.when((within < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block)))
+        blocks = placed.select(
+            "label_id", "pass", "class_id", "probe", "place",
+            F.explode(F.when((within < WINDOW) & (block > 0), F.array(block, block - 1)).otherwise(F.array(block))).alias("block"),
         )
         links = cut_lineage(
             blocks.join(classes.select("class_id", "vector"), "class_id")
             .groupBy("block")
-            .applyInPandas(_window_links(cosine, centres, sizes), "a long, b long, met boolean, label string, dims int")
+            .applyInPandas(_window_links(cosine), "a long, b long, met boolean, label_id long")
         )
         found.append(links.where("met IS NULL").select("a", "b"))
-        met = links.where("met IS NOT NULL").select("label", "dims", "a", "met")
+        met = links.where("met IS NOT NULL").select("label_id", "a", "met")
         probes = met if probes is None else probes.union(met)
-        missed = probes.groupBy("label", "dims", "a").agg(F.max("met").alias("met")).where("NOT met")
-        unsure = {(r["label"], r["dims"]) for r in missed.select("label", "dims").distinct().collect()} & wide
-        wide = {k for k in unsure if pays(k, 2 * done)}
-        if unsure - wide:
-            found.append(_compare_whole(classes.join(named(unsure - wide), ["label", "dims"], "left_semi"), cosine))
-    return reduce(DataFrame.union, found)
+        seen = probes.groupBy("label_id", "a").agg(F.max("met").alias("met")).groupBy("label_id")
+        unsure = seen.agg(F.avg(F.when(F.col("met"), 0).otherwise(1)).alias("missed")).where(F.col("missed") > UNSEEN)
+        labels = cut_lineage(labels.join(unsure, "label_id", "left_semi"))
+        if labels.isEmpty():
+            return reduce(DataFrame.union, found)
+        turn += 1
+        whole = F.col("size") <= PASS_PAIRS * F.col("passes") * 2 ** (turn - 1)
+        found.append(cut_lineage(_compare_whole(classes.join(labels.where(whole), ["label", "dims"]), cosine)))
+        labels = labels.where(~whole)
+        if labels.isEmpty():
+            return reduce(DataFrame.union, found)
 
 
 def _count_links(cosine: float):
@@ -261,11 +262,15 @@ def _count_links(cosine: float):
         for (_, low, high), part in rows.groupby(["root", "low", "high"], sort=False):
             units = _unit(part["vector"])
             copies, block = part["copies"].to_numpy(), part["block"].to_numpy()
-            near = units @ units.T >= cosine
-            if low != high:
-                near &= block[:, None] != block[None]
-            np.fill_diagonal(near, False)
-            out.append(pd.DataFrame({"class_id": part["class_id"], "links": near @ copies}))
+            links = np.zeros(len(part), np.int64)
+            for start in range(0, len(part), WINDOW):
+                own = np.arange(start, min(start + WINDOW, len(part)))
+                near = units[own] @ units.T >= cosine
+                if low != high:
+                    near &= block[own, None] != block[None]
+                near[own - start, own] = False
+                links[own] = near @ copies
+            out.append(pd.DataFrame({"class_id": part["class_id"], "links": links}))
         return pd.concat(out)
 
     return counts
