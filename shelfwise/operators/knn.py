@@ -137,12 +137,14 @@ def fit(
     measure: str | list[str] = "cosine",
     user_based: bool = False,
     variants: Variants = (None,),
+    targets: DataFrame | None = None,
 ) -> NeighbourhoodFit:
     """Fit similarities, means and known-sets for each variant.
 
     ``train`` has user_id, isbn, rating and (when variants leave folds out)
     fold.  ``measure`` is one name, or one per variant (several measures
-    then share one self-join).
+    then share one self-join).  With ``targets`` (user_id, isbn) the fit holds
+    only the similarities that scoring those needs, and scores them like a whole fit.
     """
     variants = list(variants)
     measures = per_variant(measure, variants)
@@ -158,7 +160,8 @@ def fit(
             )
     rows = to_axis(data, user_based)
     # Scoring and saving both read the similarities; the self-join behind them runs once.
-    sims = cut_lineage(similarities(rows, measure, variants))
+    pairs = None if targets is None else needed_pairs(rows, _targets_axis(targets, user_based))
+    sims = cut_lineage(similarities(rows, measure, variants, pairs))
     x_stats = side_stats(rows, "x", variants, with_mean=True)
     y_stats = side_stats(rows, "y", variants, with_mean=False)
     mu_row = rows.agg(
@@ -174,6 +177,13 @@ def _targets_axis(targets: DataFrame, user_based: bool) -> DataFrame:
     return targets.select(F.col(x).alias("x"), F.col(y).alias("y"), vid.cast("int").alias("vid")).distinct()
 
 
+def needed_pairs(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Distinct pairs (x < x2) of a target's x and any other x that has a row for the target's y."""
+    others = rows.select("y", F.col("x").alias("xn"))
+    met = blocked_join(targets.select("x", "y").distinct(), others, "y", "x", "xn").filter(F.col("x") != F.col("xn"))
+    return cut_lineage(met.select(F.least("x", "xn").alias("x"), F.greatest("x", "xn").alias("x2")).distinct())
+
+
 def neighbours(model: NeighbourhoodFit, targets: DataFrame, k: int = K) -> DataFrame:
     """Chosen neighbours per target: x, y, vid, xn, sim, rank, rn (the neighbour's rating)."""
     nv = len(model.variants)

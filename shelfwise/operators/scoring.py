@@ -27,12 +27,21 @@ def score_requests(model: knn.NeighbourhoodFit, requests: DataFrame, k: int = kn
     )
 
 
-def _saved_model_sql() -> str:
+def score_afresh(ratings: DataFrame, requests: DataFrame, measure: str = "cosine", user_based: bool = False) -> DataFrame:
+    """`score_requests` from the ratings themselves (user_id, isbn, rating), without a stored model.
+
+    Only books (or readers) that a request compares get a similarity, so the work follows
+    the requests, not the square of what readers rated.
+    """
+    return score_requests(knn.fit(ratings, measure, user_based, targets=requests), requests)
+
+
+def _requests_sql(train: str) -> str:
     from shelfwise.operators.splitting import training_sql
 
     ctes = ",\n".join(
         [
-            "lf_train AS (SELECT user_id, isbn, rating FROM folds WHERE fold <> 4)",
+            f"lf_train AS (SELECT user_id, isbn, rating FROM {train})",
             "req_pairs AS (SELECT DISTINCT user_id, isbn, CAST(NULL AS DOUBLE) AS rating FROM score_requests)",
             knn.knn_sql_ctes("lf_train", "req_pairs", "sm", "cosine", False),
         ]
@@ -47,4 +56,7 @@ def _saved_model_sql() -> str:
 
 # Requests scored by the model the default training run saves (fitted on the
 # training rows outside the last fold).
-SCORE_REQUESTS_WITH_SAVED_MODEL_SQL = _saved_model_sql()
+SCORE_REQUESTS_WITH_SAVED_MODEL_SQL = _requests_sql("folds WHERE fold <> 4")
+
+# Requests scored from all curated ratings.
+SCORE_REQUESTS_AFRESH_SQL = _requests_sql("triples")

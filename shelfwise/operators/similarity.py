@@ -125,19 +125,38 @@ def per_variant(measure: str | Sequence[str], variants: Variants) -> list[str]:
     return [check_measure(m) for m in measures]
 
 
-def pair_stats(rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,)) -> DataFrame:
+def shared_ratings(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``a`` (x, y, ...) and ``b`` (x2, y, ...) that share y, for the given pairs (x, x2) only.
+
+    Each pair starts from its side with fewer rows, so it costs no more than those.
+    """
+    sizes = a.groupBy("x").agg(F.count(F.lit(1)).alias("_rows"))
+    sized = pairs.join(sizes, "x").join(sizes.toDF("x2", "_rows2"), "x2")
+    sized = cut_lineage(sized.select("x", "x2", (F.col("_rows") <= F.col("_rows2")).alias("_first")))
+    from_x = blocked_join(sized.filter("_first").drop("_first"), a, "x", "x2", "y").join(b, ["x2", "y"])
+    from_x2 = blocked_join(sized.filter("NOT _first").drop("_first"), b, "x2", "x", "y").join(a, ["x", "y"])
+    return from_x.unionByName(from_x2)
+
+
+def pair_stats(
+    rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,), pairs: DataFrame | None = None
+) -> DataFrame:
     """Per pair (x < x2) and variant v: the sums v's measure needs, as ``<sum>_<v>``.
 
     ``rows`` is an axis frame (x, y, r, fold[, res]); ``res`` is an array of
     per-variant baseline residuals, required for pearson_baseline.  Variants
     may use different measures, so several measures share one self-join.
+    With ``pairs`` (distinct x, x2) only those are looked at.
     """
     measures = per_variant(measure, variants)
     residuals = "pearson_baseline" in measures
     keep = ["y", "x", "r", "fold"] + (["res"] if residuals else [])
     a = rows.select(*keep).toDF(*["y", "x", "a", "fa"] + (["ra"] if residuals else []))
     b = rows.select(*keep).toDF(*["y", "x2", "b", "fb"] + (["rb"] if residuals else []))
-    joined = blocked_join(a, b, "y", "x", "x2").filter(F.col("x") < F.col("x2"))
+    if pairs is None:
+        joined = blocked_join(a, b, "y", "x", "x2").filter(F.col("x") < F.col("x2"))
+    else:
+        joined = shared_ratings(a, b, pairs)
     aa, bb = F.col("a"), F.col("b")
     aggs = []
     for v, excl in enumerate(excluded(variants)):
@@ -190,10 +209,12 @@ def similarity_expr(measure: str, v: int, shrinkage: int = SHRINKAGE) -> Column:
     return F.when(c("n") > 0, sim)
 
 
-def similarities(rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,)) -> DataFrame:
-    """Pairs (x, x2) with ``n_<v>`` support and ``sim_<v>`` per variant."""
+def similarities(
+    rows: DataFrame, measure: str | Sequence[str], variants: Variants = (None,), pairs: DataFrame | None = None
+) -> DataFrame:
+    """Pairs (x, x2), all or the given ones, with ``n_<v>`` support and ``sim_<v>`` per variant."""
     measures = per_variant(measure, variants)
-    stats = pair_stats(rows, measures, variants)
+    stats = pair_stats(rows, measures, variants, pairs)
     cols = ["x", "x2"]
     for v in range(len(variants)):
         cols += [F.col(f"n_{v}"), similarity_expr(measures[v], v).alias(f"sim_{v}")]

@@ -411,6 +411,12 @@ def score_requests_with_saved_model(spark: SparkSession, data_dir: str) -> DataF
     return scoring.score_requests(model, requests)
 
 
+def score_requests_afresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every request by the latest ratings, which a saved model doesn't know yet, without training a whole model."""
+    requests = tables.requests(spark, data_dir).select("request_id", "user_id", "isbn")
+    return scoring.score_afresh(rating_triples(spark, data_dir), requests)
+
+
 def validate_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_settings(tables.settings(spark, data_dir))
 
