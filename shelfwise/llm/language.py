@@ -42,14 +42,15 @@ class LanguageFilters:
 
     def hits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Hits of each language in each text, corrected for chance, and the number of n-grams looked up."""
-        data, starts = joined(t.lower() for t in texts)
-        first, second = _places(data[: starts[-1] + 8])
-        size = np.diff(starts)
+        data, starts, across = _apart(texts)
+        first, second = _places(data[: starts[-1] + 7])
+        size = np.diff(starts) - (GRAM_BYTES - 1)
         found = np.zeros((len(texts), len(self.languages)))
         for n in range(len(self.languages)):
             group, bit = divmod(n, SLOT_LANGUAGES)
             if not bit:
                 masks = self.slots[group][first] & self.slots[group][second]
+                masks[across] = 0
             found[:, n] = sums((masks >> masks.dtype.type(bit)) & masks.dtype.type(1), starts)
         return np.maximum(0, found - size[:, None] * self.chance) / (1 - self.chance), size
 
@@ -65,6 +66,12 @@ class LanguageFilters:
         return [self.languages[b] if ok else "und" for b, ok in zip(best, lettered)], np.where(lettered, score, 0.0)
 
 
+def _apart(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the texts, line feeds after each, where each starts, and the places whose n-gram would reach into the next text."""
+    data, starts = joined(t.lower() + "\n" * (GRAM_BYTES - 1) for t in texts)
+    return data, starts, (starts[1:, None] - np.arange(1, GRAM_BYTES)).ravel()
+
+
 def _places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The two slots of the n-gram that starts at each byte."""
     grams = np.ndarray(len(data) - 7, "<u4", data, 0, (1,))
@@ -115,8 +122,8 @@ def fit_language_filters(labelled: DataFrame, text: str, language: str) -> Langu
 
 
 def _grams(texts: list[str]) -> np.ndarray:
-    data, starts = joined(t.lower() for t in texts)
-    return np.ndarray(starts[-1] - starts[0], "<u4", data, int(starts[0]), (1,)).copy()
+    data, starts, across = _apart(texts)
+    return np.delete(np.ndarray(starts[-1] - starts[0], "<u4", data, int(starts[0]), (1,)), across - starts[0])
 
 
 def language_of(text: Column, filters: LanguageFilters) -> Column:

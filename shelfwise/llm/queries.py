@@ -94,7 +94,7 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     held_out = F.coalesce(remainder(F.col("doc_id"), 5) == 0, F.lit(False))
-    net = toxicity.fit_word_net(_reviewed(spark, sf_dir, "toxic", toxicity.SAMPLE_PER_CLASS, held_out), "text", "toxic")
+    net = toxicity.fit_word_net(_reviewed(spark, sf_dir, "toxic", toxicity.SAMPLE_PER_CLASS, held_out), "text", "toxic", "lang")
     scored = _table(spark, sf_dir, "documents").select(
         "doc_id", held_out.alias("held_out"), toxicity.toxicity_of(F.col("text"), net).alias("score")
     )

@@ -7,7 +7,8 @@ strongest response anywhere in it, and a logistic layer weighs those.  A single
 insult in a very long text therefore counts as much as in a short one.
 
 The score is shifted so that 0.5 parts the classes best.  That threshold is found
-for each language apart; the language is guessed from the text's own function words.
+for each language apart; the language is guessed from the text's own words, by what
+training texts of each language have in common.
 """
 
 from __future__ import annotations
@@ -20,29 +21,26 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.textbytes import joined, slices, sums, word_hashes
+from shelfwise.llm.textbytes import joined, slices, word_hashes
 
 #: Labelled texts of each class that the network is fitted on; a fifth of them calibrate the thresholds.
 SAMPLE_PER_CLASS = 3000
 WORD_ROWS, PREFIX_ROWS, PREFIX_BYTES = 2**16, 2**14, 4
 WIDTHS, FILTERS, DIMS = (1, 2, 3), 8, 16
 EPOCHS, BATCH, RATE = 5, 64, 0.05
-#: Labelled texts of each class that a language needs for a threshold of its own.
-OWN_THRESHOLD = 20
+#: A language's threshold heeds the errors in all languages as much as those in so many texts of its own rarer class.
+LEAN = 60
 SEED = 7_001
-
-#: Frequent function words by which a text's language is guessed.
-FUNCTION_WORDS = {
-    "en": "the of and to is that it was for with this are from",
-    "de": "der die und das den ist nicht von mit ein auch sich",
-    "fr": "le les des et est une du qui dans pour sur pas",
-    "es": "el los las y que del por una con para como se",
-}
+#: A word speaks for a language if at least this share of its texts have the word, and so many times the share of any other language's.
+COMMON, DISTINCT = 0.1, 4
 
 
 @dataclass
 class WordNet:
-    """Embeddings, filters and output weights, and each language's threshold on the logit."""
+    """Embeddings, filters and output weights, and each language's threshold on the logit.
+
+    `speaks` holds the language that each word's row speaks for.  Languages count from 1; 0 is none.
+    """
 
     words: np.ndarray
     prefixes: np.ndarray
@@ -50,7 +48,8 @@ class WordNet:
     level: np.ndarray
     out: np.ndarray
     constant: float = 0.0
-    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(len(FUNCTION_WORDS) + 1))
+    thresholds: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    speaks: np.ndarray = field(default_factory=lambda: np.zeros(WORD_ROWS, np.int32))
 
     def responses(self, own: np.ndarray, first: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Strongest response of each filter in each text (0 where none is positive), and all responses by width.
@@ -76,8 +75,16 @@ class WordNet:
 
     def logit(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Logit of each text before its threshold, and the number of its guessed language."""
-        own, first, begin, language = hashed(texts)
-        return self.responses(own, first, begin)[0] @ self.out + self.constant, language
+        own, first, begin = hashed(texts)
+        return self.responses(own, first, begin)[0] @ self.out + self.constant, self.languages(own, begin)
+
+    def languages(self, own: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """The language for which most words of each text speak, the first of equals; 0 if none does."""
+        spoken, text = self.speaks[own], np.repeat(np.arange(len(begin) - 1), np.diff(begin))
+        counts = np.bincount(text * len(self.thresholds) + spoken, minlength=(len(begin) - 1) * len(self.thresholds))
+        counts = counts.reshape(len(begin) - 1, -1)
+        counts[:, 0] = 0
+        return counts.argmax(axis=1)
 
     def score(self, texts: list[str]) -> np.ndarray:
         logit, language = self.logit(texts)
@@ -91,42 +98,44 @@ def _strongest(found: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return best
 
 
-def _language_rows() -> np.ndarray:
-    rows = np.zeros(WORD_ROWS, np.uint8)
-    for n, words in enumerate(FUNCTION_WORDS.values(), 1):
-        data, starts = joined(words.split())
-        rows[word_hashes(data, starts)[0] % WORD_ROWS] = n
-    return rows
-
-
-_LANGUAGE = _language_rows()
+def common_words(texts: list[np.ndarray], languages: list[str | None]) -> tuple[np.ndarray, int]:
+    """The language (from 1 on, by name) that each word row speaks for, and the number of languages."""
+    names = sorted({name for name in languages if name is not None})
+    shares = np.zeros((len(names), WORD_ROWS))
+    for text, name in zip(texts, languages):
+        if name is not None:
+            shares[names.index(name), np.unique(text)] += 1 / languages.count(name)
+    speaks = np.zeros(WORD_ROWS, np.int32)
+    for n in range(len(names)):
+        others = np.delete(shares, n, axis=0).max(axis=0, initial=0)
+        speaks[(shares[n] >= COMMON) & (shares[n] >= DISTINCT * others)] = n + 1
+    return speaks, len(names)
 
 
 def hashed(texts: list[str]) -> tuple[np.ndarray, ...]:
-    """Embedding rows of all words and their prefixes, the first word of each text, and each text's guessed language.
-
-    Languages count from 1 in the order of `FUNCTION_WORDS`; 0 is a text without any of their words.
-    """
+    """Embedding rows of all words and their prefixes, and the number of each text's first word."""
     data, starts = joined(t.lower() for t in texts)
     own, first, begin = word_hashes(data, starts, PREFIX_BYTES)
-    own, first = (own % np.uint64(WORD_ROWS)).astype(np.int32), (first % np.uint64(PREFIX_ROWS)).astype(np.int32)
-    spoken = _LANGUAGE[own]
-    counts = np.stack([sums(spoken == n, begin) for n in range(1, len(FUNCTION_WORDS) + 1)], axis=1)
-    return own, first, begin, np.where(counts.any(axis=1), counts.argmax(axis=1) + 1, 0)
+    return (own % np.uint64(WORD_ROWS)).astype(np.int32), (first % np.uint64(PREFIX_ROWS)).astype(np.int32), begin
 
 
-def fit_word_net(labelled: DataFrame, text: str, label: str) -> WordNet:
-    """The network from at most `SAMPLE_PER_CLASS` toxic (1) and other (0) texts, chosen by a hash of the text."""
-    rows = labelled.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"))
-    texts, toxic = [], []
+def fit_word_net(labelled: DataFrame, text: str, label: str, language: str | None = None) -> WordNet:
+    """The network from at most `SAMPLE_PER_CLASS` toxic (1) and other (0) texts, chosen by a hash of the text.
+
+    `language` names the column with the texts' languages; without it, or where it is null, all share one threshold.
+    """
+    spoken = F.lit(None).cast("string") if language is None else F.col(language)
+    rows = labelled.where(F.col(text).isNotNull()).select(F.col(text).alias("text"), F.col(label).alias("label"), spoken.alias("language"))
+    texts, toxic, languages = [], [], []
     for value in (0, 1):
         some = rows.where(F.col("label") == value).orderBy(F.xxhash64("text"), "text").limit(SAMPLE_PER_CLASS).collect()
         texts += [r["text"] for r in some]
         toxic += [value] * len(some)
-    return train(texts, np.array(toxic, float))
+        languages += [r["language"] for r in some]
+    return train(texts, np.array(toxic, float), languages)
 
 
-def train(texts: list[str], toxic: np.ndarray) -> WordNet:
+def train(texts: list[str], toxic: np.ndarray, languages: list[str | None]) -> WordNet:
     """Adagrad steps on the logistic loss; both classes weigh the same."""
     rng = np.random.default_rng(SEED)
     net = WordNet(
@@ -148,28 +157,37 @@ def train(texts: list[str], toxic: np.ndarray) -> WordNet:
     for _ in range(EPOCHS):
         for batch in np.array_split(rng.permutation(learned), max(1, len(learned) // BATCH)):
             _step(net, [ready[i] for i in batch], toxic[batch], weight[batch], squares)
+    net.speaks, known = common_words([own for own, _ in ready], languages)
+    net.thresholds = np.zeros(known + 1)
     logits, language = np.zeros(len(texts)), np.zeros(len(texts), int)
     at = 0
     for part in slices(texts):
         logits[at : at + len(part)], language[at : at + len(part)] = net.logit(part)
         at += len(part)
-    common = best_cut(logits[held], toxic[held] > 0)
-    for n in range(len(net.thresholds)):
-        own = held[language[held] == n]
-        enough = min((toxic[own] > 0).sum(), (toxic[own] == 0).sum()) >= OWN_THRESHOLD
-        net.thresholds[n] = best_cut(logits[own], toxic[own] > 0) if enough else common
+    net.thresholds[:] = best_cuts(logits[held], toxic[held] > 0, language[held], known + 1)
     return net
 
 
-def best_cut(values: np.ndarray, high: np.ndarray) -> float:
-    """The value that parts `high` rows from the others with the fewest errors per class; the middle of a gap."""
+def best_cuts(values: np.ndarray, high: np.ndarray, group: np.ndarray, groups: int) -> np.ndarray:
+    """For each group the value that parts `high` rows from the others with the fewest errors per class; the middle of a gap.
+
+    A group with few rows of a class leans on the errors among all rows.
+    """
     if high.all() or not high.any():
-        return 0.0
+        return np.zeros(groups)
     ranked = np.unique(values)
     cuts = np.concatenate([ranked[:1], (ranked[1:] + ranked[:-1]) / 2])
-    above, below = np.sort(values[high]), np.sort(values[~high])
-    wrong = np.searchsorted(above, cuts) / len(above) + 1 - np.searchsorted(below, cuts) / len(below)
-    return float(cuts[wrong.argmin()])
+
+    def wrong(rows: np.ndarray) -> np.ndarray:
+        above, below = np.sort(values[rows & high]), np.sort(values[rows & ~high])
+        return np.searchsorted(above, cuts) / len(above) + 1 - np.searchsorted(below, cuts) / len(below)
+
+    common, best = wrong(np.ones(len(values), bool)), np.zeros(groups)
+    for n in range(groups):
+        own = group == n
+        rarer = min((own & high).sum(), (own & ~high).sum())
+        best[n] = cuts[(common * LEAN + (wrong(own) * rarer if rarer else 0)).argmin()]
+    return best
 
 
 def _step(net: WordNet, batch: list, toxic: np.ndarray, weight: np.ndarray, squares: dict) -> None:

@@ -207,7 +207,7 @@ def test_classifiers_take_odd_texts(spark, odd_documents):
     for data in (labelled, labelled.limit(0)):
         scored = odd_documents.select(
             quality.quality_of(text, quality.fit_line_field(data, "text", "label")).alias("q"),
-            toxicity.toxicity_of(text, toxicity.fit_word_net(data, "text", "label")).alias("t"),
+            toxicity.toxicity_of(text, toxicity.fit_word_net(data, "text", "label", "lang")).alias("t"),
         ).collect()
         assert len(scored) == odd_documents.count()
         assert all(0 <= r["q"] <= 1 and 0 <= r["t"] <= 1 for r in scored)
