@@ -9,29 +9,28 @@ Training-set variants
 Cross-validation needs five similarity tables, one per training set "T
 without fold f".  A pair's contribution from a shared ``y`` belongs to the
 training set of fold f exactly when neither of its two ratings is in fold
-f.  So one self-join, carrying each rating's fold, feeds every variant by
-conditional aggregation: ``sum(when(fa != f and fb != f, a*b))``.  A variant
+f.  So one comparison, carrying each rating's fold, feeds every variant.  A variant
 is described by the fold it leaves out (``None`` = use every row).  Sums
 are taken directly per variant (no "total minus fold" subtraction), so a
 variant's numbers are the same as a fit on its rows alone.
 
 Scale
 -----
-The self-join emits sum(deg(y)^2) rows, which is inherent to exact
-similarities.  Two things keep it from landing on one task:
+Exact similarities look at sum(deg(y)^2) pairs of ratings.  These are never
+shuffled: the compared side is dealt into blocks, the rows of each two blocks
+meet in one task, and that task adds up all pairs between them.  So what moves
+is one copy of the rows per block, and a task's memory depends on the size of
+the blocks, not on how many ratings a reader or book has.
 
-* the rows of every ``y`` are dealt into blocks of about ``BLOCK_ROWS``, and
-  each pair of blocks is joined on its own;
-* the pair aggregation is partial (map-side) first, so each task combines
-  its pairs before the shuffle on ``(x, x2)``.
-
-Only ``x < x2`` is aggregated; lookups use ``least``/``greatest``.
+Only ``x < x2`` is returned; lookups use ``least``/``greatest``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,6 +45,11 @@ REG_ITEM = 10
 
 #: Rows of a key that meet in one join task, on each side.
 BLOCK_ROWS = 5_000
+#: Books (or readers) whose rows meet as many others in one task; several variants share the memory, so their blocks are smaller.
+BLOCK = 2_000
+#: Pairs of ratings looked at together, and most tasks that blocks are dealt to.
+CHUNK = 2_000_000
+MOST_TASKS = 4_000
 
 Variants = Sequence[int | None]
 
@@ -125,17 +129,86 @@ def per_variant(measure: str | Sequence[str], variants: Variants) -> list[str]:
     return [check_measure(m) for m in measures]
 
 
-def shared_ratings(a: DataFrame, b: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The rows of ``a`` (x, y, ...) and ``b`` (x2, y, ...) that share y, for the given pairs (x, x2) only.
+#: Sums of a pair's first and second side, which change places with the sides.
+_SIDES = (("saa", "sbb"), ("sa", "sb"), ("la", "lb"), ("ha", "hb"), ("raa", "rbb"))
+
 
-    Each pair starts from its side with fewer rows, so it costs no more than those.
+def _block_sums(measures: list[str], variants: Variants) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    """A function from the rows of two blocks to the sums of every pair between them.
+
+    Pairs of ratings are looked at `CHUNK` at a time, so memory depends on the size of the blocks alone.
     """
-    sizes = a.groupBy("x").agg(F.count(F.lit(1)).alias("_rows"))
-    sized = pairs.join(sizes, "x").join(sizes.toDF("x2", "_rows2"), "x2")
-    sized = cut_lineage(sized.select("x", "x2", (F.col("_rows") <= F.col("_rows2")).alias("_first")))
-    from_x = blocked_join(sized.filter("_first").drop("_first"), a, "x", "x2", "y").join(b, ["x2", "y"])
-    from_x2 = blocked_join(sized.filter("NOT _first").drop("_first"), b, "x2", "x", "y").join(a, ["x", "y"])
-    return from_x.unionByName(from_x2)
+    excl = excluded(variants)
+    needed = {e: sorted({s for m, other in zip(measures, excl) if other == e for s in _sums_needed(m)}) for e in excl}
+
+    def of_fold(fold: int, rows: dict[str, np.ndarray], left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, dict]:
+        """Cells (first times number of entities, plus second) that share ratings outside the fold, and their sums."""
+        x, y, r, res = rows["x"], rows["y"], rows["r"], rows.get(f"res{fold}")
+        left, right = (side[rows["fold"][side] != fold] for side in (left, right))
+        firsts, seconds = np.unique(x[left]), np.unique(x[right])
+        cells = len(firsts) * len(seconds)
+        total = {s: np.full(cells, {"l": np.inf, "h": -np.inf}.get(s[0], 0.0)) for s in needed[fold]}
+        right = right[np.argsort(y[right], kind="stable")]
+        counts = np.bincount(y[right], minlength=y.max() + 1)
+        begin = np.cumsum(counts) - counts
+        ends = np.cumsum(counts[y[left]])
+        cuts = np.searchsorted(ends, np.arange(CHUNK, ends[-1] if len(ends) else 0, CHUNK))
+        for some in np.split(left, np.unique(cuts)):
+            n = counts[y[some]]
+            i = np.repeat(some, n)
+            j = right[np.repeat(begin[y[some]] - np.cumsum(n) + n, n) + np.arange(n.sum())]
+            if rows["alone"]:
+                once = x[i] < x[j]
+                i, j = i[once], j[once]
+            at = np.searchsorted(firsts, x[i]) * len(seconds) + np.searchsorted(seconds, x[j])
+            a, b = r[i], r[j]
+            for s in needed[fold]:
+                if s in ("la", "lb"):
+                    np.minimum.at(total[s], at, a if s == "la" else b)
+                elif s in ("ha", "hb"):
+                    np.maximum.at(total[s], at, a if s == "ha" else b)
+                else:
+                    total[s] += np.bincount(at, _terms(s, a, b, res, i, j), cells)
+        some = np.flatnonzero(total["n"])
+        width = max(1, len(seconds))
+        return firsts[some // width] * len(rows["names"]) + seconds[some % width], {s: t[some] for s, t in total.items()}
+
+    def sums(part: pd.DataFrame) -> pd.DataFrame:
+        x, names = pd.factorize(part["x"], sort=True)
+        rows = {"x": x, "names": names, "y": pd.factorize(part["y"])[0], "r": part["r"].to_numpy(float)}
+        rows |= {"fold": part["fold"].to_numpy(float), "alone": part["low"].iat[0] == part["high"].iat[0]}
+        if "res" in part:
+            res = np.array([*part["res"]], float)
+            rows |= {f"res{e}": res[:, v] for v, e in enumerate(excl) if measures[v] == "pearson_baseline"}
+        left, right = (np.flatnonzero(part["block"] == part[side]) for side in ("low", "high"))
+        found = {e: of_fold(e, rows, left, right) for e in needed}
+        pairs = np.unique(np.concatenate([cells for cells, _ in found.values()]))
+        first, second = pairs // len(names), pairs % len(names)
+        turned = first > second
+        out = {"x": names[np.minimum(first, second)], "x2": names[np.maximum(first, second)]}
+        for v, e in enumerate(excl):
+            cells, own = found[e]
+            values = {s: np.zeros(len(pairs)) for s in _sums_needed(measures[v])}
+            for s in values:
+                values[s][np.searchsorted(pairs, cells)] = own[s]
+            for a, b in _SIDES:
+                if a in values:
+                    values[a], values[b] = np.where(turned, values[b], values[a]), np.where(turned, values[a], values[b])
+            out |= {f"{s}_{v}": t.astype(int) if s == "n" else t for s, t in values.items()}
+        return pd.DataFrame(out)
+
+    return sums
+
+
+def _terms(name: str, a: np.ndarray, b: np.ndarray, res: np.ndarray | None, i: np.ndarray, j: np.ndarray) -> np.ndarray | None:
+    """What each pair of ratings adds to a sum; None counts them."""
+    if name == "n":
+        return None
+    if name == "sdd":
+        return (a - b) ** 2
+    if name[0] == "r":
+        a, b = res[i], res[j]
+    return {"ab": a * b, "aa": a * a, "bb": b * b, "a": a, "b": b}[name[1:]]
 
 
 def pair_stats(
@@ -145,42 +218,30 @@ def pair_stats(
 
     ``rows`` is an axis frame (x, y, r, fold[, res]); ``res`` is an array of
     per-variant baseline residuals, required for pearson_baseline.  Variants
-    may use different measures, so several measures share one self-join.
-    With ``pairs`` (distinct x, x2) only those are looked at.
+    may use different measures, so several measures share one comparison.
+    With ``pairs`` (distinct x, x2) only those are returned, and only rows of their x are read.
     """
     measures = per_variant(measure, variants)
-    residuals = "pearson_baseline" in measures
-    keep = ["y", "x", "r", "fold"] + (["res"] if residuals else [])
-    a = rows.select(*keep).toDF(*["y", "x", "a", "fa"] + (["ra"] if residuals else []))
-    b = rows.select(*keep).toDF(*["y", "x2", "b", "fb"] + (["rb"] if residuals else []))
-    if pairs is None:
-        joined = blocked_join(a, b, "y", "x", "x2").filter(F.col("x") < F.col("x2"))
-    else:
-        joined = shared_ratings(a, b, pairs)
-    aa, bb = F.col("a"), F.col("b")
-    aggs = []
-    for v, excl in enumerate(excluded(variants)):
-        inc = included(F.col("fa"), excl) & included(F.col("fb"), excl)
-        ra = F.element_at("ra", v + 1) if measures[v] == "pearson_baseline" else None
-        rb = F.element_at("rb", v + 1) if measures[v] == "pearson_baseline" else None
-        exprs = {
-            "n": F.count(F.when(inc, F.lit(1))),
-            "sab": F.sum(F.when(inc, aa * bb)),
-            "saa": F.sum(F.when(inc, aa * aa)),
-            "sbb": F.sum(F.when(inc, bb * bb)),
-            "sa": F.sum(F.when(inc, aa)),
-            "sb": F.sum(F.when(inc, bb)),
-            "la": F.min(F.when(inc, aa)),
-            "ha": F.max(F.when(inc, aa)),
-            "lb": F.min(F.when(inc, bb)),
-            "hb": F.max(F.when(inc, bb)),
-            "sdd": F.sum(F.when(inc, (aa - bb) * (aa - bb))),
-            "rab": F.sum(F.when(inc, ra * rb)) if ra is not None else None,
-            "raa": F.sum(F.when(inc, ra * ra)) if ra is not None else None,
-            "rbb": F.sum(F.when(inc, rb * rb)) if rb is not None else None,
-        }
-        aggs += [exprs[s].alias(f"{s}_{v}") for s in _sums_needed(measures[v])]
-    return joined.groupBy("x", "x2").agg(*aggs)
+    rows = rows.where("x IS NOT NULL AND y IS NOT NULL")
+    if pairs is not None:
+        rows = rows.join(pairs.select("x").union(pairs.select("x2")).distinct(), "x", "left_semi")
+    columns = ["x", "y", "r", "fold"] + (["res"] if "pearson_baseline" in measures else [])
+    entities = rows.select("x").distinct().count()
+    size = min(int(BLOCK / len(measures) ** 0.5), max(64, entities // 8))
+    blocks = max(1, -(-entities // size))
+    dealt = rows.select(*columns, F.pmod(F.xxhash64("x"), F.lit(blocks)).cast("int").alias("block")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    )
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    kind = rows.schema["x"].dataType.simpleString()
+    sums = [f"{s}_{v} {'long' if s == 'n' else 'double'}" for v, m in enumerate(measures) for s in _sums_needed(m)]
+    found = (
+        # The number is given, since few bytes can mean much work and would be put into one task.
+        dealt.repartition(min(blocks * (blocks + 1) // 2, MOST_TASKS), "low", "high")
+        .groupBy("low", "high")
+        .applyInPandas(_block_sums(measures, variants), ", ".join([f"x {kind}", f"x2 {kind}", *sums]))
+    )
+    return found if pairs is None else found.join(pairs, ["x", "x2"], "left_semi")
 
 
 def similarity_expr(measure: str, v: int, shrinkage: int = SHRINKAGE) -> Column:
