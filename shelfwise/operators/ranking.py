@@ -1,20 +1,15 @@
 """Where the recommender would have placed each held-out book.
 
 A reader's candidates are all books of the training rows that they did not rate there.
-Most have no similar book among the reader's own, so their estimate is the book's mean
-and the same for everyone.  Those are counted once for all readers; only books with a
-personal estimate are counted reader by reader, in place of their means.
+Each gets its estimate, but only the counts of those above a held-out book are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.metrics import clip
-from shelfwise.operators import knn
-from shelfwise.operators.recommend import linked_books
-from shelfwise.operators.splitting import ordered_positions
+from shelfwise.operators import every_book, knn
 from shelfwise.session import cut_lineage
 
 #: Estimates that agree to this many decimals share a position.
@@ -27,57 +22,25 @@ def heldout_positions(model: knn.NeighbourhoodFit, test: DataFrame) -> DataFrame
     `model` is item-based and fitted on the training rows; `test` has (user_id, isbn) pairs
     that are not among them.  `position` is 1 plus the reader's candidates with a higher estimate.
     """
-    books = cut_lineage(
-        model.x_stats.select(F.col("x").alias("isbn"), F.round(clip(F.col("mean_0")), DECIMALS).alias("mean"))
-    )
-    known = test.join(books, "isbn", "left_semi").join(
+    trained = model.rows.select(F.col("y").alias("user_id"), F.col("x").alias("isbn"))
+    known = test.join(model.x_stats.select(F.col("x").alias("isbn")), "isbn", "left_semi").join(
         model.y_stats.select(F.col("y").alias("user_id")), "user_id", "left_semi"
     )
-    readers = known.select("user_id").distinct()
-    rated = model.rows.select(F.col("y").alias("user_id"), F.col("x").alias("isbn")).join(readers, "user_id", "left_semi")
-    personal = (
-        linked_books(model, readers).join(rated, ["user_id", "isbn"], "left_anti").union(known.select("user_id", "isbn")).distinct()
-    )
-    scored = cut_lineage(
-        knn.score(model, personal).select("user_id", "isbn", F.round("means_estimate", DECIMALS).alias("estimate"))
-    )
-    asked = cut_lineage(known.select("user_id", "isbn", "rating").join(scored, ["user_id", "isbn"]))
-
-    # Books whose mean is above each estimate: places among books and estimates, less those among estimates.
-    estimates = asked.select("estimate", F.lit(False).alias("is_book"), "isbn", "user_id")
-    means = books.select(F.col("mean").alias("estimate"), F.lit(True).alias("is_book"), "isbn", F.lit(None).cast("long").alias("user_id"))
-    order = (F.desc("estimate"), "is_book", "isbn", "user_id")
-    among_all = ordered_positions(estimates.union(means), *order).where("NOT is_book")
-    above = among_all.select("user_id", "isbn", F.col("position").alias("_all")).join(
-        ordered_positions(estimates, *order).select("user_id", "isbn", F.col("position").alias("_own")), ["user_id", "isbn"]
-    )
-
-    # The reader's own corrections: personal estimates count, the means of those books and of rated ones don't.
-    counted = (
-        scored.select("user_id", "estimate", F.lit(1).alias("_adds"))
-        .union(scored.join(books, "isbn").select("user_id", "mean", F.lit(-1)))
-        .union(rated.join(books, "isbn").select("user_id", "mean", F.lit(-1)))
-        .select("user_id", F.lit(None).cast("string").alias("isbn"), "estimate", "_adds")
-    )
-    before = Window.partitionBy("user_id").orderBy(F.desc("estimate"), F.abs("_adds")).rowsBetween(Window.unboundedPreceding, 0)
-    own = (
-        counted.union(asked.select("user_id", "isbn", "estimate", F.lit(0)))
-        .withColumn("_higher", F.sum("_adds").over(before))
-        .where("isbn IS NOT NULL")
-        .select("user_id", "isbn", "_higher")
+    asked = cut_lineage(
+        knn.score(model, known.select("user_id", "isbn", "rating")).select("user_id", "isbn", "rating", F.col("means_estimate").alias("estimate"))
     )
+    rated = trained.join(asked, "user_id", "left_semi")
     n_rated = rated.groupBy("user_id").agg(F.count("*").alias("_rated"))
     return (
-        asked.join(above, ["user_id", "isbn"])
-        .join(own, ["user_id", "isbn"])
+        asked.join(every_book.books_above(model, asked, rated, DECIMALS), ["user_id", "isbn"])
         .join(n_rated, "user_id")
         .select(
             "user_id",
             "isbn",
             "rating",
-            "estimate",
-            (F.lit(books.count()) - F.col("_rated")).cast("long").alias("n_candidates"),
-            (F.col("_all") - F.col("_own") + F.col("_higher") + 1).cast("long").alias("position"),
+            F.round("estimate", DECIMALS).alias("estimate"),
+            (F.lit(model.x_stats.count()) - F.col("_rated")).cast("long").alias("n_candidates"),
+            (F.col("higher") + 1).cast("long").alias("position"),
         )
     )
 
