@@ -50,7 +50,7 @@ REG_ITEM = 10
 #: Rows of a key that meet in one join task, on each side.
 BLOCK_ROWS = 5_000
 #: Books (or readers) whose rows meet as many others in one task; several variants share the memory, so their blocks are smaller.
-BLOCK = 2_000
+BLOCK = 1_000
 #: Pairs of ratings looked at together, and most tasks that blocks are dealt to.
 CHUNK = 2_000_000
 MOST_TASKS = 4_000

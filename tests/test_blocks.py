@@ -1,8 +1,10 @@
 """Pair sums that are worked out block by block, against a plain loop over made-up ratings."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 
 from shelfwise.operators import similarity
 
@@ -31,3 +33,18 @@ def test_sums_do_not_depend_on_blocks_and_chunks(spark, monkeypatch):
         assert row["n_1"] == len(kept)
         if kept:
             assert (row["sa_1"], row["la_1"], row["hb_1"]) == (sum(a for a, _ in kept), min(a for a, _ in kept), max(b for _, b in kept))
+
+
+def test_two_full_blocks_fit_into_a_task():
+    """One made-up reader who rated everything gives every pair of books a row."""
+    size = similarity.BLOCK
+    books = np.arange(2 * size)
+    rows = pd.DataFrame({"x": [f"{b:06}" for b in books], "y": 0, "r": 1.0 + books % 10, "fold": np.nan, "block": books // size, "low": 0, "high": 1})
+    tracemalloc.start()
+    try:
+        found = similarity._block_sums(["pearson"], (None,))(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(found) == size**2
+    assert peak < 600e6
