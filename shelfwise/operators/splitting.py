@@ -32,29 +32,29 @@ def shuffle_key(seed: int, salt: str, user_col: str = "user_id", item_col: str =
     return F.md5(text)
 
 
-def ordered_positions(df: DataFrame, *order: Column | str) -> DataFrame:
+def ordered_positions(df: DataFrame, *order: Column | str, ranges: int | None = None) -> DataFrame:
     """Add ``position`` (1..n, long): the exact rank of each row under ``order``.
 
     ``order`` should tell all rows apart; rows that tie share a range and are numbered at will.
+    ``ranges`` is the number of ranges, each numbered by one task (default: the session's
+    shuffle partitions).
     """
-    within = Window.partitionBy("_range").orderBy(*order)
+    dealt = df.repartitionByRange(ranges, *order) if ranges else df.repartitionByRange(*order)
+    # The id holds the number of the partition, which is a range, and from bit 33 down the row's place in it.
     # Stored, so that ranges and offsets stay as they are when a lost task runs again.
-    ranged = cut_lineage(
-        df.repartitionByRange(*order)
-        .withColumn("_range", F.spark_partition_id())
-        .withColumn("_place", F.row_number().over(within))
-    )
+    ranged = cut_lineage(dealt.sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
+    ranged = ranged.withColumn("_range", F.shiftright("_row", 33)).withColumn("_place", F.col("_row") % F.lit(1 << 33) + 1)
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         ranged.groupBy("_range")
         .agg(F.count(F.lit(1)).alias("_n"))
         .select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     )
-    # One row per range: no more than there are shuffle partitions.
+    # One row per range: few enough for every task.
     return (
         ranged.join(F.broadcast(offsets), "_range")
         .withColumn("position", (F.col("_place") + F.col("_offset")).cast("long"))
-        .drop("_range", "_place", "_offset")
+        .drop("_row", "_range", "_place", "_offset")
     )
 
 
