@@ -148,6 +148,26 @@ def test_each_id_is_scored_once_from_the_ids_before_it():
     assert np.allclose(shares[shares > 0], 1)
 
 
+def test_all_training_words_tell_what_ids_stand_beside(spark):
+    """Against plain loops over every word, also of texts that are few among many."""
+    texts = [f"common words again {n % 7}" for n in range(1500)] + ["Quixotry, zymurgic", "quixotry zymurgic!", None]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(7)
+    path = subwords.tokenizer_path()
+    size = subwords.encoder(path).tokenizer.get_vocab_size()
+    every, last, beside = lm._id_counts(lm._word_counts(table), path, size)
+    words = [np.frombuffer(subwords.encoder(path).encode(w), "<u2") for t in texts for w in (t or "").split()]
+    words += [np.array([lm.END_ID])] * len(texts)
+    slow = [np.zeros(size), np.zeros(size), np.zeros((size, 2 * lm.BESIDE))]
+    signs = np.random.default_rng(lm.SEED).choice([-1.0, 1.0], (lm.BESIDE, size))
+    for word in words:
+        slow[1][word[-1]] += 1
+        for at, one in enumerate(word):
+            slow[0][one] += 1
+            before, after = word[at - 1] if at else lm.START_ID, word[at + 1] if at + 1 < len(word) else lm.END_ID
+            slow[2][one] += np.concatenate([signs[:, before], signs[:, after]])
+    assert all(np.array_equal(a, b) for a, b in zip((every, last, beside), slow))
+
+
 def test_gradients_equal_small_steps():
     rng = np.random.default_rng(2)
     texts = [rng.integers(0, 30, n).astype(np.int32) for n in (20, 3, 33)]
