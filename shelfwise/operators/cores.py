@@ -5,7 +5,11 @@ book more than t.  Removing a reader can push a book below its threshold, and so
 of peeling one core after another, all levels are found together (Montresor et al.,
 "Distributed k-Core Decomposition"): everybody starts with the level that the own number of
 ratings allows, and lowers it to what the levels at the other end still support, until nothing
-moves.  A step moves one number per reader, book and pair, never their ratings.
+moves.
+
+Somebody loses support only when a level at the other end falls below the own one.  So a step
+looks only at the ratings of those to whom that happened.  They soon are few, while the last
+levels take many steps to settle.
 """
 
 from __future__ import annotations
@@ -32,6 +36,18 @@ def _supported(pairs: DataFrame, side: str, key: str, others: DataFrame, other:
     return steps.select(key, level.alias("level")).groupBy(key).agg(F.max("level").alias("level"))
 
 
+def _fallen(pairs: DataFrame, side: str, key: str, own: DataFrame, others: DataFrame, other: str, moved: DataFrame) -> DataFrame:
+    """(key, level, before) of those in `own` whose level has to fall, now that `moved` fell from `before` to `level`."""
+    news = pairs.join(moved.withColumnRenamed("level", "after"), other).select(key, "before", "after")
+    # Both are stored, so that the planner knows when they are small enough to leave the larger tables in place.
+    touched = cut_lineage(news.join(own, key).where("after < level AND level <= before").select(key).distinct())
+    near = cut_lineage(pairs.join(touched, key, "left_semi"))
+    found = _supported(near, side, key, others, other).join(own.withColumnRenamed("level", "before"), key)
+    fallen = cut_lineage(found.where("level < before").select(key, "level", "before"))
+    drop_stages(touched, near)
+    return fallen
+
+
 def core_levels(ratings: DataFrame) -> DataFrame:
     """side ('user' or 'item'), id, n, level and n_core of every reader and book in `ratings`.
 
@@ -41,19 +57,21 @@ def core_levels(ratings: DataFrame) -> DataFrame:
     keys = {"user": "user_id", "item": "isbn"}
     pairs = ratings.where("isbn IS NOT NULL AND user_id IS NOT NULL").groupBy("user_id", "isbn").agg(F.count("*").alias("n"))
     pairs = cut_lineage(pairs)
-    sizes = {side: pairs.groupBy(key).agg(F.sum("n").alias("all")) for side, key in keys.items()}
-    items = cut_lineage(sizes["item"].select("isbn", _allowed("item", F.col("all")).alias("level")))
-    total = None
-    while True:
-        users = cut_lineage(_supported(pairs, "user", "user_id", items, "isbn"))
-        last, items = items, cut_lineage(_supported(pairs, "item", "isbn", users, "user_id"))
-        # Levels only fall, so an equal sum means that none has moved.
-        before, total = total, items.agg(F.sum("level")).first()[0]
-        drop_stages(last)
-        if total == before:
-            break
-        drop_stages(users)
-    levels = {"user": users, "item": items}
+    levels = {
+        side: cut_lineage(pairs.groupBy(key).agg(_allowed(side, F.sum("n")).alias("level"))) for side, key in keys.items()
+    }
+    steps, moved = 0, None
+    while steps < 2 or not moved.isEmpty():
+        side, other = ("item", "user") if steps % 2 else ("user", "item")
+        key, own = keys[side], levels[side]
+        # Each side has to see all levels of the other once, and then those that fell.
+        news = moved if steps > 1 else levels[other].withColumn("before", F.lit(2**31 - 1))
+        fallen = _fallen(pairs, side, key, own, levels[other], keys[other], news)
+        lower = F.coalesce("lower", "level").alias("level")
+        levels[side] = cut_lineage(own.join(fallen.select(key, F.col("level").alias("lower")), key, "left").select(key, lower))
+        drop_stages(own, moved)
+        steps, moved = steps + 1, fallen
+    drop_stages(moved)
     out = []
     for side, other in (("user", "item"), ("item", "user")):
         key = keys[side]

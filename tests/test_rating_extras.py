@@ -58,6 +58,17 @@ def test_core_levels_equal_peeling(spark, kind):
     assert cores.core_levels(table.limit(0)).count() == 0
 
 
+def test_core_levels_look_again_only_at_those_who_lost_support(spark, monkeypatch):
+    # Sixteen steps along a chain, beside a block in which every level is settled at once.
+    rows = [(n, f"b{n + k}") for n in range(16) for k in (0, 1)] + [(n, "c0") for n in range(1, 16)]
+    rows += [(100 + n, f"c{k}") for n in range(20) for k in range(20)]
+    looked, supported = [], cores._supported
+    monkeypatch.setattr(cores, "_supported", lambda pairs, *rest: looked.append(pairs.count()) or supported(pairs, *rest))
+    found = {(int(r["id"]) if r["side"] == "user" else r["id"]): (r["level"], r["n_core"]) for r in cores.core_levels(spark.createDataFrame(rows, "user_id bigint, isbn string")).collect()}
+    assert found == plain_levels(rows)
+    assert len(looked) > 16 and sum(looked) < 3 * len(rows)
+
+
 def test_intervals_equal_plain_draws_and_cover_the_truth(spark):
     rng = np.random.default_rng(3)
     covered, worlds, n = 0, 12, 300
