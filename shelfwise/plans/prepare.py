@@ -30,6 +30,18 @@ class Prepared:
     train_fraction: float
 
 
+def curated_triples(
+    spark: SparkSession,
+    data_dir: str,
+    user_threshold: int = cleaning.USER_THRESHOLD,
+    item_threshold: int = cleaning.ITEM_THRESHOLD,
+) -> tuple[DataFrame, DataFrame]:
+    """The curated ratings and their triples, which don't depend on how they are split."""
+    curated = cleaning.curate(
+        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
+    )
+    return curated, cut_lineage(cleaning.rating_triples(curated))
+
 
 def prepare(
     spark: SparkSession,
@@ -39,11 +51,10 @@ def prepare(
     user_threshold: int = cleaning.USER_THRESHOLD,
     item_threshold: int = cleaning.ITEM_THRESHOLD,
     folds: int = splitting.FOLDS,
+    cleaned: tuple[DataFrame, DataFrame] | None = None,
 ) -> Prepared:
-    curated = cleaning.curate(
-        tables.ratings(spark, data_dir), tables.catalog(spark, data_dir), user_threshold, item_threshold, cut_lineage
-    )
-    triples = cut_lineage(cleaning.rating_triples(curated))
+    """Split the curated triples; several splits of the same tables can share ``cleaned`` (see ``curated_triples``)."""
+    curated, triples = cleaned or curated_triples(spark, data_dir, user_threshold, item_threshold)
     split = cut_lineage(splitting.holdout_split(triples, seed, train_fraction))
     train = split.filter(F.col("part") == "train").select("user_id", "isbn", "rating")
     test = split.filter(F.col("part") == "test").select("user_id", "isbn", "rating")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.params import validate_settings
 from shelfwise.operators import evaluation, factors, knn
 from shelfwise.operators.cleaning import curate
-from shelfwise.plans.prepare import Prepared, prepare
+from shelfwise.plans.prepare import Prepared, curated_triples, prepare
 from shelfwise.session import cut_lineage
 from shelfwise.sources import curated as curated_io
 from shelfwise.sources import dumps, runs, tables
@@ -172,7 +172,8 @@ class Evaluations:
         return self._done[key]
 
     def split(self, seed: int, split: float) -> Prepared:
-        return self._once(("split", seed, split), lambda: prepare(self.spark, self.data_dir, seed, split))
+        cleaned = self._once(("cleaned",), lambda: curated_triples(self.spark, self.data_dir))
+        return self._once(("split", seed, split), lambda: prepare(self.spark, self.data_dir, seed, split, cleaned=cleaned))
 
     def prime_knn(self, seed: int, split: float, user_based: bool, refit: bool, measures: list[str]) -> None:
         """Evaluate several measures of one split and axis together, in one self-join."""

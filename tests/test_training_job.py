@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import evaluation, factors
+from shelfwise.operators import cleaning, evaluation, factors
 from shelfwise.plans import queries as q
 from shelfwise.plans import workflow
 from shelfwise.plans.prepare import prepare
@@ -78,3 +78,13 @@ def test_the_default_factor_model_beats_the_mean(spark, data_root):
         prep.folds.groupBy("fold").agg(F.count("*").alias("rows"), F.stddev_pop("rating").alias("spread")), "fold"
     )
     assert all(r["n"] == r["rows"] and r["rmse"] < r["spread"] for r in folds.collect())
+
+
+def test_splits_of_one_job_share_the_cleaning(spark, data_root, monkeypatch):
+    tables, done, curate = os.path.join(data_root, "sf0.001"), [], cleaning.curate
+    monkeypatch.setattr(cleaning, "curate", lambda *given: done.append(1) or curate(*given))
+    shared = workflow.Evaluations(spark, tables)
+    for seed, fraction in ((1, 0.8), (2, 0.5)):
+        found, alone = shared.split(seed, fraction), prepare(spark, tables, seed, fraction)
+        assert sorted(found.split.collect()) == sorted(alone.split.collect())
+    assert len(done) == 3  # one for both splits, and one for each that was made alone
